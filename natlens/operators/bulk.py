@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
-from natlens.operators.joins import broadcast_if_small, bucket_of, epoch_units, explode_buckets
+from natlens.operators.joins import (broadcast_if_small, bucket_of, dyadic_cover, dyadic_depth, dyadic_points,
+                                     epoch_units, explode_buckets)
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """Session rows with identical repeated rows removed.
 
-    Stored rows that agree on (id, end_time) are copies of one session, so the
-    de-duplication shuffles on those two columns only.
+    Pass the columns the caller needs, including id and end_time: stored rows
+    that agree on (id, end_time) are copies of one session, so a distinct over
+    such a projection equals a distinct over whole rows, while only the needed
+    columns are shuffled. `distinct` runs as a hash aggregate with map-side
+    combining (dropDuplicates would keep the other columns with first(), which
+    falls back to a sort-based aggregate for text columns).
     """
-    return sessions.dropDuplicates(["id", "end_time"])
+    missing = {"id", "end_time"} - set(sessions.columns)
+    if missing:
+        raise ValueError(f"distinct_sessions needs columns {sorted(missing)}")
+    return sessions.distinct()
 
 
 def whitelisted_numbers(whitelist: DataFrame) -> DataFrame:
@@ -83,28 +91,51 @@ def session_wl_audit(sessions: DataFrame, whitelist: DataFrame) -> DataFrame:
     return distinct_sessions(drift).select("id", "session_id", "msisdn", "end_time", "wl_status", "whitelisted_now")
 
 
-def session_attribution(sessions: DataFrame, probes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def session_attribution(sessions: DataFrame, probes: DataFrame, port_bucket: int = 4096) -> DataFrame:
     """Resolve (public address, port, instant) probes to the sessions that held them.
 
     `probes` has columns probe_id, public_ip (decoded text), port, at. A
     session matches when its decoded public address is equal, its port block
-    holds the port and its [start_time, end_time] holds the instant. Sessions
-    are exploded into the time buckets they span and joined to probes on
-    (address, bucket): a probe meets only sessions open in its bucket.
-    Output per probe: matches, and msisdn and session_id of the match with the
-    latest start_time (smallest id on ties).
+    holds the port and its [start_time, end_time] holds the instant. Output
+    per probe: matches, and msisdn and session_id of the match with the latest
+    start_time (smallest id on ties).
+
+    Two exact range joins, neither of which pairs a probe with non-matching
+    sessions of its address:
+
+    1. port: probes meet the distinct port blocks of their address through a
+       port-bucketed equi-join (blocks are few per address);
+    2. time: each session's [start, end] (epoch seconds) is covered by aligned
+       power-of-two buckets (:func:`dyadic_cover`), each probe instant is
+       expanded over the levels, and the equi-join on (address, block, level,
+       bucket) returns exactly the sessions open at the instant.
     """
     s = (distinct_sessions(sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
                                           & F.col("end_port").isNotNull()
-                                          & (F.col("start_time") <= F.col("end_time"))))
+                                          & (F.col("start_time") <= F.col("end_time")))
+                           .select("id", "end_time", "public_ip", "start_port", "end_port", "start_time", "msisdn",
+                                   "session_id"))
          .select(ip_decode("public_ip").alias("public_ip"), "start_port", "end_port", "start_time", "end_time",
-                 "id", "msisdn", "session_id"))
-    s = s.withColumn("bucket", F.explode(explode_buckets(epoch_units(F.col("start_time")),
-                                                         epoch_units(F.col("end_time")), bucket_seconds)))
-    p = probes.withColumn("bucket", bucket_of(epoch_units(F.col("at")), bucket_seconds))
-    m = (p.join(s.alias("s"), on=["public_ip", "bucket"], how="inner")
-         .where((F.col("s.start_port") <= F.col("port")) & (F.col("port") <= F.col("s.end_port"))
-                & (F.col("s.start_time") <= F.col("at")) & (F.col("at") <= F.col("s.end_time"))))
+                 "id", "msisdn", "session_id",
+                 epoch_units(F.col("start_time")).alias("_lo"), epoch_units(F.col("end_time")).alias("_hi")))
+    block_keys = ["public_ip", "start_port", "end_port"]
+    blocks = s.select(*block_keys).distinct()
+    blocks = blocks.withColumn("_pb", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket)))
+    p = probes.withColumn("_pb", bucket_of(F.col("port"), port_bucket))
+    probe_blocks = (p.join(blocks, on=["public_ip", "_pb"])
+                    .where((F.col("start_port") <= F.col("port")) & (F.col("port") <= F.col("end_port")))
+                    .drop("_pb"))
+    # Deepest level any session cover uses: one scalar from a two-column partial aggregate.
+    spans = sessions.where(F.col("start_time") <= F.col("end_time")).select(
+        dyadic_depth(epoch_units(F.col("start_time")), epoch_units(F.col("end_time"))).alias("d"))
+    depth = spans.agg(F.coalesce(F.max("d"), F.lit(0))).first()[0]
+    probe_points = probe_blocks.select("*", F.explode(dyadic_points(epoch_units(F.col("at")), depth)).alias("_d"))
+    covered = s.select("*", F.explode(dyadic_cover(F.col("_lo"), F.col("_hi"))).alias("_d"))
+    keys = block_keys + [F.col("_d.level").alias("_level"), F.col("_d.bucket").alias("_bucket")]
+    m = (probe_points.select("probe_id", "at", "port", *keys)
+         .join(covered.select("start_time", "end_time", "id", "msisdn", "session_id", *keys),
+               on=block_keys + ["_level", "_bucket"])
+         .where((F.col("start_time") <= F.col("at")) & (F.col("at") <= F.col("end_time"))))
     best = F.max_by(F.struct("msisdn", "session_id"), F.struct(F.col("start_time"), -F.col("id")))
     found = (m.groupBy("probe_id", "at")
              .agg(F.count(F.lit(1)).alias("matches"), best.alias("best")))
@@ -116,6 +147,7 @@ def session_attribution(sessions: DataFrame, probes: DataFrame, bucket_seconds:
 def session_probes(sessions: DataFrame) -> DataFrame:
     """One probe per distinct session with an address and ports: its own public address, first port and end."""
     return (distinct_sessions(sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
-                                             & F.col("end_port").isNotNull()))
+                                             & F.col("end_port").isNotNull())
+                              .select("id", "end_time", "public_ip", "start_port"))
             .select(F.col("id").alias("probe_id"), ip_decode("public_ip").alias("public_ip"),
                     F.col("start_port").alias("port"), F.col("end_time").alias("at")))

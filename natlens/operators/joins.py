@@ -36,3 +36,52 @@ def explode_buckets(lo: Column, hi: Column, width: int) -> Column:
 def epoch_units(ts: Column, unit: str = "SECOND") -> Column:
     """Whole `unit`s (SECOND, MINUTE, HOUR, DAY) since 1970-01-01 00:00:00 of a timestamp_ntz column."""
     return F.timestamp_diff(unit, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+MAX_DYADIC_LEVEL = 40
+
+
+def dyadic_cover(lo: Column, hi: Column, max_level: int = MAX_DYADIC_LEVEL) -> Column:
+    """Canonical cover of the integer interval [lo, hi] by aligned power-of-two buckets.
+
+    Returns an array of struct(level, bucket): bucket j at level k is the
+    range [j * 2^k, (j + 1) * 2^k - 1]. The buckets are the maximal aligned
+    ranges inside [lo, hi]; there are at most two per level. A point t lies
+    in [lo, hi] exactly when (k, t >> k) is one of them for some k, and then
+    for exactly one k. Joining points exploded over levels with this cover is
+    therefore an exact, output-sensitive interval join: no candidate pairs
+    beyond the true matches, however many intervals share a key.
+    """
+    def shl(x, n):
+        return F.call_function("shiftleft", x, n)
+
+    def shr(x, n):
+        return F.call_function("shiftright", x, n)
+
+    def at_level(k):
+        k1 = k + 1
+        j_lo = shr(lo + shl(F.lit(1).cast("bigint"), k) - 1, k)
+        j_hi = shr(hi + 1, k) - 1
+
+        def parent_inside(j):
+            p = shr(j, F.lit(1))
+            return (shl(p, k1) >= lo) & (shl(p + 1, k1) - 1 <= hi)
+
+        first = F.when((j_lo <= j_hi) & ~parent_inside(j_lo), F.struct(k.alias("level"), j_lo.alias("bucket")))
+        last = F.when((j_hi > j_lo) & ~parent_inside(j_hi), F.struct(k.alias("level"), j_hi.alias("bucket")))
+        return F.array(first, last)
+
+    levels = F.sequence(F.lit(0), F.lit(max_level))
+    return F.filter(F.flatten(F.transform(levels, at_level)), lambda x: x.isNotNull())
+
+
+def dyadic_points(t: Column, max_level) -> Column:
+    """Array of struct(level, bucket) holding point t at every level 0..max_level."""
+    levels = F.sequence(F.lit(0), max_level if isinstance(max_level, Column) else F.lit(max_level))
+    return F.transform(levels, lambda k: F.struct(k.alias("level"),
+                                                  F.call_function("shiftright", t, k).alias("bucket")))
+
+
+def dyadic_depth(lo: Column, hi: Column) -> Column:
+    """Highest level a cover of [lo, hi] can use: floor(log2(hi - lo + 1))."""
+    return F.floor(F.log2(hi - lo + 1)).cast("int")

@@ -36,9 +36,9 @@ def session_wl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "msisdn_whitelist"))
 
 
-def session_attribution(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = read_table(spark, tables_dir, "subscriber_sessions")
-    return ops.session_attribution(sessions, ops.session_probes(sessions), bucket_seconds)
+    return ops.session_attribution(sessions, ops.session_probes(sessions))
 
 
 # ------------------------------------------------------ equivalent SQL
