@@ -43,18 +43,28 @@ def ip_from_int(n) -> Column:
     return F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)])
 
 
+def _stripped(text: Column) -> Column:
+    return F.ltrim(text, F.lit("0"))
+
+
 def _digits_value_fits(text: Column) -> Column:
     """True when `text` is ASCII digits whose value fits an unsigned 64-bit integer."""
-    stripped = F.regexp_replace(text, "^0+", "")
+    stripped = _stripped(text)
     return text.rlike("^[0-9]+$") & (
         (F.length(stripped) < 20) | ((F.length(stripped) == 20) & (stripped <= F.lit(UINT64_MAX_TEXT)))
     )
 
 
 def _digits_low32(text: Column) -> Column:
-    stripped = F.regexp_replace(text, "^0+", "")
-    value = F.when(stripped == "", F.lit("0")).otherwise(stripped).try_cast("decimal(20,0)")
-    return F.pmod(value, F.lit(4294967296)).cast("bigint")
+    """Low 32 bits of a digit string of at most 20 significant digits, in 64-bit arithmetic.
+
+    The number is split as high * 10^9 + low (11 and 9 digits); then
+    (high mod 2^32) * 10^9 + low stays below 2^63 and has the same low 32 bits.
+    """
+    padded = F.lpad(_stripped(text), 20, "0")
+    high = F.substring(padded, 1, 11).try_cast("bigint")
+    low = F.substring(padded, 12, 9).try_cast("bigint")
+    return F.pmod(F.pmod(high, F.lit(4294967296)) * F.lit(1000000000) + low, F.lit(4294967296))
 
 
 def _bytes_low32(raw: Column) -> Column:
@@ -66,16 +76,19 @@ def ip_decode(raw, null_as_empty: bool = True) -> Column:
     """Decode raw address bytes to text by the length-first rule (see module doc).
 
     A null raw value gives '' (as the services show it) unless
-    `null_as_empty` is False, in which case it stays null.
+    `null_as_empty` is False, in which case it stays null. The integer forms
+    are reduced to one 32-bit value first and formatted once, which keeps the
+    generated code small enough for the JVM to compile.
     """
     raw = _col(raw)
     text = raw.cast("string")
-    decoded = (
-        F.when(F.length(raw).isin(4, 8), ip_from_int(_bytes_low32(raw)))
-        .when(_digits_value_fits(text), ip_from_int(_digits_low32(text)))
-        .when(F.is_valid_utf8(text), text)
-        .otherwise(F.concat(F.lit("0x"), F.lower(F.hex(raw))))
-    )
+    as_int = (F.when(F.length(raw).isin(4, 8), _bytes_low32(raw))
+              .when(_digits_value_fits(text), _digits_low32(text)))
+    # transform() over a one-element array binds the integer to a lambda
+    # variable, so it is computed once instead of once per octet.
+    dotted = F.element_at(F.transform(F.array(as_int), lambda n: F.when(n.isNotNull(), ip_from_int(n))), 1)
+    decoded = F.coalesce(dotted, F.when(F.is_valid_utf8(text), text)
+                         .otherwise(F.concat(F.lit("0x"), F.lower(F.hex(raw)))))
     return F.coalesce(decoded, F.lit("")) if null_as_empty else decoded
 
 
