@@ -119,11 +119,15 @@ SESSION_COLUMNS = ["id", "session_id", "msisdn", "site", "private_ip", "public_i
 
 
 def session_list(sessions: DataFrame, limit: int = 50) -> DataFrame:
-    """The `limit` most recently ended sessions (a top-k: TakeOrderedAndProject)."""
+    """The `limit` most recently ended sessions, newest first (ties on end_time by id descending).
+
+    A top-k (TakeOrderedAndProject): each task keeps its best `limit` rows and
+    only those are decoded. Rows equal on (end_time, id) are copies, so no
+    further tie-breaker can change which rows fill the page.
+    """
     if limit < 0:
         raise ValueError("limit must be >= 0")
-    order = [F.desc("end_time"), F.desc("id")] + [F.asc(c) for c in SESSION_COLUMNS[1:-1]]
-    return session_rows(sessions).orderBy(*order).limit(limit)
+    return session_rows(sessions.orderBy(F.desc("end_time"), F.desc("id")).limit(limit))
 
 
 def session_find_msisdn(sessions: DataFrame, msisdn: str) -> DataFrame:
