@@ -72,17 +72,28 @@ def _bytes_low32(raw: Column) -> Column:
     return F.conv(F.hex(F.substring(raw, -4, 4)), 16, 10).cast("bigint")
 
 
-def ip_decode(raw, null_as_empty: bool = True) -> Column:
+def ip_decode(raw, null_as_empty: bool = True, mode: str = "reference") -> Column:
     """Decode raw address bytes to text by the length-first rule (see module doc).
 
     A null raw value gives '' (as the services show it) unless
     `null_as_empty` is False, in which case it stays null. The integer forms
     are reduced to one 32-bit value first and formatted once, which keeps the
     generated code small enough for the JVM to compile.
+
+    ``mode="safe"`` reads an 8-byte value as a binary integer only when its
+    top four bytes are zero (as every stored IPv4 integer has them); other
+    8-byte values, such as the text ``10.0.0.5``, are decoded as text.
     """
+    if mode not in ("reference", "safe"):
+        raise ValueError("mode must be 'reference' or 'safe'")
     raw = _col(raw)
     text = raw.cast("string")
-    as_int = (F.when(F.length(raw).isin(4, 8), _bytes_low32(raw))
+    binary = F.length(raw) == 4
+    if mode == "safe":
+        binary = binary | ((F.length(raw) == 8) & (F.substring(raw, 1, 4) == F.lit(bytes(4))))
+    else:
+        binary = binary | (F.length(raw) == 8)
+    as_int = (F.when(binary, _bytes_low32(raw))
               .when(_digits_value_fits(text), _digits_low32(text)))
     # transform() over a one-element array binds the integer to a lambda
     # variable, so it is computed once instead of once per octet.
@@ -97,10 +108,14 @@ def ip_to_int(text) -> Column:
 
     Exactly four decimal parts 0-255, no leading zeros, no blanks.
     """
-    text = _col(text)
-    parts = F.split(text, r"\.")
-    value = sum(parts.getItem(i).cast("bigint") * (1 << (8 * (3 - i))) for i in range(4))
-    return F.when(text.rlike(DOTTED_QUAD_RE), value)
+    def from_parts(t):
+        parts = F.split(t, r"\.")
+        value = sum(parts.getItem(i).cast("bigint") * (1 << (8 * (3 - i))) for i in range(4))
+        return F.when(t.rlike(DOTTED_QUAD_RE), value)
+
+    # Bind the input to a lambda variable so a computed input (e.g. a decoded
+    # address) is evaluated once, not once per reference.
+    return F.element_at(F.transform(F.array(_col(text)), from_parts), 1)
 
 
 def ip_form(raw) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
-from natlens.operators.joins import (broadcast_if_small, bucket_of, dyadic_cover, dyadic_depth, dyadic_points,
-                                     epoch_units, explode_buckets)
+from natlens.operators.joins import (broadcast_if_small, bucket_of, dyadic_cover, dyadic_depth, epoch_units,
+                                     explode_buckets)
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
@@ -91,14 +91,30 @@ def session_wl_audit(sessions: DataFrame, whitelist: DataFrame) -> DataFrame:
     return distinct_sessions(drift).select("id", "session_id", "msisdn", "end_time", "wl_status", "whitelisted_now")
 
 
-def session_attribution(sessions: DataFrame, probes: DataFrame, port_bucket: int = 4096) -> DataFrame:
+def _addressed_sessions(sessions: DataFrame) -> DataFrame:
+    """Distinct sessions that have a public address and ports, with the address decoded."""
+    base = (sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
+                           & F.col("end_port").isNotNull())
+            .select("id", "end_time", "public_ip", "start_port", "end_port", "start_time", "msisdn", "session_id"))
+    return distinct_sessions(base).withColumn("public_ip", ip_decode("public_ip"))
+
+
+def session_probes(sessions: DataFrame) -> DataFrame:
+    """One probe per distinct session with an address and ports: its own public address, first port and end."""
+    return _addressed_sessions(sessions).select(F.col("id").alias("probe_id"), "public_ip",
+                                                F.col("start_port").alias("port"), F.col("end_time").alias("at"))
+
+
+def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096) -> DataFrame:
     """Resolve (public address, port, instant) probes to the sessions that held them.
 
-    `probes` has columns probe_id, public_ip (decoded text), port, at. A
-    session matches when its decoded public address is equal, its port block
-    holds the port and its [start_time, end_time] holds the instant. Output
-    per probe: matches, and msisdn and session_id of the match with the latest
-    start_time (smallest id on ties).
+    `probes` has columns probe_id, public_ip (decoded text), port, at; by
+    default every session probes its own address, first port and end time
+    (both sides then share one de-duplicated scan). A session matches when its
+    decoded public address is equal, its port block holds the port and its
+    [start_time, end_time] holds the instant. Output per probe: matches, and
+    msisdn and session_id of the match with the latest start_time (smallest
+    id on ties).
 
     Two exact range joins, neither of which pairs a probe with non-matching
     sessions of its address:
@@ -106,35 +122,32 @@ def session_attribution(sessions: DataFrame, probes: DataFrame, port_bucket: int
     1. port: probes meet the distinct port blocks of their address through a
        port-bucketed equi-join (blocks are few per address);
     2. time: each session's [start, end] (epoch seconds) is covered by aligned
-       power-of-two buckets (:func:`dyadic_cover`), each probe instant is
-       expanded over the levels, and the equi-join on (address, block, level,
-       bucket) returns exactly the sessions open at the instant.
+       power-of-two buckets (:func:`dyadic_cover`); each probe instant is
+       expanded over the levels its block uses, and the equi-join on
+       (address, block, level, bucket) returns exactly the sessions open at
+       the instant.
     """
-    s = (distinct_sessions(sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
-                                          & F.col("end_port").isNotNull()
-                                          & (F.col("start_time") <= F.col("end_time")))
-                           .select("id", "end_time", "public_ip", "start_port", "end_port", "start_time", "msisdn",
-                                   "session_id"))
-         .select(ip_decode("public_ip").alias("public_ip"), "start_port", "end_port", "start_time", "end_time",
-                 "id", "msisdn", "session_id",
-                 epoch_units(F.col("start_time")).alias("_lo"), epoch_units(F.col("end_time")).alias("_hi")))
+    base = _addressed_sessions(sessions)
+    if probes is None:
+        probes = base.select(F.col("id").alias("probe_id"), "public_ip", F.col("start_port").alias("port"),
+                             F.col("end_time").alias("at"))
+    s = (base.where(F.col("start_time") <= F.col("end_time"))
+         .withColumn("_lo", epoch_units(F.col("start_time"))).withColumn("_hi", epoch_units(F.col("end_time"))))
     block_keys = ["public_ip", "start_port", "end_port"]
-    blocks = s.select(*block_keys).distinct()
+    blocks = s.groupBy(*block_keys).agg(F.max(dyadic_depth(F.col("_lo"), F.col("_hi"))).alias("_depth"))
     blocks = blocks.withColumn("_pb", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket)))
     p = probes.withColumn("_pb", bucket_of(F.col("port"), port_bucket))
     probe_blocks = (p.join(blocks, on=["public_ip", "_pb"])
                     .where((F.col("start_port") <= F.col("port")) & (F.col("port") <= F.col("end_port")))
                     .drop("_pb"))
-    # Deepest level any session cover uses: one scalar from a two-column partial aggregate.
-    spans = sessions.where(F.col("start_time") <= F.col("end_time")).select(
-        dyadic_depth(epoch_units(F.col("start_time")), epoch_units(F.col("end_time"))).alias("d"))
-    depth = spans.agg(F.coalesce(F.max("d"), F.lit(0))).first()[0]
-    probe_points = probe_blocks.select("*", F.explode(dyadic_points(epoch_units(F.col("at")), depth)).alias("_d"))
-    covered = s.select("*", F.explode(dyadic_cover(F.col("_lo"), F.col("_hi"))).alias("_d"))
-    keys = block_keys + [F.col("_d.level").alias("_level"), F.col("_d.bucket").alias("_bucket")]
-    m = (probe_points.select("probe_id", "at", "port", *keys)
-         .join(covered.select("start_time", "end_time", "id", "msisdn", "session_id", *keys),
-               on=block_keys + ["_level", "_bucket"])
+    t = epoch_units(F.col("at"))
+    probe_points = (probe_blocks.withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("_depth"))))
+                    .withColumn("_bucket", F.call_function("shiftright", t, F.col("_level"))))
+    covered = (s.select("*", F.explode(dyadic_cover(F.col("_lo"), F.col("_hi"))).alias("_d"))
+               .withColumn("_level", F.col("_d.level")).withColumn("_bucket", F.col("_d.bucket")))
+    keys = block_keys + ["_level", "_bucket"]
+    m = (probe_points.select("probe_id", "at", *keys)
+         .join(covered.select("start_time", "end_time", "id", "msisdn", "session_id", *keys), on=keys)
          .where((F.col("start_time") <= F.col("at")) & (F.col("at") <= F.col("end_time"))))
     best = F.max_by(F.struct("msisdn", "session_id"), F.struct(F.col("start_time"), -F.col("id")))
     found = (m.groupBy("probe_id", "at")
@@ -142,12 +155,3 @@ def session_attribution(sessions: DataFrame, probes: DataFrame, port_bucket: int
     return (probes.join(found, on=["probe_id", "at"], how="left")
             .select("probe_id", "public_ip", "port", "at", F.coalesce("matches", F.lit(0)).alias("matches"),
                     F.col("best.msisdn").alias("msisdn"), F.col("best.session_id").alias("session_id")))
-
-
-def session_probes(sessions: DataFrame) -> DataFrame:
-    """One probe per distinct session with an address and ports: its own public address, first port and end."""
-    return (distinct_sessions(sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
-                                             & F.col("end_port").isNotNull())
-                              .select("id", "end_time", "public_ip", "start_port"))
-            .select(F.col("id").alias("probe_id"), ip_decode("public_ip").alias("public_ip"),
-                    F.col("start_port").alias("port"), F.col("end_time").alias("at")))

@@ -16,10 +16,14 @@ from natlens.functions.ipaddr import ip_decode, ip_to_int
 
 
 def subscriber_edges(sessions: DataFrame) -> DataFrame:
-    """Distinct (msisdn, address) links whose decoded private address is a valid IPv4 quad."""
-    decoded = sessions.select("msisdn", ip_decode("private_ip").alias("address"))
-    return (decoded.where(F.col("msisdn").isNotNull() & ip_to_int(F.col("address")).isNotNull())
-            .select("msisdn", "address").distinct())
+    """Distinct (msisdn, address) links whose decoded private address is a valid IPv4 quad.
+
+    Raw (msisdn, private_ip) pairs are de-duplicated first (combined map-side),
+    so each distinct stored value is decoded once rather than once per session.
+    """
+    raw_pairs = sessions.where(F.col("msisdn").isNotNull()).select("msisdn", "private_ip").distinct()
+    decoded = raw_pairs.select("msisdn", ip_decode("private_ip").alias("address"))
+    return decoded.where(ip_to_int(F.col("address")).isNotNull()).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -36,6 +36,18 @@ def bootstrap_messages(mappings: DataFrame, whitelist: DataFrame) -> DataFrame:
     return cgnat_messages(mappings).unionByName(whitelist_messages(whitelist))
 
 
+def to_messages(rows: DataFrame, topic: str, key: str | None = None, fields: dict[str, str] | None = None) -> DataFrame:
+    """Publish any DataFrame: one message per row on `topic`, value = JSON object of its columns.
+
+    `fields` renames columns to the consumers' key names (column -> key);
+    `key` names the column used as the message key. Null fields are kept.
+    """
+    fields = fields or {c: c for c in rows.columns}
+    value = F.struct(*[F.col(c).alias(k) for c, k in fields.items()])
+    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    return rows.select(F.lit(topic).alias("topic"), key_col.alias("key"), F.to_json(value, JSON_OPTIONS).alias("value"))
+
+
 def with_headers(messages: DataFrame) -> DataFrame:
     """Add Kafka-style headers: persistent delivery, JSON content type."""
     headers = F.array(

@@ -37,8 +37,7 @@ def session_wl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = read_table(spark, tables_dir, "subscriber_sessions")
-    return ops.session_attribution(sessions, ops.session_probes(sessions))
+    return ops.session_attribution(read_table(spark, tables_dir, "subscriber_sessions"))
 
 
 # ------------------------------------------------------ equivalent SQL

@@ -53,3 +53,9 @@ def test_parameter_validation():
     for bad in ["10.0.0.01", "fe80::1%eth0", "1.2.3", "", " 10.0.0.1", "abc"]:
         with pytest.raises(ValueError):
             check_ip_parameter(bad)
+
+
+def test_safe_mode_reads_eight_character_text_as_text(spark):
+    df = spark.createDataFrame([(b"10.0.0.5",), (bytes([0, 0, 0, 0, 10, 0, 0, 5]),), (b"16777216",)], "raw binary")
+    got = [r[0] for r in df.select(ip_decode("raw", mode="safe")).collect()]
+    assert got == ["10.0.0.5", "10.0.0.5", "1.0.0.0"]

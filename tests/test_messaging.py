@@ -93,3 +93,11 @@ def test_unroutable_messages_are_kept(spark, sf_mid, tmp_path):
     n_bad = flags.where(~F.col("routed")).count()
     assert spark.read.parquet(str(tmp_path / "r" / "unroutable")).count() == n_bad
     assert spark.read.json(str(tmp_path / "r" / "routed")).count() == flags.count() - n_bad
+
+
+def test_generic_publish_keeps_null_fields(spark):
+    from natlens.operators.publish import to_messages
+    df = spark.createDataFrame([(1, "a", None)], "id long, name string, note string")
+    msg = to_messages(df, "bootstrap.cgnat", key="id", fields={"id": "ID", "name": "Name", "note": "Note"}).first()
+    assert (msg.topic, msg.key) == ("bootstrap.cgnat", "1")
+    assert json.loads(msg.value) == {"ID": 1, "Name": "a", "Note": None}
