@@ -53,6 +53,14 @@ def read_hourly(spark: SparkSession, store: HourlyStore | str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
+def read_hour(spark: SparkSession, store: HourlyStore, hour: str) -> DataFrame:
+    """The rows of one stored hour, read from its own folder (no listing of the other hours)."""
+    path = f"{store.path.rstrip('/')}/{HOUR_COLUMN}={hour}"
+    if hour not in stored_hours(spark, store):
+        return spark.createDataFrame([], schemas.SUBSCRIBER_SESSIONS)
+    return spark.read.schema(schemas.SUBSCRIBER_SESSIONS).parquet(path)
+
+
 def session_range_stored(stored: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """session_range over a store: the end_hour predicate lets the scan skip other hours."""
     rows = stored.where(end_hour_filter(start, end) & end_time_window(start, end))
@@ -88,7 +96,6 @@ def apply_retention(spark: SparkSession, store: HourlyStore, cutoff: datetime |
     holding the cutoff is rewritten. For any other store a new store with the
     kept rows is written to `output_path`; the source is never modified.
     """
-    stored = read_hourly(spark, store)
     if cutoff is None:
         return store
     cut_hour = floor_hour(cutoff).strftime("%Y%m%d%H")
@@ -96,13 +103,15 @@ def apply_retention(spark: SparkSession, store: HourlyStore, cutoff: datetime |
     if not store.created_here:
         if not output_path:
             raise ValueError("output_path is required to apply retention to a store this process did not write")
+        stored = read_hourly(spark, store)
         kept = stored.where((F.col(HOUR_COLUMN) >= cut_hour) & (F.col("end_time") >= cut)).drop(HOUR_COLUMN)
         return write_hourly(kept, output_path)
     expired_hours = [h for h in stored_hours(spark, store) if h < cut_hour]
     if cutoff > floor_hour(cutoff):
         # Materialise the kept part of the boundary hour (cuts the lineage to the
         # files it replaces), then swap that one partition by dynamic overwrite.
-        boundary = stored.where((F.col(HOUR_COLUMN) == cut_hour) & (F.col("end_time") >= cut)).checkpoint()
+        boundary = (read_hour(spark, store, cut_hour).where(F.col("end_time") >= cut)
+                    .withColumn(HOUR_COLUMN, F.lit(cut_hour)).checkpoint())
         if boundary.isEmpty():
             _delete_owned(spark, store, [cut_hour])
         else:
