@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import check_ip_parameter, ip_decode
 
+def text_equals(column: str, value: str, collation: str | None = None) -> Column:
+    """Text equality: exact (binary) by default, or under a Spark collation such as 'UNICODE_CI_AI'."""
+    if collation is None:
+        return F.col(column) == F.lit(value)
+    return F.collate(F.col(column), collation) == F.collate(F.lit(value), collation)
+
+
 # ---------------------------------------------------------------- mappings
 
 
@@ -59,11 +66,11 @@ def whitelist_list(whitelist: DataFrame) -> DataFrame:
     return whitelist.select("id", "msisdn").orderBy("id")
 
 
-def whitelist_check(whitelist: DataFrame, msisdn: str) -> DataFrame:
-    """One row (msisdn, is_whitelisted); exact text equality."""
+def whitelist_check(whitelist: DataFrame, msisdn: str, collation: str | None = None) -> DataFrame:
+    """One row (msisdn, is_whitelisted); exact text equality unless a collation is given."""
     if not msisdn:
         raise ValueError("msisdn must not be empty")
-    hits = whitelist.where(F.col("msisdn") == F.lit(msisdn)).limit(1)
+    hits = whitelist.where(text_equals("msisdn", msisdn, collation)).limit(1)
     return hits.agg((F.count(F.lit(1)) > 0).alias("is_whitelisted")).select(
         F.lit(msisdn).alias("msisdn"), "is_whitelisted"
     )
@@ -89,9 +96,9 @@ def user_list(users: DataFrame) -> DataFrame:
     return user_rows(users).orderBy("id")
 
 
-def user_get(users: DataFrame, username: str) -> DataFrame:
-    """At most one user with exactly this name (lowest id when several)."""
-    return user_rows(users).where(F.col("username") == F.lit(username)).orderBy("id").limit(1)
+def user_get(users: DataFrame, username: str, collation: str | None = None) -> DataFrame:
+    """At most one user with this name (exact unless a collation is given; lowest id when several)."""
+    return user_rows(users.where(text_equals("username", username, collation))).orderBy("id").limit(1)
 
 
 def user_filter_type(users: DataFrame, user_type: str) -> DataFrame:
@@ -130,9 +137,9 @@ def session_list(sessions: DataFrame, limit: int = 50) -> DataFrame:
     return session_rows(sessions.orderBy(F.desc("end_time"), F.desc("id")).limit(limit))
 
 
-def session_find_msisdn(sessions: DataFrame, msisdn: str) -> DataFrame:
-    """Every session of one subscriber, newest first (the msisdn filter reaches the scan)."""
-    return session_rows(sessions.where(F.col("msisdn") == F.lit(msisdn))).orderBy(F.desc("end_time"), "id")
+def session_find_msisdn(sessions: DataFrame, msisdn: str, collation: str | None = None) -> DataFrame:
+    """Every session of one subscriber, newest first (the exact msisdn filter reaches the scan)."""
+    return session_rows(sessions.where(text_equals("msisdn", msisdn, collation))).orderBy(F.desc("end_time"), "id")
 
 
 def end_time_window(start: datetime, end: datetime, column: str = "end_time") -> Column:
@@ -169,13 +176,14 @@ def alarm_list(alarms: DataFrame) -> DataFrame:
     return _alarm_order(alarm_rows(alarms))
 
 
-def alarm_severity(alarms: DataFrame, severity: str) -> DataFrame:
-    return _alarm_order(alarm_rows(alarms.where(F.col("severity") == F.lit(severity))))
+def alarm_severity(alarms: DataFrame, severity: str, collation: str | None = None) -> DataFrame:
+    return _alarm_order(alarm_rows(alarms.where(text_equals("severity", severity, collation))))
 
 
-def alarm_status(alarms: DataFrame, status: str) -> DataFrame:
-    return _alarm_order(alarm_rows(alarms.where(F.col("status") == F.lit(status))))
+def alarm_status(alarms: DataFrame, status: str, collation: str | None = None) -> DataFrame:
+    return _alarm_order(alarm_rows(alarms.where(text_equals("status", status, collation))))
 
 
-def alarm_site(alarms: DataFrame, site: str) -> DataFrame:
-    return _alarm_order(alarm_rows(alarms.where(F.col("site") == F.lit(site))))
+def alarm_site(alarms: DataFrame, site: str, collation: str | None = None) -> DataFrame:
+    """Alarms raised at `site`; pass collation='UNICODE_CI_AI' to ignore case and accents."""
+    return _alarm_order(alarm_rows(alarms.where(text_equals("site", site, collation))))

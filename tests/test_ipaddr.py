@@ -59,3 +59,20 @@ def test_safe_mode_reads_eight_character_text_as_text(spark):
     df = spark.createDataFrame([(b"10.0.0.5",), (bytes([0, 0, 0, 0, 10, 0, 0, 5]),), (b"16777216",)], "raw binary")
     got = [r[0] for r in df.select(ip_decode("raw", mode="safe")).collect()]
     assert got == ["10.0.0.5", "10.0.0.5", "1.0.0.0"]
+
+
+def test_int_coerce(spark):
+    from natlens.functions.values import int_coerce
+    df = spark.createDataFrame([("12",), ("x",), (None,), ("-3",)], "v string")
+    assert [r[0] for r in df.select(int_coerce("v")).collect()] == [12, 0, 0, -3]
+
+
+def test_collated_lookup_ignores_case_and_accents(spark):
+    from natlens.operators.lookups import alarm_site
+    rows = [(1, "A1", "B", "siteR"), (2, "A2", "B", "SITER"), (3, "A3", "B", "sitéR"), (4, "A4", "B", "siteA")]
+    missing = [("time_raised", "timestamp_ntz"), ("severity", "string"), ("module", "string"), ("message", "string"),
+               ("status", "string"), ("updated_by", "int")]
+    alarms = spark.createDataFrame(rows, "id long, alarm_id string, block_id string, site string").select(
+        "id", "alarm_id", "block_id", "site", *[F.lit(None).cast(t).alias(c) for c, t in missing])
+    assert sorted(r.id for r in alarm_site(alarms, "siteR").collect()) == [1]
+    assert sorted(r.id for r in alarm_site(alarms, "siteR", collation="UNICODE_CI_AI").collect()) == [1, 2, 3]
