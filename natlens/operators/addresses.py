@@ -1,7 +1,7 @@
 """Address-centred operators over the mapping and session tables.
 
 Decoding every stored form, profiling the storage forms, canonical integers,
-sharing of public addresses and overlapping port blocks.
+sharing of public addresses, overlapping port blocks and port-pool coverage.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_ambiguous, ip_decode, ip_form, ip_to_int
 from natlens.operators.joins import bucket_of, explode_buckets
+from natlens.operators.prefix import chunked_prefix
 
 
 def _raw_addresses(df: DataFrame, table_name: str) -> DataFrame:
@@ -97,3 +98,43 @@ def port_block_overlap(mappings: DataFrame, bucket_ports: int = 4096) -> DataFra
                 .select("public_ip", F.col("id").alias("id_a"), F.lit(None).cast("bigint").alias("id_b"),
                         F.lit(0).alias("overlap_ports")))
     return pairs.unionByName(inverted)
+
+
+USABLE_PORTS = (1024, 65535)
+
+
+def nat_pool_utilisation(mappings: DataFrame, chunk_ports: int = 4096) -> DataFrame:
+    """Per decoded public address: how much of the usable port range (1024-65535) its blocks cover.
+
+    ports_covered is the size of the union of the non-inverted blocks clipped
+    to the usable range; overlap_ports counts ports assigned to more than one
+    block; utilisation = ports_covered / 64512. The union is a gaps-and-islands
+    pass in port order done with chunked prefix scans (chunks of
+    `chunk_ports`), so one crowded address is not sorted whole in one task.
+    """
+    lo, hi = USABLE_PORTS
+    blocks = mappings.select(ip_decode("public_ip").alias("public_ip"), "id",
+                             F.greatest(F.col("start_port"), F.lit(lo)).alias("s"),
+                             F.least(F.col("end_port"), F.lit(hi)).alias("e"),
+                             (F.col("start_port") <= F.col("end_port")).alias("valid"))
+    counts = blocks.groupBy("public_ip").agg(F.count(F.lit(1)).alias("mappings"))
+    usable = blocks.where(F.col("valid") & (F.col("s") <= F.col("e"))).withColumn(
+        "chunk", F.floor(F.col("s") / chunk_ports))
+    order = [F.col("s"), F.col("e"), F.col("id")]
+    usable = chunked_prefix(usable, ["public_ip"], "chunk", order, "e", "prev_end", how="max", include_current=False)
+    usable = usable.withColumn("is_start", F.when(F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end")), 1)
+                               .otherwise(0))
+    usable = chunked_prefix(usable, ["public_ip"], "chunk", order, "is_start", "island", how="sum")
+    islands = (usable.groupBy("public_ip", "island")
+               .agg(F.min("s").alias("s"), F.max("e").alias("e"),
+                    F.sum((F.col("e") - F.col("s") + 1).cast("bigint")).alias("assigned")))
+    per_ip = islands.groupBy("public_ip").agg(
+        F.sum((F.col("e") - F.col("s") + 1).cast("bigint")).alias("ports_covered"),
+        F.sum("assigned").alias("assigned"))
+    size = hi - lo + 1
+    return (counts.join(per_ip, "public_ip", "left")
+            .select("public_ip", "mappings",
+                    F.coalesce("ports_covered", F.lit(0)).cast("bigint").alias("ports_covered"),
+                    F.coalesce(F.col("assigned") - F.col("ports_covered"), F.lit(0)).cast("bigint")
+                    .alias("overlap_ports"),
+                    (F.coalesce("ports_covered", F.lit(0)) / F.lit(size)).alias("utilisation")))

@@ -33,6 +33,11 @@ def port_block_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.port_block_overlap(read_table(spark, tables_dir, "nat_mappings"))
 
 
+def nat_pool_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port-range coverage of every public address by its mapping blocks."""
+    return ops.nat_pool_utilisation(read_table(spark, tables_dir, "nat_mappings"))
+
+
 # ------------------------------------------------------ equivalent SQL
 
 _RAW_ADDRESSES_SQL = """
@@ -86,3 +91,21 @@ PORT_BLOCK_OVERLAP_SQL = (
     "AND greatest(a.start_port, b.start_port) <= least(a.end_port, b.end_port) "
     "UNION ALL SELECT public_ip, id, NULL, 0 FROM m WHERE start_port > end_port"
 )
+
+NAT_POOL_UTILISATION_SQL = (
+    f"WITH m AS ({_DECODED_MAPPINGS_SQL}), "
+    "b AS (SELECT public_ip, id, greatest(start_port, 1024) AS s, least(end_port, 65535) AS e FROM m "
+    "WHERE start_port <= end_port AND greatest(start_port, 1024) <= least(end_port, 65535)), "
+    "p AS (SELECT *, max(e) OVER (PARTITION BY public_ip ORDER BY s, e, id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM b), "
+    "i AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY public_ip ORDER BY s, e, id ROWS UNBOUNDED PRECEDING) AS island FROM p), "
+    "isl AS (SELECT public_ip, island, max(e) - min(s) + 1 AS covered, sum(e - s + 1) AS assigned FROM i "
+    "GROUP BY public_ip, island), "
+    "u AS (SELECT public_ip, sum(covered)::BIGINT AS ports_covered, sum(assigned)::BIGINT AS assigned FROM isl "
+    "GROUP BY public_ip), "
+    "c AS (SELECT public_ip, count(*) AS mappings FROM m GROUP BY public_ip) "
+    "SELECT c.public_ip, c.mappings, coalesce(u.ports_covered, 0) AS ports_covered, "
+    "coalesce(u.assigned - u.ports_covered, 0) AS overlap_ports, coalesce(u.ports_covered, 0) / 64512.0 AS utilisation "
+    "FROM c LEFT JOIN u ON c.public_ip = u.public_ip"
+)
