@@ -100,6 +100,36 @@ def session_chains(sessions: DataFrame, gap_seconds: int = 300, chunk_days: int
             .select("msisdn", "chain_start", "chain_end", "sessions", "packets"))
 
 
+def subscriber_address_history(sessions: DataFrame, chunk_days: int = 1) -> DataFrame:
+    """Per subscriber, the periods during which each (private, public) address pair was in use.
+
+    Sessions of a subscriber (repeats once, start_time <= end_time) are taken
+    in start order; a new period begins whenever the decoded address pair
+    differs from the previous session's. The previous session is found as the
+    running maximum of a (start_time, end_time, id, addresses) struct over the
+    earlier rows, computed by a chunked prefix scan, so no subscriber's history
+    is sorted whole in one task. Output per period: msisdn, private_ip,
+    public_ip, first_start, last_end, sessions.
+    """
+    s = (distinct_sessions(sessions.select("id", "end_time", "start_time", "msisdn", "private_ip", "public_ip"))
+         .where(F.col("start_time") <= F.col("end_time"))
+         .select("id", "end_time", "start_time", "msisdn", ip_decode("private_ip").alias("private_ip"),
+                 ip_decode("public_ip").alias("public_ip")))
+    s = s.withColumn("chunk", F.floor(epoch_units(F.col("start_time"), "DAY") / chunk_days))
+    s = s.withColumn("_me", F.struct("start_time", "end_time", "id", "private_ip", "public_ip"))
+    order = [F.col("start_time"), F.col("end_time"), F.col("id")]
+    s = chunked_prefix(s, ["msisdn"], "chunk", order, "_me", "_prev", how="max", include_current=False)
+    changed = (F.col("_prev").isNull() | (F.col("_prev.private_ip") != F.col("private_ip"))
+               | (F.col("_prev.public_ip") != F.col("public_ip")))
+    s = s.withColumn("is_start", F.when(changed, 1).otherwise(0))
+    s = chunked_prefix(s, ["msisdn"], "chunk", order, "is_start", "period", how="sum")
+    return (s.groupBy("msisdn", "period")
+            .agg(F.first("private_ip").alias("private_ip"), F.first("public_ip").alias("public_ip"),
+                 F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end"),
+                 F.count(F.lit(1)).alias("sessions"))
+            .select("msisdn", "private_ip", "public_ip", "first_start", "last_end", "sessions"))
+
+
 def session_hourly_volume(sessions: DataFrame) -> DataFrame:
     """Sessions (repeats once), distinct subscribers and packets per end hour and site."""
     s = distinct_sessions(sessions.select("id", "end_time", "site", "msisdn", "packets"))

@@ -32,6 +32,11 @@ def session_chains(spark: SparkSession, tables_dir: str, gap_seconds: int = 300)
     return ops.session_chains(_sessions(spark, tables_dir), gap_seconds)
 
 
+def subscriber_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-pair usage periods of every subscriber."""
+    return ops.subscriber_address_history(_sessions(spark, tables_dir))
+
+
 def session_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.session_hourly_volume(_sessions(spark, tables_dir))
 
@@ -99,3 +104,14 @@ ALARM_RERAISED_SQL = (
     "coalesce(list_sort(list(DISTINCT site) FILTER (WHERE site IS NOT NULL)), []) AS sites "
     "FROM alarms WHERE alarm_id IS NOT NULL GROUP BY alarm_id HAVING count(*) >= 2"
 )
+
+SUBSCRIBER_ADDRESS_HISTORY_SQL = (
+    f"WITH s AS (SELECT DISTINCT id, end_time, start_time, msisdn, {ip_decode_sql('private_ip')} AS private_ip, "
+    f"{ip_decode_sql('public_ip')} AS public_ip FROM subscriber_sessions WHERE start_time <= end_time), "
+    "p AS (SELECT *, lag(private_ip) OVER w AS prev_private, lag(public_ip) OVER w AS prev_public, "
+    "row_number() OVER w AS rn FROM s WINDOW w AS (PARTITION BY msisdn ORDER BY start_time, end_time, id)), "
+    "f AS (SELECT *, sum(CASE WHEN rn = 1 OR prev_private <> private_ip OR prev_public <> public_ip THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY msisdn ORDER BY start_time, end_time, id ROWS UNBOUNDED PRECEDING) AS period FROM p) "
+    "SELECT msisdn, any_value(private_ip) AS private_ip, any_value(public_ip) AS public_ip, "
+    "min(start_time) AS first_start, max(end_time) AS last_end, count(*) AS sessions FROM f GROUP BY msisdn, period"
+)
