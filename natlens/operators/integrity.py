@@ -154,23 +154,27 @@ def key_text(df: DataFrame, column: str) -> Column:
 
 
 def chk_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """Unique-key values held by two or more rows; rows with a null key part are exempt."""
+    """Unique-key values held by two or more rows; rows with a null key part are exempt.
+
+    Each key is counted on its typed columns (a few bytes per row through the
+    shuffle, combined map-side); only the duplicated values are turned into
+    text.
+    """
     parts = []
     for table_name, df in tables.items():
-        keys = []
         for key_name, cols in UNIQUE_KEYS[table_name].items():
             complete = F.lit(True)
             for c in cols:
                 complete = complete & F.col(c).isNotNull()
-            value = F.concat_ws("|", *[key_text(df, c) for c in cols])
-            keys.append(F.when(complete, F.struct(F.lit(key_name).alias("key_name"), value.alias("key_value"))))
-        exploded = df.select(F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())).alias("k"))
-        parts.append(exploded.select(F.lit(table_name).alias("table_name"), "k.key_name", "k.key_value"))
+            dupes = (df.where(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+                     .where(F.col("occurrences") >= 2))
+            parts.append(dupes.select(F.lit(table_name).alias("table_name"), F.lit(key_name).alias("key_name"),
+                                      F.concat_ws("|", *[key_text(df, c) for c in cols]).alias("key_value"),
+                                      "occurrences"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.groupBy("table_name", "key_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") >= 2))
+    return out
 
 
 def apply_defaults(alarms: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
