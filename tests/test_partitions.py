@@ -107,3 +107,12 @@ def test_time_filter_prunes_hours(spark, sf_mid, tmp_path):
     assert "PartitionFilters: [isnotnull(end_hour" in plan
     assert q.count() == P.hourly_counts(J._sessions(spark, sf_mid)).where(
         F.col("hour").between(datetime(2026, 4, 10), datetime(2026, 4, 10, 23))).agg(F.sum("rows")).first()[0]
+
+
+def test_each_hour_folder_holds_only_its_hour(spark, sf_small, tmp_path):
+    handle = S.write_hourly(J._sessions(spark, sf_small), str(tmp_path / "h"))
+    stored = S.read_hourly(spark, handle)
+    wrong = stored.where(F.date_format("end_time", "yyyyMMddHH") != F.col("end_hour")).count()
+    assert wrong == 0
+    original = J._sessions(spark, sf_small)
+    assert sorted(repr(r) for r in stored.drop("end_hour").collect()) == sorted(repr(r) for r in original.collect())
