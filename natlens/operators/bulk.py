@@ -105,7 +105,8 @@ def session_probes(sessions: DataFrame) -> DataFrame:
                                                 F.col("start_port").alias("port"), F.col("end_time").alias("at"))
 
 
-def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096) -> DataFrame:
+def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096,
+                        grain_seconds: int = 60) -> DataFrame:
     """Resolve (public address, port, instant) probes to the sessions that held them.
 
     `probes` has columns probe_id, public_ip (decoded text), port, at; by
@@ -121,18 +122,27 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
 
     1. port: probes meet the distinct port blocks of their address through a
        port-bucketed equi-join (blocks are few per address);
-    2. time: each session's [start, end] (epoch seconds) is covered by aligned
-       power-of-two buckets (:func:`dyadic_cover`); each probe instant is
-       expanded over the levels its block uses, and the equi-join on
-       (address, block, level, bucket) returns exactly the sessions open at
-       the instant.
+    2. time: each session's [start, end], in units of `grain_seconds`, is
+       covered by aligned power-of-two buckets (:func:`dyadic_cover`); each
+       probe instant is expanded over the levels its block uses, and the
+       equi-join on (address, block, level, bucket) returns the sessions open
+       during the probe's time unit. The exact instant test follows. The only
+       candidates beyond the true matches are sessions of the same port block
+       that start or end within the probe's own time unit; `grain_seconds=1`
+       removes even those at the price of more levels.
     """
+    if grain_seconds < 1:
+        raise ValueError("grain_seconds must be >= 1")
+
+    def units(ts):
+        return F.floor(epoch_units(ts) / F.lit(grain_seconds)).cast("bigint")
+
     base = _addressed_sessions(sessions)
     if probes is None:
         probes = base.select(F.col("id").alias("probe_id"), "public_ip", F.col("start_port").alias("port"),
                              F.col("end_time").alias("at"))
     s = (base.where(F.col("start_time") <= F.col("end_time"))
-         .withColumn("_lo", epoch_units(F.col("start_time"))).withColumn("_hi", epoch_units(F.col("end_time"))))
+         .withColumn("_lo", units(F.col("start_time"))).withColumn("_hi", units(F.col("end_time"))))
     block_keys = ["public_ip", "start_port", "end_port"]
     blocks = s.groupBy(*block_keys).agg(F.max(dyadic_depth(F.col("_lo"), F.col("_hi"))).alias("_depth"))
     blocks = blocks.withColumn("_pb", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket)))
@@ -140,7 +150,7 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
     probe_blocks = (p.join(blocks, on=["public_ip", "_pb"])
                     .where((F.col("start_port") <= F.col("port")) & (F.col("port") <= F.col("end_port")))
                     .drop("_pb"))
-    t = epoch_units(F.col("at"))
+    t = units(F.col("at"))
     probe_points = (probe_blocks.withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("_depth"))))
                     .withColumn("_bucket", F.call_function("shiftright", t, F.col("_level"))))
     covered = (s.select("*", F.explode(dyadic_cover(F.col("_lo"), F.col("_hi"))).alias("_d"))
