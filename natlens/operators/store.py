@@ -41,7 +41,9 @@ def with_end_hour(sessions: DataFrame) -> DataFrame:
 def write_hourly(sessions: DataFrame, path: str, mode: str = "errorifexists") -> HourlyStore:
     """Write `sessions` partitioned by end hour; returns a handle to the new store."""
     spark = sessions.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least a few slices per core so file writes overlap; at scale the
+    # shuffle partition count (sized to the data) dominates.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     (with_end_hour(sessions).repartitionByRange(parts, "end_time").sortWithinPartitions(HOUR_COLUMN)
      .write.mode(mode).partitionBy(HOUR_COLUMN).parquet(path))
     return HourlyStore(path, created_here=True)
