@@ -118,6 +118,11 @@ def ip_to_int(text) -> Column:
     return F.element_at(F.transform(F.array(_col(text)), from_parts), 1)
 
 
+def ip_is_v4(text) -> Column:
+    """True when `text` is a dotted-quad IPv4 address (four parts 0-255, no leading zeros)."""
+    return _col(text).rlike(DOTTED_QUAD_RE)
+
+
 def ip_form(raw) -> Column:
     """Storage form of raw address bytes: null, bin4, bin8, int_text, dotted or other."""
     raw = _col(raw)

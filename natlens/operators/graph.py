@@ -12,18 +12,20 @@ on the driver only reads one count per round.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natlens.functions.ipaddr import ip_decode, ip_to_int
+from natlens.functions.ipaddr import ip_decode, ip_is_v4
 
 
 def subscriber_edges(sessions: DataFrame) -> DataFrame:
     """Distinct (msisdn, address) links whose decoded private address is a valid IPv4 quad.
 
-    Raw (msisdn, private_ip) pairs are de-duplicated first (combined map-side),
-    so each distinct stored value is decoded once rather than once per session.
+    Raw (msisdn, private_ip) pairs are de-duplicated first (combined map-side)
+    and checkpointed, so each distinct stored value is decoded once rather
+    than once per session (without the checkpoint the optimizer would push the
+    address filter, and with it the decoding, below the de-duplication).
     """
-    raw_pairs = sessions.where(F.col("msisdn").isNotNull()).select("msisdn", "private_ip").distinct()
+    raw_pairs = sessions.where(F.col("msisdn").isNotNull()).select("msisdn", "private_ip").distinct().checkpoint()
     decoded = raw_pairs.select("msisdn", ip_decode("private_ip").alias("address"))
-    return decoded.where(ip_to_int(F.col("address")).isNotNull()).distinct()
+    return decoded.where(ip_is_v4(F.col("address"))).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -31,6 +33,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     `nodes` has column msisdn (distinct); `edges` has msisdn, address.
     """
+    # Every round joins the edges twice: materialise them once.
+    edges = edges.checkpoint()
     labels = nodes.select("msisdn", F.col("msisdn").alias("label")).checkpoint()
     for _ in range(max_rounds):
         by_address = (edges.join(labels, "msisdn").groupBy("address").agg(F.min("label").alias("label")))
