@@ -55,10 +55,10 @@ def read_hourly(spark: SparkSession, store: HourlyStore | str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
-def read_hour(spark: SparkSession, store: HourlyStore, hour: str) -> DataFrame:
+def read_hour(spark: SparkSession, store: HourlyStore, hour: str, present: list[str] | None = None) -> DataFrame:
     """The rows of one stored hour, read from its own folder (no listing of the other hours)."""
     path = f"{store.path.rstrip('/')}/{HOUR_COLUMN}={hour}"
-    if hour not in stored_hours(spark, store):
+    if hour not in (present if present is not None else stored_hours(spark, store)):
         return spark.createDataFrame([], schemas.SUBSCRIBER_SESSIONS)
     return spark.read.schema(schemas.SUBSCRIBER_SESSIONS).parquet(path)
 
@@ -108,11 +108,12 @@ def apply_retention(spark: SparkSession, store: HourlyStore, cutoff: datetime |
         stored = read_hourly(spark, store)
         kept = stored.where((F.col(HOUR_COLUMN) >= cut_hour) & (F.col("end_time") >= cut)).drop(HOUR_COLUMN)
         return write_hourly(kept, output_path)
-    expired_hours = [h for h in stored_hours(spark, store) if h < cut_hour]
+    present = stored_hours(spark, store)
+    expired_hours = [h for h in present if h < cut_hour]
     if cutoff > floor_hour(cutoff):
         # Materialise the kept part of the boundary hour (cuts the lineage to the
         # files it replaces), then swap that one partition by dynamic overwrite.
-        boundary = (read_hour(spark, store, cut_hour).where(F.col("end_time") >= cut)
+        boundary = (read_hour(spark, store, cut_hour, present).where(F.col("end_time") >= cut)
                     .withColumn(HOUR_COLUMN, F.lit(cut_hour)).checkpoint())
         if boundary.isEmpty():
             _delete_owned(spark, store, [cut_hour])
