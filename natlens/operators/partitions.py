@@ -136,10 +136,21 @@ def retention_report(sessions: DataFrame, catalog: DataFrame, cutoff: datetime |
 
 
 def part_missing(sessions: DataFrame) -> DataFrame:
-    """Hours between the first and last end hour of `sessions` that hold no session."""
+    """Hours between the first and last end hour of `sessions` that hold no session.
+
+    The span's hours are generated in two steps, days first and then the
+    hours of each day on the tasks the days are spread over, so a long span
+    (old stragglers) is not generated by one task.
+    """
     present = sessions.select(hour_start("end_time").alias("hour_start")).distinct()
     span = present.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    every = span.select(F.explode(F.sequence("lo", "hi", one_hour())).alias("hour_start"))
+    one_day = F.expr("INTERVAL 1 DAY")
+    days = span.select(F.explode(F.sequence(F.date_trunc("day", "lo").cast("timestamp_ntz"),
+                                            F.date_trunc("day", "hi").cast("timestamp_ntz"), one_day)).alias("day"),
+                       "lo", "hi").repartition("day")
+    every = (days.select(F.explode(F.sequence("day", F.col("day") + F.expr("INTERVAL 23 HOURS"), one_hour()))
+                         .alias("hour_start"), "lo", "hi")
+             .where(F.col("hour_start").between(F.col("lo"), F.col("hi"))).select("hour_start"))
     gaps = every.join(present, "hour_start", "left_anti")
     return gaps.select(partition_name("hour_start").alias("partition_name"), "hour_start",
                        (F.col("hour_start") + one_hour()).alias("bound"))
