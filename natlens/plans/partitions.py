@@ -97,8 +97,9 @@ def session_retention_cleanup(spark: SparkSession, tables_dir: str, now: datetim
                               out_dir: str | None = None) -> DataFrame:
     """Nightly retention: report counts, store the kept sessions by hour, shrink the catalog.
 
-    Writes under `out_dir`: ``sessions/`` (kept rows by end hour) and
-    ``catalog/`` (the catalog without the expired names).
+    Writes under `out_dir`: ``sessions/`` (kept rows by end hour),
+    ``catalog/`` (the catalog without the expired names) and
+    ``catalog_removed/`` (the expired names, as dropped from the catalog).
     """
     _validate_retention(retention_days)
     cutoff = retention_cutoff(now, retention_days) if retention_days > 0 else None
@@ -109,8 +110,9 @@ def session_retention_cleanup(spark: SparkSession, tables_dir: str, now: datetim
     store.apply_retention(spark, handle, cutoff)
     if cutoff is not None:
         bounds = ops.catalog_bounds(catalog)
-        kept_names = bounds.where(F.col("bound").isNull() | (F.col("bound") > F.lit(cutoff).cast("timestamp_ntz")))
-        kept_names.select("partition_name").write.parquet(f"{work}/catalog")
+        expired = F.col("bound").isNotNull() & (F.col("bound") <= F.lit(cutoff).cast("timestamp_ntz"))
+        bounds.where(~expired).select("partition_name").write.parquet(f"{work}/catalog")
+        bounds.where(expired).select("partition_name", "bound").write.parquet(f"{work}/catalog_removed")
     else:
         catalog.select("partition_name").write.parquet(f"{work}/catalog")
     return report

@@ -69,6 +69,7 @@ def test_int_coerce(spark):
 
 def test_collated_lookup_ignores_case_and_accents(spark):
     from natlens.operators.lookups import alarm_site
+    # Alarm rows made up for the test.
     rows = [(1, "A1", "B", "siteR"), (2, "A2", "B", "SITER"), (3, "A3", "B", "sitéR"), (4, "A4", "B", "siteA")]
     missing = [("time_raised", "timestamp_ntz"), ("severity", "string"), ("module", "string"), ("message", "string"),
                ("status", "string"), ("updated_by", "int")]

@@ -62,6 +62,7 @@ def test_attribution_matches_brute_force_at_any_grain(spark):
 
     from natlens.operators.bulk import session_attribution
 
+    # Sessions and probes below are made up for the test.
     rng = random.Random(11)
     base = dt.datetime(2026, 3, 1)
     rows = []

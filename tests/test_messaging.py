@@ -97,6 +97,7 @@ def test_unroutable_messages_are_kept(spark, sf_mid, tmp_path):
 
 def test_generic_publish_keeps_null_fields(spark):
     from natlens.operators.publish import to_messages
+    # A row made up for the test.
     df = spark.createDataFrame([(1, "a", None)], "id long, name string, note string")
     msg = to_messages(df, "bootstrap.cgnat", key="id", fields={"id": "ID", "name": "Name", "note": "Note"}).first()
     assert (msg.topic, msg.key) == ("bootstrap.cgnat", "1")

@@ -63,9 +63,12 @@ def test_report_adds_up(spark, sf_mid, tmp_path):
     assert r.dropped_rows + r.deleted_rows + r.kept_rows == total
     kept = S.read_hourly(spark, str(tmp_path / "ret" / "sessions")).count()
     assert kept == r.kept_rows
+    removed = spark.read.parquet(str(tmp_path / "ret" / "catalog_removed")).count()
+    assert removed == r.dropped_partitions
 
 
 def test_row_exactly_at_cutoff_is_kept(spark, tmp_path):
+    # Session rows made up for the test, around the cutoff.
     rows = [(1, datetime(2026, 3, 6, 2, 15, 0)), (2, datetime(2026, 3, 6, 2, 14, 59)),
             (3, datetime(2026, 3, 6, 1, 0, 0)), (4, datetime(2026, 3, 7, 0, 0, 0))]
     df = spark.createDataFrame(rows, "id long, end_time timestamp_ntz")
