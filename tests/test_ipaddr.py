@@ -77,3 +77,43 @@ def test_collated_lookup_ignores_case_and_accents(spark):
         "id", "alarm_id", "block_id", "site", *[F.lit(None).cast(t).alias(c) for c, t in missing])
     assert sorted(r.id for r in alarm_site(alarms, "siteR").collect()) == [1]
     assert sorted(r.id for r in alarm_site(alarms, "siteR", collation="UNICODE_CI_AI").collect()) == [1, 2, 3]
+
+
+def _reference_decode(raw):
+    """Plain-Python statement of the length-first decoding rule, for comparison."""
+    if raw is None:
+        return ""
+
+    def dotted(n):
+        return ".".join(str((n >> s) & 255) for s in (24, 16, 8, 0))
+
+    if len(raw) in (4, 8):
+        return dotted(int.from_bytes(raw, "big"))
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return "0x" + raw.hex()
+    if text and all("0" <= c <= "9" for c in text) and int(text) <= 2 ** 64 - 1:
+        return dotted(int(text))
+    return text
+
+
+def test_decode_matches_reference_on_random_bytes(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    digits = st.text(alphabet="0123456789", min_size=1, max_size=24).map(str.encode)
+    dotted = st.tuples(*[st.integers(0, 300)] * 4).map(lambda t: ".".join(map(str, t)).encode())
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), database=None)
+    @given(st.one_of(st.binary(max_size=17), digits, dotted))
+    def collect(raw):
+        samples.append(raw)
+
+    collect()
+    samples += [b"18446744073709551615", b"18446744073709551616", b"0" * 30 + b"5", b"\xc3\xa9t\xc3\xa9"]
+    df = spark.createDataFrame([(s,) for s in samples], "raw binary")
+    got = [r[0] for r in df.select(ip_decode("raw")).collect()]
+    assert got == [_reference_decode(s) for s in samples]
