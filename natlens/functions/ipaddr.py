@@ -72,7 +72,7 @@ def _bytes_low32(raw: Column) -> Column:
     return F.conv(F.hex(F.substring(raw, -4, 4)), 16, 10).cast("bigint")
 
 
-def ip_decode(raw, null_as_empty: bool = True, mode: str = "reference") -> Column:
+def ip_decode(raw, null_as_empty: bool = True, mode: str = "standard") -> Column:
     """Decode raw address bytes to text by the length-first rule (see module doc).
 
     A null raw value gives '' (as the services show it) unless
@@ -84,8 +84,8 @@ def ip_decode(raw, null_as_empty: bool = True, mode: str = "reference") -> Colum
     top four bytes are zero (as every stored IPv4 integer has them); other
     8-byte values, such as the text ``10.0.0.5``, are decoded as text.
     """
-    if mode not in ("reference", "safe"):
-        raise ValueError("mode must be 'reference' or 'safe'")
+    if mode not in ("standard", "safe"):
+        raise ValueError("mode must be 'standard' or 'safe'")
     raw = _col(raw)
     text = raw.cast("string")
     binary = F.length(raw) == 4
@@ -114,7 +114,7 @@ def ip_to_int(text) -> Column:
         return F.when(t.rlike(DOTTED_QUAD_RE), value)
 
     # Bind the input to a lambda variable so a computed input (e.g. a decoded
-    # address) is evaluated once, not once per reference.
+    # address) is evaluated once, not once per use.
     return F.element_at(F.transform(F.array(_col(text)), from_parts), 1)
 
 

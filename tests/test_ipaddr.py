@@ -79,7 +79,7 @@ def test_collated_lookup_ignores_case_and_accents(spark):
     assert sorted(r.id for r in alarm_site(alarms, "siteR", collation="UNICODE_CI_AI").collect()) == [1, 2, 3]
 
 
-def _reference_decode(raw):
+def _python_decode(raw):
     """Plain-Python statement of the length-first decoding rule, for comparison."""
     if raw is None:
         return ""
@@ -98,7 +98,7 @@ def _reference_decode(raw):
     return text
 
 
-def test_decode_matches_reference_on_random_bytes(spark):
+def test_decode_matches_python_rule_on_random_bytes(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
 
@@ -116,4 +116,4 @@ def test_decode_matches_reference_on_random_bytes(spark):
     samples += [b"18446744073709551615", b"18446744073709551616", b"0" * 30 + b"5", b"\xc3\xa9t\xc3\xa9"]
     df = spark.createDataFrame([(s,) for s in samples], "raw binary")
     got = [r[0] for r in df.select(ip_decode("raw")).collect()]
-    assert got == [_reference_decode(s) for s in samples]
+    assert got == [_python_decode(s) for s in samples]
