@@ -119,3 +119,11 @@ def test_each_hour_folder_holds_only_its_hour(spark, sf_small, tmp_path):
     assert wrong == 0
     original = J._sessions(spark, sf_small)
     assert sorted(repr(r) for r in stored.drop("end_hour").collect()) == sorted(repr(r) for r in original.collect())
+
+
+def test_maintenance_outside_cleanup_hour_skips_retention(spark, sf_mid, tmp_path):
+    row = J.maintenance_entry(spark, sf_mid, now=datetime(2026, 4, 20, 5, 30), out_dir=str(tmp_path / "m")).first()
+    assert row.retention_ran is False
+    assert (row.dropped_partitions, row.deleted_rows) == (0, 0)
+    assert row.missing_partitions > 0
+    assert not (tmp_path / "m" / "retention").exists()
