@@ -1,18 +1,16 @@
-"""Connected components of subscribers linked through shared private addresses.
-
-The graph is bipartite: subscriber numbers on one side, decoded private IPv4
-addresses on the other, one edge per distinct (msisdn, address) seen in
-sessions. Components are found by iterative min-label propagation over
-DataFrames, with pointer jumping (a label takes its own label's label) so long
-chains collapse in a logarithmic number of rounds. Each round's labels are
-checkpointed to the session's checkpoint folder to cut the lineage; the loop
-on the driver only reads one count per round.
+"""Groups of subscribers linked through shared private addresses.
+
+Sessions link subscriber numbers to decoded private IPv4 addresses. Each
+address ties its subscribers to the smallest of them, which keeps exactly the
+same groups with one link per (subscriber, address) instead of one per pair of
+subscribers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode, ip_is_v4
+from natlens.operators.components import connected_components
 
 
 def subscriber_edges(sessions: DataFrame) -> DataFrame:
@@ -28,36 +26,13 @@ def subscriber_edges(sessions: DataFrame) -> DataFrame:
     return decoded.where(ip_is_v4(F.col("address"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(msisdn, component) with component = smallest msisdn reachable through shared addresses.
-
-    `nodes` has column msisdn (distinct); `edges` has msisdn, address.
-    """
-    # Every round joins the edges twice: materialise them once.
-    edges = edges.checkpoint()
-    labels = nodes.select("msisdn", F.col("msisdn").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_address = (edges.join(labels, "msisdn").groupBy("address").agg(F.min("label").alias("label")))
-        from_neighbours = (edges.join(by_address, "address").groupBy("msisdn")
-                           .agg(F.min("label").alias("neighbour_label")))
-        stepped = (labels.join(from_neighbours, "msisdn", "left")
-                   .select("msisdn", F.least("label", "neighbour_label").alias("label")))
-        jump = stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.msisdn"), "left")
-        new_labels = jump.select(F.col("a.msisdn").alias("msisdn"),
-                                 F.least(F.col("a.label"), F.col("b.label")).alias("label")).checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "msisdn")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
-
-
 def subscriber_ip_components(sessions: DataFrame) -> DataFrame:
     """One row per msisdn: its component (smallest linked msisdn) and the component size."""
+    edges = subscriber_edges(sessions).checkpoint()
+    leads = edges.groupBy("address").agg(F.min("msisdn").alias("lead"))
+    linked = connected_components(edges.join(leads, "address").select("msisdn", "lead"))
     nodes = sessions.where(F.col("msisdn").isNotNull()).select("msisdn").distinct()
-    comps = connected_components(nodes, subscriber_edges(sessions))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select("msisdn", "component", "size")
+    groups = (nodes.join(linked.withColumnRenamed("node", "msisdn"), "msisdn", "left")
+              .select("msisdn", F.coalesce("component", "msisdn").alias("component")))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "component").select("msisdn", "component", "size")

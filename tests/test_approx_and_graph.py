@@ -4,7 +4,7 @@ import datetime as dt
 
 import duckdb
 
-from natlens.operators.graph import connected_components
+from natlens.operators.components import connected_components
 from natlens.plans import analytics as N
 from natlens.plans.sqltext import ip_decode_sql, ip_to_int_sql
 
@@ -79,8 +79,6 @@ def test_components_match_union_find(spark, sf_mid):
 
 def test_components_collapse_a_long_chain(spark):
     # A path of 40 subscribers, each sharing an address with the next.
-    nodes = spark.createDataFrame([(f"s{i:03d}",) for i in range(40)], "msisdn string")
-    edges = spark.createDataFrame([(f"s{i:03d}", f"a{i}") for i in range(40)]
-                                  + [(f"s{i + 1:03d}", f"a{i}") for i in range(39)], "msisdn string, address string")
-    comps = {r.msisdn: r.component for r in connected_components(nodes, edges).collect()}
-    assert set(comps.values()) == {"s000"}
+    links = spark.createDataFrame([(f"s{i:03d}", f"s{i + 1:03d}") for i in range(40)], "msisdn string, lead string")
+    comps = {r.node: r.component for r in connected_components(links).collect()}
+    assert len(comps) == 41 and set(comps.values()) == {"s000"}
