@@ -187,7 +187,10 @@ def decode(codec: Codec, lists: pa.Array) -> pa.Array:
         texts = joined.cast(pa.string())
     except pa.ArrowInvalid:
         texts = pa.array([_readable(codec, x) for x in lists.to_pylist()], pa.string())
-    return pc.if_else(pc.starts_with(texts, UNKNOWN), texts, pc.replace_substring_regex(texts, r"\A ", ""))
+    # A space that a byte piece or the unknown piece begins with belongs to the text.
+    first = np.append(ids.to_numpy(zero_copy_only=False), 0)[bounds[:-1] - bounds[0]]
+    kept = pc.or_(pc.starts_with(texts, UNKNOWN), pa.array(codec.is_byte[first]))
+    return pc.if_else(kept, texts, pc.replace_substring_regex(texts, r"\A ", ""))
 
 
 def encoded(text: Column, codec: Codec) -> Column:

@@ -76,16 +76,19 @@ def _tree(gain: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def _pair_tree(gain: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
-    """Newton step of a tree that cuts the first feature once and each side by the second; with its gain."""
-    cut, _ = _best_cut(gain.sum(1), weight.sum(1))
-    step, total = np.zeros_like(gain), 0.0
-    for side in (slice(None, cut), slice(cut, None)):
-        g, w = gain[side].sum(0), weight[side].sum(0)
-        across, value = _best_cut(g, w)
-        total += value
-        step[side, :across] = g[:across].sum() / (w[:across].sum() + 1)
-        step[side, across:] = g[across:].sum() / (w[across:].sum() + 1)
-    return step, total
+    """Newton step of the best tree that cuts the first feature once and each side by the second; with its value."""
+    best, total = np.zeros_like(gain), 0.0
+    for cut in range(1, len(gain)):
+        step, value = np.zeros_like(gain), 0.0
+        for side in (slice(None, cut), slice(cut, None)):
+            g, w = gain[side].sum(0), weight[side].sum(0)
+            across, side_value = _best_cut(g, w)
+            value += side_value
+            step[side, :across] = g[:across].sum() / (w[:across].sum() + 1)
+            step[side, across:] = g[across:].sum() / (w[across:].sum() + 1)
+        if value > total:
+            best, total = step, value
+    return best, total
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:

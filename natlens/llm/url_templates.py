@@ -77,11 +77,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], unwanted
                       .alias("template")))
     shapes = shapes.join(templates, ["host", "shape"])
 
-    branches = shapes.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
-    hosts = branches.groupBy("host").agg(F.sum("labels").alias("host_labels"), F.sum("bad").alias("host_bad"))
-    overall = hosts.agg(F.sum("host_bad").alias("all_bad"), F.sum("host_labels").alias("all_labels"))
+    branches = shapes.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"),
+                                                         F.sum("pages").alias("pages"))
+    hosts = branches.groupBy("host").agg(F.sum("labels").alias("host_labels"), F.sum("bad").alias("host_bad"),
+                                         F.sum("pages").alias("host_pages"))
+    # Terms only label unwanted hosts, so over all hosts a page without a label counts as wanted.
+    overall = hosts.agg(F.sum("host_bad").alias("all_bad"), F.sum("host_pages").alias("all_pages"))
     rated = branches.join(hosts, "host").join(F.broadcast(overall))  # one row
-    prior = F.coalesce(F.try_divide("all_bad", "all_labels"), F.lit(0.0))
+    prior = F.coalesce(F.try_divide("all_bad", "all_pages"), F.lit(0.0))
     host_purity = (F.col("host_bad") + smoothing * prior) / (F.col("host_labels") + smoothing)
     own_purity = (F.col("bad") + smoothing * host_purity) / (F.col("labels") + smoothing)
     spread = F.sqrt(host_purity * (1 - host_purity) / F.greatest("labels", F.lit(1)))
