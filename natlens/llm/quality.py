@@ -150,7 +150,7 @@ def score(model: Model, features: np.ndarray) -> np.ndarray:
 def learn_quality(sample: pa.Table) -> Model:
     """Fit on a table of text and label (1: good, 0: poor)."""
     texts = sample["text"].combine_chunks()
-    features = [measure(part) for part in steps(texts)] or [np.zeros((0, len(FEATURES)))]
+    features = [measure(part) for part in steps(texts, 1 << 20)] or [np.zeros((0, len(FEATURES)))]
     return fit(np.concatenate(features), sample["label"].to_numpy().astype(float))
 
 

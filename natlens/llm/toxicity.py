@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from natlens.llm.words import expand, split_words, steps
+from natlens.llm.words import split_words, steps
 
 #: Insults that count as toxic before any label is seen.
 INSULTS = ("bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fuck", "idiot", "imbecile", "loser",
@@ -39,7 +39,7 @@ DISGUISED = re.compile(r"(?<=[^\W\d_])[0-9@$]+(?=[^\W\d_])|(?<!\w)[0-9@$]+(?=[^\
 SIGNS = re.compile("[0-9@$]")
 OTHER_FORMS = re.compile("[Ͱ-ԯ -⃿℀-⅏ﬀ-ﬆ！-～\U0001d400-\U0001d7ff]")
 #: Lengths of the word beginnings tried as stems, and the least log ratio of rates that a learned one needs.
-STEMS, MIN_WEIGHT = range(3, 13), 2.0
+STEMS, MIN_WEIGHT = range(3, 10), 2.0
 
 
 class Model(NamedTuple):
@@ -97,17 +97,24 @@ def _learn_stems(folded: list[str], toxic: np.ndarray, explained: np.ndarray) ->
     """
     words = split_words(pa.array(folded, pa.string()))
     plain = [re.sub(r"^\W+", "", word) for word in words.distinct.to_pylist()]
+    in_toxic = np.zeros(len(plain), bool)
+    in_toxic[words.ids[np.repeat(toxic, np.diff(words.starts))]] = True
     number: dict[str, int] = {}
-    lists = [[number.setdefault(word[:n], len(number)) for n in STEMS if n <= len(word)] for word in plain]
+    for place in np.flatnonzero(in_toxic).tolist():
+        for size in STEMS:
+            if size <= len(plain[place]):
+                number.setdefault(plain[place][:size], len(number))
     names, width = list(number), max(1, len(number))
-    sizes = np.array([len(x) for x in lists], int)
-    flat = np.array([i for x in lists for i in x], np.int64)
-    seen = np.unique(np.repeat(np.arange(len(folded)), np.diff(words.starts)) * max(1, len(plain)) + words.ids)
-    text_of, word = np.divmod(seen, max(1, len(plain)))
-    text_of, stems = np.divmod(np.unique(np.repeat(text_of, sizes[word]) * width
-                                         + flat[expand((np.cumsum(sizes) - sizes)[word], sizes[word])]), width)
-    clean = np.bincount(stems[~toxic[text_of]], minlength=width)
-    text_of, stems = text_of[toxic[text_of]], stems[toxic[text_of]]
+    clean, pairs = np.zeros(width, np.int64), []
+    for text, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
+        own = {number.get(plain[i][:size]) for i in np.unique(words.ids[start:end]).tolist() for size in STEMS
+               if size <= len(plain[i])} - {None}
+        own = np.fromiter(own, np.int32, len(own))
+        if toxic[text]:
+            pairs.append(np.stack([np.full(len(own), text, np.int32), own]))
+        else:
+            clean[own] += 1
+    text_of, stems = np.concatenate(pairs, axis=1)
     length = np.array([len(name) for name in names] or [0])
     explained, learned = np.where(explained, 2, 0), []
     while len(names):
