@@ -68,8 +68,8 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, model_file: str | Non
     `model_file` defaults to the 32,000-piece model in the folder TOKENIZER_DIR.
     """
     codec = pieces.load_codec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    coded = read(spark, tables_dir, "documents").select("doc_id", pieces.encoded(F.col("text"), codec).alias("ids"))
-    coded = coded.select("doc_id", "ids", pieces.decoded(F.col("ids"), codec).alias("decoded"))
+    coded = read(spark, tables_dir, "documents").select("doc_id", pieces.round_trip(F.col("text"), codec).alias("r"))
+    coded = coded.select("doc_id", "r.*")
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

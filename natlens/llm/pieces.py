@@ -210,3 +210,16 @@ def decoded(ids: Column, codec: Codec) -> Column:
         return decode(codec, lists)
 
     return run(F.coalesce(F.array_compact(ids), F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, codec: Codec) -> Column:
+    """Struct of a text's piece ids and the text decoded from them, in one pass; a null text counts as empty."""
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [encode(codec, part) for part in steps(texts)]
+        parts = [pa.StructArray.from_arrays([ids, decode(codec, ids)], fields=list(kind)) for ids in parts]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return run(text)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text that one array step holds; a longer single text makes a step of its own.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 3 << 20
 
 
 class Words(NamedTuple):
