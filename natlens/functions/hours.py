@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PMAX = "pmax"
-NAME_RE = r"^p[0-9]{10}$"
+NAME_RE = r"\Ap[0-9]{10}\z"
 
 
 def _col(c) -> Column:

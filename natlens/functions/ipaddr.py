@@ -30,7 +30,7 @@ UINT64_MAX_TEXT = "18446744073709551615"
 
 # One IPv4 octet, 0-255, without leading zeros.
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-DOTTED_QUAD_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+DOTTED_QUAD_RE = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def _col(c) -> Column:
@@ -50,7 +50,7 @@ def _stripped(text: Column) -> Column:
 def _digits_value_fits(text: Column) -> Column:
     """True when `text` is ASCII digits whose value fits an unsigned 64-bit integer."""
     stripped = _stripped(text)
-    return text.rlike("^[0-9]+$") & (
+    return text.rlike(r"\A[0-9]+\z") & (
         (F.length(stripped) < 20) | ((F.length(stripped) == 20) & (stripped <= F.lit(UINT64_MAX_TEXT)))
     )
 
@@ -140,7 +140,7 @@ def ip_form(raw) -> Column:
 def ip_ambiguous(raw) -> Column:
     """True for 4- or 8-byte values made only of ASCII digits and dots: text the decoder reads as binary."""
     raw = _col(raw)
-    return F.length(raw).isin(4, 8) & raw.cast("string").rlike(r"^[0-9.]+$")
+    return F.length(raw).isin(4, 8) & raw.cast("string").rlike(r"\A[0-9.]+\z")
 
 
 def check_ip_parameter(ip: str) -> bool:

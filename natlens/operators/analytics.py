@@ -153,3 +153,19 @@ def alarm_reraised(alarms: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences"), F.min("time_raised").alias("first_raised"),
                  F.max("time_raised").alias("last_raised"), F.array_sort(F.collect_set("site")).alias("sites"))
             .where(F.col("occurrences") >= 2))
+
+
+def alarm_repair_time(alarms: DataFrame, status_log: DataFrame) -> DataFrame:
+    """Per site and severity: alarms whose last status change resolved them, mean and longest time from raise to it.
+
+    An alarm opened again counts up to its final resolution, or not at all while it is open. Alarms without a time
+    of raise, or resolved before it, are left out.
+    """
+    last = (status_log.groupBy(F.col("alarm_row_id").alias("id"))
+            .agg(F.max(F.struct("changed_at", "log_id", "status")).alias("last"))
+            .where(F.col("last.status") == "resolved").select("id", F.col("last.changed_at").alias("resolved_at")))
+    seconds = F.timestamp_diff("SECOND", F.col("time_raised"), F.col("resolved_at"))
+    repaired = alarms.where("time_raised is not null").join(last, "id").where(F.col("resolved_at") >= F.col("time_raised"))
+    return (repaired.groupBy("site", "severity")
+            .agg(F.count(F.lit(1)).alias("resolved_alarms"), F.avg(seconds).alias("mean_repair_s"),
+                 F.max(seconds).alias("max_repair_s")))

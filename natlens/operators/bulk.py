@@ -66,9 +66,11 @@ def session_find_bulk(sessions: DataFrame, whitelist: DataFrame, n: int = 5) ->
     if n < 1:
         raise ValueError("n must be >= 1")
     listed = whitelisted_numbers(whitelist)
-    candidates = sessions.select("msisdn", "id", "session_id", "end_time", "packets").join(listed, "msisdn", "left_semi")
+    # Rank first: the join then only meets the few rows left per subscriber.
     w = Window.partitionBy("msisdn").orderBy(F.desc("end_time"), F.desc("id"))
-    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    newest = (sessions.select("msisdn", "id", "session_id", "end_time", "packets")
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n))
+    return (newest.join(listed, "msisdn", "left_semi")
             .select("msisdn", "rank", "id", "session_id", "end_time", "packets"))
 
 
@@ -84,11 +86,12 @@ def alarm_with_user(alarms: DataFrame, users: DataFrame, max_broadcast_rows: int
 def session_wl_audit(sessions: DataFrame, whitelist: DataFrame) -> DataFrame:
     """Distinct sessions whose recorded whitelist flag differs from the whitelist now."""
     listed = whitelisted_numbers(whitelist).select("msisdn", F.lit(True).alias("_listed"))
-    joined = (sessions.select("id", "session_id", "msisdn", "end_time", "wl_status")
+    # Sessions are made distinct on their own keys first, so no subscriber's rows are gathered for it.
+    joined = (distinct_sessions(sessions.select("id", "session_id", "msisdn", "end_time", "wl_status"))
               .join(listed, "msisdn", "left")
               .withColumn("whitelisted_now", F.coalesce("_listed", F.lit(False))))
     drift = joined.where(~F.col("wl_status").eqNullSafe(F.col("whitelisted_now")))
-    return distinct_sessions(drift).select("id", "session_id", "msisdn", "end_time", "wl_status", "whitelisted_now")
+    return drift.select("id", "session_id", "msisdn", "end_time", "wl_status", "whitelisted_now")
 
 
 def _addressed_sessions(sessions: DataFrame) -> DataFrame:
@@ -99,12 +102,6 @@ def _addressed_sessions(sessions: DataFrame) -> DataFrame:
     return distinct_sessions(base).withColumn("public_ip", ip_decode("public_ip"))
 
 
-def session_probes(sessions: DataFrame) -> DataFrame:
-    """One probe per distinct session with an address and ports: its own public address, first port and end."""
-    return _addressed_sessions(sessions).select(F.col("id").alias("probe_id"), "public_ip",
-                                                F.col("start_port").alias("port"), F.col("end_time").alias("at"))
-
-
 def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096,
                         grain_seconds: int = 60) -> DataFrame:
     """Resolve (public address, port, instant) probes to the sessions that held them.

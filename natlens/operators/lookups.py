@@ -82,9 +82,6 @@ def whitelist_count(whitelist: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- users
 
-USER_COLUMNS = ["id", "username", "email", "password_hash", "user_type", "status", "last_login"]
-
-
 def user_rows(users: DataFrame) -> DataFrame:
     return users.select(
         "id", "username", F.coalesce("email", F.lit("")).alias("email"),
@@ -121,10 +118,6 @@ def session_rows(sessions: DataFrame) -> DataFrame:
     )
 
 
-SESSION_COLUMNS = ["id", "session_id", "msisdn", "site", "private_ip", "public_ip", "ipv6",
-                   "start_port", "end_port", "packets", "wl_status", "start_time", "end_time"]
-
-
 def session_list(sessions: DataFrame, limit: int = 50) -> DataFrame:
     """The `limit` most recently ended sessions, newest first (ties on end_time by id descending).
 
@@ -157,10 +150,6 @@ def session_range(sessions: DataFrame, start: datetime, end: datetime) -> DataFr
 
 # ------------------------------------------------------------------ alarms
 
-ALARM_COLUMNS = ["id", "alarm_id", "block_id", "site", "time_raised", "severity", "module", "message",
-                 "status", "updated_by"]
-
-
 def alarm_rows(alarms: DataFrame) -> DataFrame:
     return alarms.select(
         "id", "alarm_id", "block_id", "site", "time_raised", "severity", "module",

@@ -45,6 +45,11 @@ def subscriber_ip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _components(_sessions(spark, tables_dir))
 
 
+def alarm_repair_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from raise to final resolution of alarms, per site and severity."""
+    return ops.alarm_repair_time(read_table(spark, tables_dir, "alarms"), read_table(spark, tables_dir, "alarm_status_log"))
+
+
 def alarm_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.alarm_backlog(read_table(spark, tables_dir, "alarms"))
 
@@ -94,6 +99,15 @@ SESSION_CHAINS_SQL = (
     "sum(packets)::BIGINT AS packets FROM f GROUP BY msisdn, chain_no"
 )
 
+ALARM_REPAIR_TIME_SQL = (
+    "WITH l AS (SELECT alarm_row_id, changed_at, status, row_number() OVER "
+    "(PARTITION BY alarm_row_id ORDER BY changed_at DESC, log_id DESC) AS k FROM alarm_status_log), "
+    "r AS (SELECT site, severity, epoch(changed_at)::BIGINT - epoch(time_raised)::BIGINT AS s FROM alarms "
+    "JOIN l ON alarm_row_id = id WHERE k = 1 AND l.status = 'resolved') "
+    "SELECT site, severity, count(*) AS resolved_alarms, avg(s) AS mean_repair_s, max(s) AS max_repair_s "
+    "FROM r WHERE s >= 0 GROUP BY site, severity"
+)
+
 ALARM_BACKLOG_SQL = (
     "SELECT site, severity, count(*) AS open_alarms, count(DISTINCT alarm_id) AS distinct_alarm_ids, "
     "min(time_raised) AS oldest FROM alarms WHERE status = 'new' GROUP BY site, severity"

@@ -94,17 +94,18 @@ def retention_apply(spark: SparkSession, tables_dir: str, now: datetime = DEFAUL
 
 def session_retention_cleanup(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW,
                               retention_days: int = DEFAULT_RETENTION_DAYS,
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, catalog: DataFrame | None = None) -> DataFrame:
     """Nightly retention: report counts, store the kept sessions by hour, shrink the catalog.
 
     Writes under `out_dir`: ``sessions/`` (kept rows by end hour),
     ``catalog/`` (the catalog without the expired names) and
     ``catalog_removed/`` (the expired names, as dropped from the catalog).
+    `catalog` (partition_name) replaces the stored catalog, if given.
     """
     _validate_retention(retention_days)
     cutoff = retention_cutoff(now, retention_days) if retention_days > 0 else None
     work = out_dir or new_work_dir(spark, "retention")
-    sessions, catalog = _sessions(spark, tables_dir), _catalog(spark, tables_dir)
+    sessions, catalog = _sessions(spark, tables_dir), catalog or _catalog(spark, tables_dir)
     report = ops.retention_report(sessions, catalog, cutoff).checkpoint()
     handle = store.write_hourly(sessions, f"{work}/sessions")
     store.apply_retention(spark, handle, cutoff)
@@ -121,21 +122,27 @@ def session_retention_cleanup(spark: SparkSession, tables_dir: str, now: datetim
 def maintenance_entry(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW, days: int = DEFAULT_DAYS,
                       retention_days: int = DEFAULT_RETENTION_DAYS, cleanup_hour: int = DEFAULT_CLEANUP_HOUR,
                       out_dir: str | None = None) -> DataFrame:
-    """Scheduled entry: partition sync at every call, retention in the cleanup hour; one report row."""
+    """Scheduled entry: partition sync at every call, retention in the cleanup hour; one report row.
+
+    Writes one catalog under `out_dir`, ``catalog/``, which the next run can
+    start from: the old names, those of the missing ones that can be created,
+    and without the names that retention dropped.
+    """
     if not 0 <= cleanup_hour <= 23:
         raise ValueError("cleanup_hour must be within 0-23")
     _validate_retention(retention_days)
     work = out_dir or new_work_dir(spark, "maintenance")
     missing = session_partition_sync(spark, tables_dir, now, days).checkpoint()
     catalog = _catalog(spark, tables_dir)
-    synced = catalog.select("partition_name").unionByName(missing.select("partition_name"))
-    synced.write.parquet(f"{work}/catalog-synced")
+    created = missing.where(~F.col("out_of_order"))
+    synced = catalog.select("partition_name").unionByName(created.select("partition_name"))
     n_missing = missing.agg(F.count(F.lit(1)).alias("n")).scalar()
     ran = now.hour == cleanup_hour
     if ran:
-        report = session_retention_cleanup(spark, tables_dir, now, retention_days, out_dir=f"{work}/retention")
+        report = session_retention_cleanup(spark, tables_dir, now, retention_days, out_dir=work, catalog=synced)
         dropped, deleted = F.col("dropped_partitions"), F.col("deleted_rows")
     else:
+        synced.write.parquet(f"{work}/catalog")
         report = spark.range(1)
         dropped, deleted = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
     return report.select(F.lit(now).cast("timestamp_ntz").alias("now"), n_missing.cast("bigint").alias(

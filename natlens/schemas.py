@@ -35,6 +35,8 @@ ALARMS = _struct(
     ("module", S), ("message", S), ("status", S), ("updated_by", I),
 )
 
+ALARM_STATUS_LOG = _struct(("log_id", L), ("alarm_row_id", L), ("changed_at", TS), ("status", S))
+
 SESSION_FEED = _struct(("seq", L), ("routing_key", S), ("received_at", TS), ("body", S))
 
 ROW_IMAGE = _struct(("private_ip", BIN), ("public_ip", BIN), ("start_port", I), ("end_port", I), ("msisdn", S))
@@ -53,6 +55,7 @@ TABLES = {
     "console_users": CONSOLE_USERS,
     "subscriber_sessions": SUBSCRIBER_SESSIONS,
     "alarms": ALARMS,
+    "alarm_status_log": ALARM_STATUS_LOG,
     "session_feed": SESSION_FEED,
     "row_changes": ROW_CHANGES,
     "session_partitions": SESSION_PARTITIONS,
