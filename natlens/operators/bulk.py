@@ -8,7 +8,7 @@ skewed partitions at run time, and small dimension tables are broadcast only
 after their size is checked.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
@@ -162,3 +162,27 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
     return (probes.join(found, on=["probe_id", "at"], how="left")
             .select("probe_id", "public_ip", "port", "at", F.coalesce("matches", F.lit(0)).alias("matches"),
                     F.col("best.msisdn").alias("msisdn"), F.col("best.session_id").alias("session_id")))
+
+
+def session_attribution_window(sessions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Sessions that held a reported public address and port at any time within the reported period.
+
+    `reports` has report_id, public_ip (text), port, from_time and to_time; both
+    intervals are closed, and one that ends before it starts matches nothing.
+    Sessions and reports are filed under every hour they touch and meet by
+    (address, hour). A pair counts in the first hour that both touch, so it is
+    found once, and even a busy address compares only what shares an hour.
+    """
+    def hours(start: str, end: str) -> Column:
+        first, last = (F.date_trunc("hour", F.col(c)).cast("timestamp_ntz") for c in (start, end))
+        return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour")
+
+    held = _addressed_sessions(sessions).where("start_time <= end_time")
+    asked = reports.select("report_id", "public_ip", "port", "from_time", "to_time").where("from_time <= to_time").distinct()
+    pairs = held.select("*", hours("start_time", "end_time")).join(
+        asked.select("*", hours("from_time", "to_time")), ["public_ip", "hour"])
+    overlap_start, overlap_end = F.greatest("start_time", "from_time"), F.least("end_time", "to_time")
+    return (pairs.where(F.col("port").between(F.col("start_port"), F.col("end_port")) & (overlap_start <= overlap_end)
+                        & (F.col("hour") == F.date_trunc("hour", overlap_start).cast("timestamp_ntz")))
+            .select("report_id", "id", "session_id", "msisdn", "start_time", "end_time",
+                    overlap_start.alias("overlap_start"), overlap_end.alias("overlap_end")))

@@ -89,3 +89,19 @@ SESSION_ATTRIBUTION_SQL = (
     "AND m.start_time <= p.at AND p.at <= m.end_time "
     "GROUP BY p.probe_id, p.public_ip, p.port, p.at"
 )
+
+
+def session_attribution_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held the address and port of each abuse report during its period, with the overlap."""
+    return ops.session_attribution_window(read_table(spark, tables_dir, "subscriber_sessions"),
+                                          read_table(spark, tables_dir, "abuse_reports"))
+
+
+SESSION_ATTRIBUTION_WINDOW_SQL = (
+    f"WITH s AS (SELECT DISTINCT id, session_id, msisdn, start_time, end_time, {ip_decode_sql('public_ip')} AS ip, "
+    "start_port, end_port FROM subscriber_sessions WHERE public_ip IS NOT NULL), "
+    "r AS (SELECT DISTINCT * FROM abuse_reports) "
+    "SELECT report_id, id, session_id, msisdn, start_time, end_time, greatest(start_time, from_time) AS overlap_start, "
+    "least(end_time, to_time) AS overlap_end FROM r JOIN s ON r.public_ip = s.ip AND port BETWEEN start_port AND end_port "
+    "AND start_time <= to_time AND from_time <= end_time AND start_time <= end_time AND from_time <= to_time"
+)

@@ -37,6 +37,8 @@ ALARMS = _struct(
 
 ALARM_STATUS_LOG = _struct(("log_id", L), ("alarm_row_id", L), ("changed_at", TS), ("status", S))
 
+ABUSE_REPORTS = _struct(("report_id", L), ("public_ip", S), ("port", I), ("from_time", TS), ("to_time", TS))
+
 SESSION_FEED = _struct(("seq", L), ("routing_key", S), ("received_at", TS), ("body", S))
 
 ROW_IMAGE = _struct(("private_ip", BIN), ("public_ip", BIN), ("start_port", I), ("end_port", I), ("msisdn", S))
@@ -55,6 +57,7 @@ TABLES = {
     "console_users": CONSOLE_USERS,
     "subscriber_sessions": SUBSCRIBER_SESSIONS,
     "alarms": ALARMS,
+    "abuse_reports": ABUSE_REPORTS,
     "alarm_status_log": ALARM_STATUS_LOG,
     "session_feed": SESSION_FEED,
     "row_changes": ROW_CHANGES,
