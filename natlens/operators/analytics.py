@@ -6,7 +6,7 @@ per-address sweeps that need an order over time use
 subscriber or address is spread over many tasks instead of one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
@@ -169,3 +169,36 @@ def alarm_repair_time(alarms: DataFrame, status_log: DataFrame) -> DataFrame:
     return (repaired.groupBy("site", "severity")
             .agg(F.count(F.lit(1)).alias("resolved_alarms"), F.avg(seconds).alias("mean_repair_s"),
                  F.max(seconds).alias("max_repair_s")))
+
+
+def alarm_session_impact(alarms: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per alarm: sessions and failed sessions that ended at its site in the hour before and the hour after it.
+
+    A session failed if it has no public address. Sessions are counted per site
+    and moment, and a running count is read at the three moments that bound an
+    alarm's hours. So the work does not grow with alarms times sessions, and a
+    busy site is spread over its hours. Alarms without site or time are left out.
+    """
+    known = (alarms.where("site is not null and time_raised is not null")
+             .select("id", "site", "severity", "time_raised"))
+    raised, hour = F.col("time_raised"), F.expr("INTERVAL 1 HOUR")
+    asked = (known.select("site", "time_raised").distinct()
+             .select("site", "time_raised", F.posexplode(F.array(raised - hour, raised, raised + hour)).alias("edge", "at"))
+             .select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("failed"), F.lit(0).cast("bigint").alias("n")))
+    ended = (distinct_sessions(sessions.where("site is not null")
+                               .select("id", "end_time", "site", F.col("public_ip").isNull().alias("failed")))
+             .groupBy("site", "failed", F.col("end_time").alias("at")).agg(F.count(F.lit(1)).alias("n")))
+    points = asked.unionByName(ended, allowMissingColumns=True).withColumn("chunk", epoch_units(F.col("at"), "HOUR"))
+    # An edge comes before the sessions of its own moment: only earlier ones are in its count.
+    order = [F.col("at"), F.col("edge").isNull()]
+    seen = chunked_prefix(points, ["site", "failed"], "chunk", order, "n", "seen").where("edge is not null")
+
+    def between(first: int, only_failed: bool) -> Column:
+        change = F.when(F.col("edge") == first + 1, F.col("seen")).when(F.col("edge") == first, -F.col("seen")).otherwise(0)
+        return F.sum(F.when(F.col("failed"), change).otherwise(0) if only_failed else change)
+
+    counts = seen.groupBy("site", "time_raised").agg(
+        between(0, False).alias("sessions_before"), between(0, True).alias("failed_before"),
+        between(1, False).alias("sessions_after"), between(1, True).alias("failed_after"))
+    return known.join(counts, ["site", "time_raised"]).select(
+        "id", "site", "severity", "time_raised", "sessions_before", "failed_before", "sessions_after", "failed_after")

@@ -89,25 +89,20 @@ def _delete_owned(spark: SparkSession, store: HourlyStore, hours: list[str]) ->
         p.getFileSystem(conf).delete(p, True)
 
 
-def apply_retention(spark: SparkSession, store: HourlyStore, cutoff: datetime | None,
-                    output_path: str | None = None) -> HourlyStore:
+def apply_retention(spark: SparkSession, store: HourlyStore, cutoff: datetime | None) -> HourlyStore:
     """Keep rows with end_time >= cutoff (a null cutoff keeps everything).
 
-    For a store written by this process the change is made in place: hours
-    wholly below the cutoff are removed as directories and only the hour
-    holding the cutoff is rewritten. For any other store a new store with the
-    kept rows is written to `output_path`; the source is never modified.
+    The store must have been written by this process. Hours wholly below the
+    cutoff are removed as directories and only the hour holding the cutoff is
+    rewritten. For a store that lives on from run to run, see
+    :mod:`natlens.operators.nightly`.
     """
     if cutoff is None:
         return store
     cut_hour = floor_hour(cutoff).strftime("%Y%m%d%H")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     if not store.created_here:
-        if not output_path:
-            raise ValueError("output_path is required to apply retention to a store this process did not write")
-        stored = read_hourly(spark, store)
-        kept = stored.where((F.col(HOUR_COLUMN) >= cut_hour) & (F.col("end_time") >= cut)).drop(HOUR_COLUMN)
-        return write_hourly(kept, output_path)
+        raise PermissionError("only a store written by this process may have hours removed in place")
     present = stored_hours(spark, store)
     expired_hours = [h for h in present if h < cut_hour]
     if cutoff > floor_hour(cutoff):

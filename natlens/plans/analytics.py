@@ -58,8 +58,26 @@ def alarm_reraised(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.alarm_reraised(read_table(spark, tables_dir, "alarms"))
 
 
+def alarm_session_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and failed sessions at each alarm's site in the hour before and after it was raised."""
+    return ops.alarm_session_impact(read_table(spark, tables_dir, "alarms"),
+                                    read_table(spark, tables_dir, "subscriber_sessions"))
+
+
 # ------------------------------------------------------ equivalent SQL
 
+ALARM_SESSION_IMPACT_SQL = (
+    "WITH s AS (SELECT DISTINCT id, end_time, site, public_ip IS NULL AS failed FROM subscriber_sessions), "
+    "a AS (SELECT row_number() OVER () AS n, id, site, severity, time_raised FROM alarms "
+    "WHERE site IS NOT NULL AND time_raised IS NOT NULL) "
+    "SELECT a.id, a.site, a.severity, time_raised, count(*) FILTER (WHERE end_time < time_raised) AS sessions_before, "
+    "count(*) FILTER (WHERE end_time < time_raised AND failed) AS failed_before, "
+    "count(*) FILTER (WHERE end_time >= time_raised) AS sessions_after, "
+    "count(*) FILTER (WHERE end_time >= time_raised AND failed) AS failed_after "
+    "FROM a LEFT JOIN s ON s.site = a.site AND end_time >= time_raised - INTERVAL 1 HOUR "
+    "AND end_time < time_raised + INTERVAL 1 HOUR GROUP BY a.n, a.id, a.site, a.severity, time_raised"
+)
+
 TOP_SUBSCRIBERS_PACKETS_SQL = (
     "SELECT row_number() OVER (ORDER BY packets DESC NULLS LAST, msisdn) AS rank, msisdn, packets, sessions FROM ("
     "SELECT msisdn, sum(packets)::BIGINT AS packets, count(*) AS sessions "
