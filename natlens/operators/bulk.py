@@ -107,61 +107,55 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
     """Resolve (public address, port, instant) probes to the sessions that held them.
 
     `probes` has columns probe_id, public_ip (decoded text), port, at; by
-    default every session probes its own address, first port and end time
-    (both sides then share one de-duplicated scan). A session matches when its
-    decoded public address is equal, its port block holds the port and its
-    [start_time, end_time] holds the instant. Output per probe: matches, and
-    msisdn and session_id of the match with the latest start_time (smallest
-    id on ties).
+    default every session probes its own address, first port and end time. A
+    session matches when its decoded public address is equal, its port block
+    holds the port and its [start_time, end_time] holds the instant. Output per
+    distinct probe: matches, and msisdn and session_id of the match with the
+    latest start_time (smallest id on ties).
 
-    Two exact range joins, neither of which pairs a probe with non-matching
-    sessions of its address:
+    The distinct sessions are stored once and then joined in two steps:
 
     1. port: probes meet the distinct port blocks of their address through a
        port-bucketed equi-join (blocks are few per address);
-    2. time: each session's [start, end], in units of `grain_seconds`, is
-       covered by aligned power-of-two buckets (:func:`dyadic_cover`); each
-       probe instant is expanded over the levels its block uses, and the
-       equi-join on (address, block, level, bucket) returns the sessions open
-       during the probe's time unit. The exact instant test follows. The only
-       candidates beyond the true matches are sessions of the same port block
-       that start or end within the probe's own time unit; `grain_seconds=1`
-       removes even those at the price of more levels.
+    2. time, in units of `grain_seconds`: the units that lie wholly within a
+       session are covered by aligned power-of-two buckets
+       (:func:`dyadic_cover`), and each bucket of a port block is reduced to its
+       number of sessions and the latest one. So a probe meets one row per
+       level, however many sessions are open. Only sessions that start or end
+       in the probe's own unit are tested one by one.
     """
     if grain_seconds < 1:
         raise ValueError("grain_seconds must be >= 1")
 
-    def units(ts):
-        return F.floor(epoch_units(ts) / F.lit(grain_seconds)).cast("bigint")
+    def units(ts: str) -> Column:
+        return F.floor(epoch_units(F.col(ts)) / F.lit(grain_seconds)).cast("bigint")
 
-    base = _addressed_sessions(sessions)
+    base = _addressed_sessions(sessions).checkpoint()
     if probes is None:
         probes = base.select(F.col("id").alias("probe_id"), "public_ip", F.col("start_port").alias("port"),
                              F.col("end_time").alias("at"))
-    s = (base.where(F.col("start_time") <= F.col("end_time"))
-         .withColumn("_lo", units(F.col("start_time"))).withColumn("_hi", units(F.col("end_time"))))
-    block_keys = ["public_ip", "start_port", "end_port"]
-    blocks = s.groupBy(*block_keys).agg(F.max(dyadic_depth(F.col("_lo"), F.col("_hi"))).alias("_depth"))
-    blocks = blocks.withColumn("_pb", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket)))
-    p = probes.withColumn("_pb", bucket_of(F.col("port"), port_bucket))
-    probe_blocks = (p.join(blocks, on=["public_ip", "_pb"])
-                    .where((F.col("start_port") <= F.col("port")) & (F.col("port") <= F.col("end_port")))
-                    .drop("_pb"))
-    t = units(F.col("at"))
-    probe_points = (probe_blocks.withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("_depth"))))
-                    .withColumn("_bucket", F.call_function("shiftright", t, F.col("_level"))))
-    covered = (s.select("*", F.explode(dyadic_cover(F.col("_lo"), F.col("_hi"))).alias("_d"))
-               .withColumn("_level", F.col("_d.level")).withColumn("_bucket", F.col("_d.bucket")))
-    keys = block_keys + ["_level", "_bucket"]
-    m = (probe_points.select("probe_id", "at", *keys)
-         .join(covered.select("start_time", "end_time", "id", "msisdn", "session_id", *keys), on=keys)
-         .where((F.col("start_time") <= F.col("at")) & (F.col("at") <= F.col("end_time"))))
-    best = F.max_by(F.struct("msisdn", "session_id"), F.struct(F.col("start_time"), -F.col("id")))
-    found = (m.groupBy("probe_id", "at")
-             .agg(F.count(F.lit(1)).alias("matches"), best.alias("best")))
-    return (probes.join(found, on=["probe_id", "at"], how="left")
-            .select("probe_id", "public_ip", "port", "at", F.coalesce("matches", F.lit(0)).alias("matches"),
-                    F.col("best.msisdn").alias("msisdn"), F.col("best.session_id").alias("session_id")))
+    block, place = ["public_ip", "start_port", "end_port"], ["level", "bucket"]
+    held = (base.where("start_time <= end_time").withColumn("lo", units("start_time")).withColumn("hi", units("end_time"))
+            .withColumn("latest", F.struct("start_time", (-F.col("id")).alias("order"), "msisdn", "session_id")))
+    inner = (held.where("hi - lo > 1").select(*block, "latest", F.explode(dyadic_cover(F.col("lo") + 1, F.col("hi") - 1)).alias("d"))
+             .groupBy(*block, "d.level", "d.bucket").agg(F.count(F.lit(1)).alias("n"), F.max("latest").alias("latest")))
+    edges = held.select(*block, F.lit(-1).alias("level"), F.explode(F.array_distinct(F.array("lo", "hi"))).alias("bucket"),
+                        F.lit(1).cast("bigint").alias("n"), "latest", "start_time", "end_time")
+    blocks = (held.groupBy(*block).agg(F.max(dyadic_depth(F.col("lo"), F.col("hi"))).alias("depth"))
+              .withColumn("ports", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket))))
+
+    asked = (probes.withColumn("ports", bucket_of(F.col("port"), port_bucket)).join(blocks, ["public_ip", "ports"])
+             .where(F.col("port").between(F.col("start_port"), F.col("end_port")))
+             .select("probe_id", "port", "at", *block, F.explode(F.sequence(F.lit(-1), F.col("depth"))).alias("level"))
+             .withColumn("bucket", F.call_function("shiftright", units("at"), F.greatest("level", F.lit(0)))))
+    open_then = F.col("start_time").isNull() | F.col("at").between(F.col("start_time"), F.col("end_time"))
+    found = asked.join(edges.unionByName(inner, allowMissingColumns=True), [*block, *place]).where(open_then)
+    probe = ["probe_id", "public_ip", "port", "at"]
+    # Each probe takes part without a match too, so that none is lost.
+    return (found.select(*probe, "n", "latest")
+            .unionByName(probes.select(*probe, F.lit(0).cast("bigint").alias("n")), allowMissingColumns=True)
+            .groupBy(*probe).agg(F.sum("n").alias("matches"), F.max("latest").alias("latest"))
+            .select(*probe, "matches", "latest.msisdn", "latest.session_id"))
 
 
 def session_attribution_window(sessions: DataFrame, reports: DataFrame) -> DataFrame:

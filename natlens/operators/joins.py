@@ -38,10 +38,7 @@ def epoch_units(ts: Column, unit: str = "SECOND") -> Column:
     return F.timestamp_diff(unit, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-MAX_DYADIC_LEVEL = 40
-
-
-def dyadic_cover(lo: Column, hi: Column, max_level: int = MAX_DYADIC_LEVEL) -> Column:
+def dyadic_cover(lo: Column, hi: Column) -> Column:
     """Canonical cover of the integer interval [lo, hi] by aligned power-of-two buckets.
 
     Returns an array of struct(level, bucket): bucket j at level k is the
@@ -71,7 +68,7 @@ def dyadic_cover(lo: Column, hi: Column, max_level: int = MAX_DYADIC_LEVEL) -> C
         last = F.when((j_hi > j_lo) & ~parent_inside(j_hi), F.struct(k.alias("level"), j_hi.alias("bucket")))
         return F.array(first, last)
 
-    levels = F.sequence(F.lit(0), F.lit(max_level))
+    levels = F.sequence(F.lit(0), dyadic_depth(lo, hi))
     return F.filter(F.flatten(F.transform(levels, at_level)), lambda x: x.isNotNull())
 
 
@@ -83,5 +80,5 @@ def dyadic_points(t: Column, max_level) -> Column:
 
 
 def dyadic_depth(lo: Column, hi: Column) -> Column:
-    """Highest level a cover of [lo, hi] can use: floor(log2(hi - lo + 1))."""
-    return F.floor(F.log2(hi - lo + 1)).cast("int")
+    """Highest level a cover of [lo, hi] can use: the binary digits of hi - lo + 1, less one."""
+    return F.length(F.bin(F.greatest(hi - lo + 1, F.lit(1)))) - 1

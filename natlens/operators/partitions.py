@@ -8,9 +8,8 @@ takes all older rows and rows at or above the highest bound go to ``pmax``.
 Because every bound is a whole hour, the assignment of a row depends only on
 the hour of its end_time. Sessions are therefore first reduced to per-hour
 counts (a partial aggregation whose result grows with the time span, not with
-the data), and only those hours meet the catalog, through an equi-join on the
-hour. Rows below the lowest bound or at/above the highest are resolved with
-scalar subqueries, so no range join and no collect to the driver is needed.
+the data), and only those hours meet the catalog, in one ordered pass over hours
+and bounds, so no range join and no collect to the driver is needed.
 """
 
 from datetime import datetime
@@ -41,32 +40,20 @@ def hourly_counts(sessions: DataFrame, cutoff: datetime | None = None) -> DataFr
     return sessions.groupBy(hour_start("end_time").alias("hour")).agg(*aggs)
 
 
-def hour_map(catalog: DataFrame) -> DataFrame:
-    """(hour, partition_name) for every hour between the lowest and the highest well-formed bound.
+def assign_hours(hours: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add partition_name to a DataFrame with an `hour` column (hour starts): the lowest bound above it, else pmax.
 
-    A partition covers the hours from the previous bound up to its own bound.
-    The catalog is metadata (one row per partition, bounded by the retention
-    and look-ahead settings), so ordering it to find the previous bound is cheap.
+    Hours and bounds are put in one order, latest first, and each hour takes the
+    last bound before it. Both are metadata: one row per hour that has sessions
+    and one per partition.
     """
-    bounds = well_formed(catalog)
-    prev = F.lag("bound").over(Window.orderBy("bound"))
-    with_prev = bounds.select("partition_name", "bound", prev.alias("prev_bound")).where(F.col("prev_bound").isNotNull())
-    return with_prev.select(F.explode(F.sequence(F.col("prev_bound"), F.col("bound") - one_hour(), one_hour()))
-                            .alias("hour"), "partition_name")
-
-
-def assign_hours(hours: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add partition_name to a DataFrame with an `hour` column (hour starts)."""
-    bounds = well_formed(catalog)
-    lowest = bounds.agg(F.min_by("partition_name", "bound")).scalar()
-    lowest_bound = bounds.agg(F.min("bound")).scalar()
-    highest_bound = bounds.agg(F.max("bound")).scalar()
-    mapped = hours.join(hour_map(catalog).withColumnRenamed("partition_name", "_mapped"), "hour", "left")
-    name = (F.when(F.col("hour") >= highest_bound, F.lit(PMAX))
-            .when(F.col("hour") + one_hour() <= lowest_bound, lowest)
-            .when(highest_bound.isNull(), F.lit(PMAX))
-            .otherwise(F.col("_mapped")))
-    return mapped.withColumn("partition_name", name).drop("_mapped")
+    bounds = well_formed(catalog).select(F.col("bound").alias("hour"), "partition_name", F.lit(True).alias("is_bound"))
+    # A bound equal to the hour is not above it, so it comes after it.
+    latest_first = Window.orderBy(F.desc("hour"), F.col("is_bound"))
+    both = hours.withColumn("is_bound", F.lit(False)).unionByName(bounds, allowMissingColumns=True)
+    above = F.last("partition_name", ignorenulls=True).over(latest_first)
+    named = both.withColumn("partition_name", F.when(F.col("hour").isNotNull(), above))
+    return named.where(~F.col("is_bound")).drop("is_bound").fillna(PMAX, "partition_name")
 
 
 def _pmax_row(spark) -> DataFrame:

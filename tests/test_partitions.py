@@ -127,3 +127,10 @@ def test_maintenance_outside_cleanup_hour_skips_retention(spark, sf_mid, tmp_pat
     assert (row.dropped_partitions, row.deleted_rows) == (0, 0)
     assert row.missing_partitions > 0
     assert not (tmp_path / "m" / "retention").exists()
+
+
+def test_far_partition_names_cost_no_more_than_near_ones(spark):
+    hours = spark.createDataFrame([(datetime(2026, 3, 1, h), h) for h in (0, 1, 2)], "hour timestamp_ntz, rows int")
+    catalog = spark.createDataFrame([("p2026030100",), ("p9998123122",), ("pmax",)], "partition_name string")
+    named = {row.rows: row.partition_name for row in P.assign_hours(hours, catalog).collect()}
+    assert named == {0: "p2026030100", 1: "p9998123122", 2: "p9998123122"}
