@@ -97,11 +97,13 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     filed = filed.select("fingerprint", F.explode(F.transform(within_one, lambda m: F.col("col").bitwiseXOR(m) * 2
                                                               + F.col("pos"))).alias("file"))
     shared = filed.selectExpr("*", "count(1) OVER (PARTITION BY file) AS size").where("size > 1")
-    # A file of several blocks compares each block with itself and with every other one.
+    # A file of several blocks compares each block with itself and with every other one. Blocks are dealt out first,
+    # so that neither their copies nor their comparisons stay with the task that counted the file.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     shared = shared.select("fingerprint", "file", blocks.alias("blocks"),
                            F.pmod(F.xxhash64("fingerprint"), blocks).cast("int").alias("own"))
-    shared = shared.select("fingerprint", "file", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    shared = (shared.repartition("file", "own")
+              .select("fingerprint", "file", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
     together = (shared.groupBy("file", F.least("own", "other"), F.greatest("own", "other"))
                 .agg(F.collect_list("fingerprint").alias("members")))
 
