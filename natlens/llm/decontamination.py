@@ -1,8 +1,9 @@
-"""Benchmark passages in training text: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark passages in training text: n-gram seeds, then Smith-Waterman alignment.
 
-The seeds of a benchmark item are its word trigrams, except those that are far
-more common in the corpus than its others. A seed in a document proposes the
-stretch around it where the rest of the item would lie. Local alignment of the
+The seeds of a benchmark item are all its word trigrams, however common they are
+in the corpus, so an edited passage is found in every document that shares it. A
+seed in a document proposes the stretch around it where the rest of the item
+would lie. Local alignment of the
 item with that stretch, word by word with gaps and replacements, then scores how
 much of the item is there, so edited and paraphrased copies count as well.
 
@@ -81,35 +82,6 @@ def _hits(items: Benchmark, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     return numbers, words.starts, np.where(items.keys[place] == keys, keys, -1) if len(items.keys) else keys * 0 - 1
 
 
-def rare_seeds(items: Benchmark, docs: DataFrame) -> Benchmark:
-    """Without the seeds found in over twice as many documents as the item's median seed.
-
-    The comparison is within an item, so a passage that very many documents
-    share keeps its seeds. Counts are over all documents.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct = np.unique(items.keys)
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for texts in steps(batch.column(0)):
-                _, starts, keys = _hits(items, texts)
-                at = np.flatnonzero(keys >= 0)
-                text_of = np.searchsorted(starts, at, side="right") - 1
-                pairs = np.unique(text_of * max(1, len(distinct)) + np.searchsorted(distinct, keys[at]))
-                total += np.bincount(pairs % max(1, len(distinct)), minlength=len(distinct))
-        seen = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(distinct[seen]), pa.array(total[seen])], ["key", "docs"])
-
-    counted = docs.select("text").mapInArrow(count, "key bigint, docs bigint")
-    found = dict(counted.groupBy("key").agg(F.sum("docs")).toArrow().to_pandas().itertuples(index=False, name=None))
-    docs_with = np.array([found.get(key, 0) for key in items.keys.tolist()], np.int64)
-    rare = np.zeros(len(docs_with), bool)
-    for item in np.unique(items.seed_item):
-        own = items.seed_item == item
-        rare[own] = docs_with[own] <= 2 * max(1, np.median(docs_with[own]))
-    return items._replace(keys=items.keys[rare], seed_item=items.seed_item[rare], seed_at=items.seed_at[rare])
-
-
 def align(item: np.ndarray, stretch: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of `item` with the same row of `stretch`; a match counts 1."""
     across = np.arange(stretch.shape[1] + 1) * np.float32(GAP)
@@ -172,15 +144,15 @@ def matches_in(text: Column, items: Benchmark, min_score: float) -> Column:
     return search(text)
 
 
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[Benchmark]:
-    """Indexes of the benchmark's items with their rare seeds, each of about `block_words` words."""
+def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[Benchmark]:
+    """Indexes of the benchmark's items, each of about `block_words` words."""
     known = benchmark.select("item_id", "text").where("text is not null")
     words = known.agg(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
     blocks = max(1, -(-words // block_words))
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
         if len(rows):
-            yield rare_seeds(index_items(rows["item_id"].to_pylist(), rows["text"].to_pylist()), docs)
+            yield index_items(rows["item_id"].to_pylist(), rows["text"].to_pylist())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -192,7 +164,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5)
     null or very short text (below three words) are not searched for.
     """
     found = docs.select("doc_id").limit(0).selectExpr("doc_id", "cast(null as bigint) item_id", "0D score", "0 first_word")
-    for items in benchmark_blocks(docs, benchmark):
+    for items in benchmark_blocks(benchmark):
         rows = docs.select("doc_id", F.explode(matches_in(F.col("text"), items, min_score)).alias("m"))
         found = found.unionAll(rows.select("doc_id", "m.item_id", "m.score", "m.first_word"))
     return found
@@ -200,6 +172,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5)
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """`docs` without the documents that hold a benchmark item; all columns are kept."""
-    for items in benchmark_blocks(docs, benchmark):
+    for items in benchmark_blocks(benchmark):
         docs = docs.where(F.size(matches_in(F.col("text"), items, min_score)) == 0)
     return docs

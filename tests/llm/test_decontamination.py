@@ -49,12 +49,23 @@ def test_copies_and_edited_copies_are_found_and_others_left_alone(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(docs))) - {doc for doc, _ in want}
 
 
+def test_an_edited_passage_that_many_documents_share_is_found_in_all(spark):
+    draw = random.Random(6)
+    item = words(draw, 38)
+    edited = [w if i % 5 else "other" for i, w in enumerate(item)]
+    docs = [" ".join(words(draw, 20) + edited + words(draw, 20)) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.contamination(table, bench).count() == 300
+    assert decontamination.without_contamination(table, bench).count() == 0
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark):
     draw = random.Random(4)
     items = [" ".join(words(draw, 20)) for _ in range(12)]
     table = spark.createDataFrame(list(enumerate(items)), "doc_id long, text string")
     bench = table.withColumnRenamed("doc_id", "item_id")
-    blocks = list(decontamination.benchmark_blocks(table, bench, block_words=60))
+    blocks = list(decontamination.benchmark_blocks(bench, block_words=60))
     assert len(blocks) > 1 and sorted(i for block in blocks for i in block.ids) == list(range(12))
 
 
