@@ -3,15 +3,16 @@
 Written rules decide the urls they fit. For the others, every host's paths form
 a tree of templates: segments that vary (numbers, long or coded names, and names
 too rare at their place in the host) become wildcards. Urls that the rules decide, or
-whose host carries an unwanted term, are the labels. A branch whose share of
-unwanted labels does not differ significantly from its host's is merged into
-the host's pooled branch. A template is rejected if its purity, the share of
-unwanted labels smoothed towards the share one level up, reaches a threshold.
+whose host carries an unwanted term, are the labels. At every level of the tree,
+sibling branches whose shares of unwanted labels do not differ significantly are
+merged. A template is rejected if its purity, the share of unwanted labels
+smoothed towards the branch above, reaches a threshold. The branch above counts
+its pages without a label as wanted, and a template without labels takes its share.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,12 +42,36 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return chosen
 
 
+def merged_siblings(nodes: DataFrame) -> DataFrame:
+    """`nodes` (host, depth, parent, node, labels, bad, pages) with the sums over the siblings merged with each.
+
+    Siblings are ordered by their share of bad labels and parted where two
+    neighbouring shares differ by over two standard errors. Those without labels
+    are merged with each other only. own is the node's number of pages before that.
+    """
+    siblings = ["host", "depth", "parent"]
+    in_order = Window.partitionBy(*siblings).orderBy("share", "node")
+    nodes = nodes.withColumn("share", F.try_divide("bad", "labels"))
+    nodes = nodes.withColumn("alike", F.sum("labels").over(Window.partitionBy(*siblings, "share")))
+    nodes = nodes.withColumns({"share_before": F.lag("share").over(in_order), "alike_before": F.lag("alike").over(in_order)})
+    both = F.col("alike") + F.col("alike_before")
+    pooled = (F.col("share") * F.col("alike") + F.col("share_before") * F.col("alike_before")) / F.nullif(both, F.lit(0))
+    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.0)) * (F.try_divide(F.lit(1), "alike")
+                                                                    + F.try_divide(F.lit(1), "alike_before")))
+    parted = F.when(F.col("share_before").isNull(), F.col("share").isNotNull()).otherwise(
+        F.col("share") - F.col("share_before") > 2 * error)
+    nodes = nodes.withColumn("parted", parted.cast("int")).withColumn("branch", F.sum("parted").over(in_order))
+    merged = Window.partitionBy(*siblings, "branch")
+    return nodes.select("host", "depth", "node", F.col("pages").alias("own"), *[F.sum(name).over(merged).alias(name) for name in ("labels", "bad", "pages")])
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], unwanted_terms: Sequence[str] = UNWANTED_TERMS,
                min_purity: float = 0.5, smoothing: float = 4.0, min_share: float = 0.02) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, template and purity.
 
     `rules` are (host, path, 'allow' or 'block'). verdict is the rule's, or
-    'block' where the template's purity is at least `min_purity`, else 'allow'.
+    'block' where the host carries an unwanted term or the template's purity is
+    at least `min_purity`, else 'allow'.
     `smoothing` is the number of labels that the level above counts for, and a
     path segment needs `min_share` of the host's pages at its depth to keep its
     name in a template. Null or malformed urls have empty host and path and are
@@ -79,20 +104,33 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], unwanted
 
     branches = shapes.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"),
                                                          F.sum("pages").alias("pages"))
-    hosts = branches.groupBy("host").agg(F.sum("labels").alias("host_labels"), F.sum("bad").alias("host_bad"),
-                                         F.sum("pages").alias("host_pages"))
+    # Every beginning of a template is a node of its host's tree; the empty one is the host itself.
+    parts = F.split("template", "/")
+    level = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(
+        n.alias("depth"), F.xxhash64(F.slice(parts, F.lit(1), n)).alias("node"),
+        F.xxhash64(F.slice(parts, F.lit(1), F.greatest(n - 1, F.lit(0)))).alias("parent")))
+    levels = branches.select("*", F.explode(level).alias("level")).select("host", "template", "labels", "bad", "pages", "level.*")
+    nodes = levels.groupBy("host", "depth", "parent", "node").agg(
+        *[F.sum(name).alias(name) for name in ("labels", "bad", "pages")])
+    above = (levels.select("host", "template", "depth", "node").join(merged_siblings(nodes), ["host", "depth", "node"])
+             .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "own", "labels", "bad", "pages")))
+                  .alias("above")))
     # Terms only label unwanted hosts, so over all hosts a page without a label counts as wanted.
-    overall = hosts.agg(F.sum("host_bad").alias("all_bad"), F.sum("host_pages").alias("all_pages"))
-    rated = branches.join(hosts, "host").join(F.broadcast(overall))  # one row
-    prior = F.coalesce(F.try_divide("all_bad", "all_pages"), F.lit(0.0))
-    host_purity = (F.col("host_bad") + smoothing * prior) / (F.col("host_labels") + smoothing)
-    own_purity = (F.col("bad") + smoothing * host_purity) / (F.col("labels") + smoothing)
-    spread = F.sqrt(host_purity * (1 - host_purity) / F.greatest("labels", F.lit(1)))
-    similar = F.abs(F.coalesce(F.try_divide("bad", "labels"), host_purity) - host_purity) <= 2 * spread
-    rated = rated.select("host", "template", F.when(similar, host_purity).otherwise(own_purity).alias("purity"))
+    overall = branches.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("pages")), F.lit(0.0)).alias("prior"))
+
+    def descend(so_far: Column, node: Column) -> Column:
+        bad = node["bad"] + smoothing * so_far["prior"]
+        purity = F.when(node["labels"] > 0, bad / (node["labels"] + smoothing)).otherwise(so_far["prior"])
+        fork = F.struct(node["own"].alias("own"), (bad / (node["pages"] + smoothing)).alias("prior"), purity.alias("purity"))
+        # A node with all pages of the one above is the same branch.
+        return F.when(node["own"] == so_far["own"], so_far).otherwise(fork)
+
+    start = F.struct(F.lit(0).cast("bigint").alias("own"), "prior", F.col("prior").alias("purity"))
+    rated = above.join(F.broadcast(overall)).select(  # one row
+        "host", "template", F.aggregate("above", start, descend)["purity"].alias("purity"))
 
     verdicts = shapes.select("host", "shape", "template").join(rated, ["host", "template"])
-    by_purity = F.when(F.col("purity") >= min_purity, "block").otherwise("allow")
+    by_purity = F.when(unwanted | (F.col("purity") >= min_purity), "block").otherwise("allow")
     return (judged.join(verdicts, ["host", "shape"])
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", by_purity).alias("verdict"), "template", "purity"))

@@ -35,6 +35,19 @@ def test_templates_inherit_the_verdicts_of_their_kind(spark):
     assert rows["http://casino-win.net/a/3"].verdict == "block" and rows["http://quiet.net/a/3"].verdict == "allow"
 
 
+def test_branches_are_judged_apart_from_their_hosts_labels(spark):
+    urls = [f"http://m.com/{lang}/{i}" for lang, pages in (("de", 15), ("fr", 7), ("en", 38)) for i in range(pages)]
+    urls += [f"http://n.com/a/{name}/{i}" for name in ("x", "y", "z") for i in range(30)] + ["http://casino-one.net/a"]
+    rules = (("m.com", "/de/", "block"), ("m.com", "/fr/", "allow"), ("n.com", "/a/x/1", "block"), ("n.com", "/a/y/11", "block"),
+             ("n.com", "/a/z/1", "allow"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {urls[r.page_id]: r for r in judge_urls(pages, rules).collect()}
+    assert {rows[url].verdict for url in urls if "/en/" in url} == {"allow"}
+    assert rows["http://casino-one.net/a"].verdict == "block"
+    # y has a single label of its own, which agrees with those of its sibling x and not with those of z.
+    assert rows["http://n.com/a/y/2"].purity == rows["http://n.com/a/x/2"].purity > 0.5 > rows["http://n.com/a/z/2"].purity
+
+
 def test_repeated_rows_and_no_rows(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x")] * 3 + [(None, None)], "page_id long, url string")
     assert judge_urls(pages, RULES).count() == 4
