@@ -25,12 +25,17 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+NAMES = r"passphrase|passcode|password|passwort|passwd|contraseña|pwd|credentials?|private_key|access_key|client_secret|bearer|api_?key"
+#: A name may have a prefix such as DB_. Before : or = the names of ASSIGN may also end a longer word. In prose, "secret"
+#: and "token" are common words, so what follows them there needs a digit.
 CONTEXT = re.compile(
-    r"""\b(?:passphrase|passcode|password|passwort|contraseña|pwd|credentials?|private_key|access_key|client_secret|bearer)\b"""
-    r"""["']?(?:\s*[:=]\s*|\s+(?:is|ist|es|est)\s+|\s+)["']?([^\s"'<>,;]{6,})|://[^\s/:@]{1,256}:([^\s/@]{6,})@""",
+    rf"""(?:(?<![^\W_])(?:{NAMES})|password|passwd|secret|token|api_?key)["']?\s*[:=]\s*"""
+    r"""(?:"([^\s"]{6,})"|'([^\s']{6,})'|["']?([^\s"'<>,;]{6,}))"""
+    rf"""|(?<![^\W_])(?:{NAMES}|(?:secret|token)(?=["']?\s+(?:(?:is|ist|es|est)\s+)?[^\s\d]*\d))["']?\s+"""
+    r"""(?:(?:is|ist|es|est)\s+)?["']?([^\s"'<>,;]{6,})|://[^\s/:@]{1,256}:([^\s/@]{6,})@""",
     re.IGNORECASE)
-CONTEXT_HINTS = ("passphrase", "passcode", "passwor", "contraseña", "pwd", "credential", "private_key", "access_key",
-                 "client_secret", "bearer", "://")
+CONTEXT_HINTS = ("passphrase", "passcode", "passw", "contraseña", "pwd", "credential", "private_key", "access_key",
+                 "secret", "token", "api_key", "apikey", "bearer", "://")
 #: Words of common passwords and placeholders, the most common first.
 COMMON = ("password", "admin", "welcome", "login", "qwerty", "letmein", "monkey", "dragon", "master", "secret",
           "changeme", "example", "test", "user", "guest", "root", "default", "hello", "love", "iloveyou", "princess",
@@ -98,9 +103,10 @@ def secrets(text: str, min_cost: float) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(hint in low for hint in CONTEXT_HINTS):
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1 if m[1] else 2)
-            end = start + len(text[start:end].rstrip(".)!?"))
-            known = any(start < b and a < end for _, a, b in found)
+            start, end = m.span(m.lastindex)
+            if m.lastindex > 2:  # without quotes around it, a value may be followed by punctuation
+                end = start + len(text[start:end].rstrip(".)!?"))
+            known = any(a <= start and end <= b for _, a, b in found)
             if end - start >= 6 and not known and guess_cost(text[start:end]) >= min_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
