@@ -1,15 +1,17 @@
 """Class-based bigram language model with classes from exchange clustering.
 
-The most frequent words are clustered: each word in turn moves to the class that
+The most frequent words are clustered first: each in turn moves to the class that
 raises the likelihood of the class bigrams most, until the moves stop or a
-number of sweeps is done. Other words are classed by their ending. A text's
-probability is the product of its class transitions and of each word's
+number of sweeps is done. Then all other words of the training texts are moved in
+sweeps of their own: each goes to the class under which its neighbours on both
+sides are most likely, given the class bigrams of the sweep before. Only words
+that training never saw are classed by their ending, as most words with it are. A
+text's probability is the product of its class transitions and of each word's
 probability within its class, both smoothed.
 
-Word and bigram counts cover all training texts. The table of frequent words
-that every task holds has a fixed size. The counts of the other words are never
-collected: their occurrences meet the counts in one shuffle by word, where no
-word is frequent enough to be a hot key.
+Counts cover all training texts. The table of frequent words that every task holds
+has a fixed size. The counts and classes of the other words are never collected:
+their occurrences meet them in a join.
 """
 
 from collections import Counter
@@ -20,16 +22,20 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natlens.llm.words import steps, sums
+from natlens.session import new_work_dir
 
-#: Words that tasks hold with their counts; words that are clustered; classes of these; classes by word ending.
+#: Words that tasks hold with their counts; words that are clustered first; classes; kinds of word endings.
 FREQUENT, CLUSTERED, CLASSES, ENDINGS = 100_000, 500, 40, 32
 #: Distinct words that a task counts before it passes its counts on.
 HELD = 500_000
 ADDED = 0.5
+#: Sweeps over the words that are not clustered first.
+SWEEPS = 2
 
 
 class Model(NamedTuple):
@@ -40,6 +46,8 @@ class Model(NamedTuple):
     classes: np.ndarray
     step: np.ndarray  # (class before, class)
     within: np.ndarray  # log10 of each class's smoothed size
+    unseen: np.ndarray  # class of unknown words by ending
+    lexicon: DataFrame  # word, count, class of all training words
     texts: int
     tokens: int  # with an end per text
     distinct: int
@@ -150,39 +158,114 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, sweeps: int = 8) ->
     return label
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """`rows` from a file in the session's work folder: smaller than a checkpoint, and small tables are broadcast in joins."""
+    path = f"{new_work_dir(rows.sparkSession, 'classes')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def neighbours(texts: DataFrame) -> DataFrame:
+    """(before, after, count) of neighbouring words; the empty word stands for the end that surrounds each text.
+
+    Counted in the tasks only, so a pair can have several rows.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[tuple[bytes, bytes]] = Counter()
+        for batch in batches:
+            for part in steps(batch.column(0)):
+                for words in _tokens(part):
+                    held.update(zip([b"", *words], [*words, b""]))
+                if len(held) > HELD:
+                    yield listed(held)
+                    held.clear()
+        yield listed(held)
+
+    def listed(held: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([a for a, _ in held], pa.binary()), pa.array([b for _, b in held], pa.binary()),
+             pa.array(list(held.values()), pa.int64())], ["before", "after", "count"])
+
+    return texts.select("text").mapInArrow(count, "before binary, after binary, count bigint")
+
+
+def _beside(pairs: DataFrame, lexicon: DataFrame, side: str, end: int) -> DataFrame:
+    """(word, state, count): how often each word has a neighbour of class `state` on the side `before` or `after`."""
+    word = "after" if side == "before" else "before"
+    classes = lexicon.select(F.col("word").alias(side), F.col("class").alias("state"))
+    return (pairs.join(classes, side, "left").groupBy(F.col(word).alias("word"), F.coalesce("state", F.lit(end)).alias("state"))
+            .agg(F.sum("count").alias("count")))
+
+
+def _class_bigrams(before: DataFrame, lexicon: DataFrame, size: int) -> np.ndarray:
+    own = F.coalesce("class", F.lit(size - 1))
+    counts = before.join(lexicon.select("word", "class"), "word", "left").groupBy("state", own).agg(F.sum("count")).toArrow()
+    total = np.zeros((size, size))
+    total[counts[0].to_numpy(), counts[1].to_numpy()] = counts[2].to_numpy()
+    return total
+
+
+def _transitions(by_class: np.ndarray) -> np.ndarray:
+    share = (by_class.sum(0) + ADDED) / (by_class.sum() + ADDED * len(by_class))
+    return np.log10((by_class + 10 * share) / (by_class.sum(1, keepdims=True) + 10))
+
+
+def sweep(pairs: DataFrame, lexicon: DataFrame, size: int) -> DataFrame:
+    """`lexicon` (word, count, class, fixed) with every word that is not fixed in the class that suits its neighbours best."""
+    before = _stored(_beside(pairs, lexicon, "before", size - 1))
+    by_class = _class_bigrams(before, lexicon, size)
+    step = _transitions(by_class)
+    # Log-likelihood of one neighbour in each state, before and then after a word, for each class of the word.
+    gain = np.concatenate([step[:, :CLASSES] - np.log10(by_class.sum(0)[:CLASSES] + ADDED), step[:CLASSES].T])
+
+    @F.arrow_udf("int")
+    def best(found: pa.Array) -> pa.Array:
+        counts = found.flatten()
+        lengths = pc.list_value_length(found).to_numpy(zero_copy_only=False)
+        states, uses = (counts.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        return pa.array(sums(gain[states] * uses[:, None], starts).argmax(1), pa.int32())
+
+    after = _beside(pairs, lexicon, "after", size - 1).withColumn("state", F.col("state") + size)
+    moved = (before.unionAll(after).groupBy("word").agg(F.collect_list(F.struct("state", "count")).alias("found"))
+             .select("word", best("found").alias("best")))
+    own = F.when(F.col("fixed"), F.col("class")).otherwise(F.col("best"))
+    return _stored(lexicon.join(moved, "word").select("word", "count", own.alias("class"), "fixed"))
+
+
 def learn_model(texts: DataFrame) -> Model:
     """Fit on the column text of all rows; null texts count as empty."""
     counted = word_counts(texts).checkpoint()
     kind = F.pmod(F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")), F.lit(ENDINGS)).cast("int")
-    by_ending = {row.kind: row for row in counted.groupBy(kind.alias("kind"))
-                 .agg(F.count(F.lit(1)).alias("distinct"), F.sum("count").alias("tokens")).collect()}
-    top = counted.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
-    texts_seen = texts.count()
-    words, counts = [bytes(w) for w in top["word"].to_pylist()], top["count"].to_numpy()
-    bigrams = unit_bigrams(texts, {word: i for i, word in enumerate(words[:CLUSTERED])})
-    label = exchange(bigrams, CLUSTERED, CLASSES)
-    size = CLASSES + ENDINGS + 1
-    by_class = np.zeros((size, size))
-    np.add.at(by_class, (label[:, None], label[None, :]), bigrams)
-    share = (by_class.sum(0) + ADDED) / (by_class.sum() + ADDED * size)
-    step = np.log10((by_class + 10 * share) / (by_class.sum(1, keepdims=True) + 10))
-    classes = np.array([label[i] if i < CLUSTERED else CLASSES + ending(word) for i, word in enumerate(words)], int)
-    tokens, distinct = np.zeros(size), np.zeros(size)
-    for number, row in by_ending.items():
-        tokens[CLASSES + number], distinct[CLASSES + number] = row.tokens, row.distinct
-    for word, count, own in zip(words[:CLUSTERED], counts, classes):
-        for place, sign in ((own, 1), (CLASSES + ending(word), -1)):
-            tokens[place] += sign * count
-            distinct[place] += sign
+    first = counted.orderBy(F.desc("count"), "word").limit(CLUSTERED).toArrow()["word"].to_pylist()
+    label = exchange(unit_bigrams(texts, {word: i for i, word in enumerate(first)}), CLUSTERED, CLASSES)
+    clustered = texts.sparkSession.createDataFrame(
+        [(bytearray(word), int(own)) for word, own in zip(first, label)], "word binary, label int")
+    # Until their first move, the other words are grouped by their ending.
+    lexicon = _stored(counted.join(F.broadcast(clustered), "word", "left").select(
+        "word", "count", F.coalesce("label", kind + CLASSES).alias("class"), F.col("label").isNotNull().alias("fixed")))
+    pairs = _stored(neighbours(texts))
+    for turn in range(SWEEPS):
+        lexicon = sweep(pairs, lexicon, CLASSES + 1 + (0 if turn else ENDINGS))
+    size = CLASSES + 1
+    step = _transitions(_class_bigrams(_beside(pairs, lexicon, "before", CLASSES), lexicon, size))
+    tokens, distinct, endings = np.zeros(size), np.zeros(size), np.zeros((ENDINGS, CLASSES))
+    for row in lexicon.groupBy("class", kind.alias("kind")).agg(F.sum("count").alias("tokens"),
+                                                                F.count(F.lit(1)).alias("distinct")).collect():
+        tokens[row["class"]] += row.tokens
+        distinct[row["class"]] += row.distinct
+        endings[row.kind, row["class"]] = row.distinct
     # One more word per class stands for those never seen.
     within = np.log10(tokens + ADDED * (distinct + 1))
-    total, kinds = (sum(getattr(row, name) for row in by_ending.values()) for name in ("tokens", "distinct"))
-    return Model({word: i for i, word in enumerate(words)}, counts.astype(np.int64), classes, step, within, texts_seen,
-                 int(total) + texts_seen, int(kinds) + bool(texts_seen))
+    top = lexicon.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
+    texts_seen = texts.count()
+    return Model({bytes(word): i for i, word in enumerate(top["word"].to_pylist())}, top["count"].to_numpy().astype(np.int64),
+                 top["class"].to_numpy().astype(np.int64), step, within, endings.argmax(1), lexicon, texts_seen,
+                 int(tokens.sum()) + texts_seen, int(distinct.sum()) + bool(texts_seen))
 
 
 def _marked(model: Model, rows: np.ndarray, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """One row per text with all that needs no rare word's count, and one per text and rare word with its uses.
+    """One row per text with all that needs no rare word's count, and one per text and rare word with its places.
 
     The text's own row goes under a word that begins with a space, as no real word does.
     """
@@ -193,30 +276,32 @@ def _marked(model: Model, rows: np.ndarray, doc_ids: pa.Array, texts: pa.Array)
     place = np.fromiter(map(model.frequent.get, words, repeat(-1)), np.int64, len(words))
     rare = np.flatnonzero(place < 0)
     rare_words = [words[i] for i in rare.tolist()]
-    end = len(model.step) - 1
-    classes = np.append(model.classes, end)[place]
-    classes[rare] = CLASSES + np.fromiter(map(ending, rare_words), np.int64, len(rare))
-    before = np.append(end, classes)[:-1]
-    before[starts[:-1][size > 0]] = end
-    last = np.where(size > 0, np.append(classes, end)[starts[1:] - 1], end)
+    classes = np.append(model.classes, 0)[place]
+    classes[rare] = model.unseen[np.fromiter(map(ending, rare_words), np.int64, len(rare))]
+    classes = classes.astype(np.uint8).tobytes()
     log_count = np.append(np.log10(model.counts + ADDED), 0.0)[place]
     log_all = np.log10(model.tokens + ADDED * (model.distinct + 1))
-    score = sums(log_count + model.step[before, classes] - model.within[classes], starts) + model.step[last, end]
-    base = sums(log_count, starts) + np.log10(model.texts + ADDED) - log_all * (size + 1)
+    counts = sums(log_count, starts)
+    base = counts + np.log10(model.texts + ADDED) - log_all * (size + 1)
     known = sums((place >= 0).astype(float), starts).astype(np.int64) + (model.texts > 0)
-    uses = Counter(zip((np.searchsorted(starts, rare, side="right") - 1).tolist(), rare_words))
+    uses: dict[tuple[int, bytes], list[int]] = {}
+    text_of = np.searchsorted(starts, rare, side="right") - 1
+    for text, word, at in zip(text_of.tolist(), rare_words, (rare - starts[text_of]).tolist()):
+        uses.setdefault((text, word), []).append(at)
     texts_of = np.fromiter((text for text, _ in uses), np.int64, len(uses))
     nothing = pa.nulls(len(uses), pa.int64())
     columns = [
         pa.array(np.concatenate([rows, rows[texts_of]])),
         pa.array([*(b" %d" % row for row in rows.tolist()), *(word for _, word in uses)], pa.binary()),
-        pa.array([*[0] * len(rows), *uses.values()], pa.int64()),
+        pa.array([*[None] * len(rows), *uses.values()], pa.list_(pa.int32())),
         pa.concat_arrays([doc_ids, nothing]),
         pa.concat_arrays([pa.array(size + 1, pa.int64()), nothing]),
         pa.concat_arrays([pa.array(known), nothing]),
         pa.concat_arrays([pa.array(base), nothing.cast(pa.float64())]),
-        pa.concat_arrays([pa.array(score), nothing.cast(pa.float64())])]
-    return pa.RecordBatch.from_arrays(columns, ["row", "word", "uses", "doc_id", "n_tokens", "n_known", "base", "score"])
+        pa.concat_arrays([pa.array(counts), nothing.cast(pa.float64())]),
+        pa.array([*(classes[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())), *[None] * len(uses)], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["row", "word", "places", "doc_id", "n_tokens", "n_known", "base", "score",
+                                                 "classes"])
 
 
 def text_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -229,7 +314,8 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     under one doc_id all appear.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("trained"))
-    model = learn_model(rows.where("trained"))
+    learned = learn_model(rows.where("trained"))
+    model, step, within = learned._replace(lexicon=None), learned.step, learned.within
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,16 +328,33 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     # A row's number is odd if the model learned from it.
     number = F.monotonically_increasing_id() * 2 + F.col("trained").cast("int")
     marked = rows.select(number.alias("row"), "doc_id", "text").mapInArrow(
-        mark, "row bigint, word binary, uses bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double")
-    seen = F.sum(F.when(F.col("row") % 2 == 1, F.col("uses")).otherwise(0)).over(Window.partitionBy("word"))
-    marked = marked.withColumn("seen", seen)
-    rare = F.col("uses") * F.log10(F.col("seen") + ADDED)
-    known = F.when(F.col("seen") > 0, F.col("uses")).otherwise(0)
-    return (marked.select("row", "doc_id", "n_tokens", "base", "score", rare.alias("rare"),
+        mark, "row bigint, word binary, places array<int>, doc_id bigint, n_tokens bigint, n_known bigint, base double, "
+              "score double, classes binary")
+
+    @F.arrow_udf("double")
+    def in_order(classes: pa.Array, found: pa.Array) -> pa.Array:
+        """Log10 probability of each text's classes, with those of its rare words put in, without the words' own counts."""
+        scores = []
+        for text, words in zip(classes, found):
+            own = np.array(bytearray(text.as_py()), np.int64)
+            for word in words.as_py():
+                own[word["places"]] = word["class"]
+            around = np.concatenate([[len(step) - 1], own, [len(step) - 1]])
+            scores.append(step[around[:-1], around[1:]].sum() - within[own].sum())
+        return pa.array(scores, pa.float64())
+
+    marked = marked.join(learned.lexicon.select("word", F.col("count").alias("seen"), "class"), "word", "left")
+    uses = F.when(F.col("places").isNull(), 0).otherwise(F.size("places"))
+    rare = uses * F.log10(F.coalesce("seen", F.lit(0)) + ADDED)
+    known = F.when(F.col("seen") > 0, uses).otherwise(0)
+    word = F.when(F.col("places").isNotNull() & F.col("class").isNotNull(), F.struct("places", "class"))
+    return (marked.select("row", "doc_id", "n_tokens", "base", "score", "classes", rare.alias("rare"), word.alias("found"),
                           F.coalesce(F.col("n_known"), known).alias("known"))
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
                                 F.sum("known").alias("n_known"), F.sum("rare").alias("rare"),
-                                F.sum("base").alias("base"), F.sum("score").alias("score"))
+                                F.sum("base").alias("base"), F.sum("score").alias("score"),
+                                F.max("classes").alias("classes"), F.collect_list("found").alias("found"))
             .select("doc_id", (F.col("row") % 2 == 1).alias("trained"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-                    (F.col("base") + F.col("rare")).alias("base_score"), (F.col("score") + F.col("rare")).alias("score")))
+                    (F.col("base") + F.col("rare")).alias("base_score"),
+                    (F.col("score") + F.col("rare") + in_order("classes", "found")).alias("score")))

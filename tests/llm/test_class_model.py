@@ -62,6 +62,25 @@ def test_classes_predict_word_order_and_probabilities_add_up(spark, monkeypatch)
     assert np.allclose((10**model.step).sum(1), 1)
 
 
+@pytest.mark.parametrize("frequent", [100_000, 12])
+def test_words_beyond_those_clustered_first_get_classes_by_their_neighbours(spark, monkeypatch, frequent):
+    """The words of both sides end alike, so only their neighbours tell them apart."""
+    for name, value in (("CLASSES", 2), ("CLUSTERED", 10), ("FREQUENT", frequent)):
+        monkeypatch.setattr(class_model, name, value)
+    draw = np.random.default_rng(7)
+    left, right = ([f"{side}{i}xx" for i in range(60)] for side in "lr")
+    weight = 1 / np.arange(1, 61)
+    weight /= weight.sum()
+    texts = [" ".join(w for _ in range(20) for w in (draw.choice(left, p=weight), draw.choice(right, p=weight)))
+             for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {bytes(r.word).decode(): r["class"] for r in class_model.learn_model(docs).lexicon.collect()}
+    sides = [{own for word, own in classes.items() if word[0] == side} for side in "lr"]
+    assert len(classes) > 100 and len(sides[0]) == len(sides[1]) == 1 and sides[0] != sides[1]
+    rows = class_model.text_scores(docs, F.col("doc_id") < 120).where("not trained").collect()
+    assert all(r.score > r.base_score + 8 for r in rows)
+
+
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert class_model.text_scores(no_docs, F.lit(True)).collect() == []
     rows = class_model.text_scores(odd_docs, F.lit(None).cast("boolean")).collect()
