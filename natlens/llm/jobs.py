@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natlens.llm import (class_model, credentials, decontamination, language, pieces, quality, repetition, simhash,
-                         toxicity, url_templates)
+from natlens.llm import (class_model, credentials, decontamination, infilling, language, minhash, pieces, quality,
+                         repetition, simhash, toxicity, url_templates)
 from natlens.llm.words import in_fold, labelled_sample, read
 
 #: Labelled texts per label value that a classifier is fitted on at most.
@@ -116,3 +116,18 @@ def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"counts.{name}" for name in names], "base_failed",
                          (~F.col("base_failed") & repetition.passes_repetition(counts)).alias("kept"),
                          "counts.repeated_words", "counts.longest_repeat")
+
+
+def document_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle sample and of the text restored from it; the id draws the cuts."""
+    draws = F.sha2(F.concat(F.lit("7:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    made = read(spark, tables_dir, "documents").select("doc_id", infilling.infilling_of(F.col("text"), draws).alias("s"))
+    made = made.select("doc_id", "s.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_shared_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by similarity of its three-word shingles, 85 percent or more, and whether it stays."""
+    found = minhash.near_duplicates(read(spark, tables_dir, "documents"), shingle=3, min_percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
