@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest as digest
 
 from natlens.llm.words import expand, steps
 from natlens.operators.components import connected_components
+from natlens.session import new_work_dir
 
 SEED = 42
 #: The most differing bits that one filing within one bit of each half can find.
@@ -71,7 +72,8 @@ def fingerprint_of(text: Column, shingle: int = 4) -> Column:
 
 def tree_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join exactly the values connected by steps of at most `max_bits` differing bits."""
-    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= max_bits
+    bits = values.view(np.uint64)  # of a negative number, bitwise_count counts the bits of the absolute value
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= max_bits
     links, open_ = [], np.ones(len(values), bool)
     for start in range(len(values)):
         if not open_[start]:
@@ -96,7 +98,8 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     filed = marks.select("fingerprint", F.posexplode(F.array(mark.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(mark, 32))))
     filed = filed.select("fingerprint", F.explode(F.transform(within_one, lambda m: F.col("col").bitwiseXOR(m) * 2
                                                               + F.col("pos"))).alias("file"))
-    shared = filed.selectExpr("*", "count(1) OVER (PARTITION BY file) AS size").where("size > 1")
+    sizes = filed.groupBy("file").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = filed.join(sizes, "file")
     # A file of several blocks compares each block with itself and with every other one. Blocks are dealt out first,
     # so that neither their copies nor their comparisons stay with the task that counted the file.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -116,6 +119,14 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return together.select(F.explode(compare("members")).alias("link")).select("link.a", "link.b").distinct()
 
 
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, group) for the distinct fingerprints of `marked`; linked ones share a group."""
+    marks = marked.select("fingerprint").distinct()
+    linked = connected_components(near_links(marks, max_bits)).withColumnRenamed("node", "fingerprint")
+    return (marks.join(linked, "fingerprint", "left")
+            .select("fingerprint", F.coalesce("component", "fingerprint").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (bigint) and component_id.
 
@@ -126,19 +137,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS)
     its group; component_id is null only if no row of the group has an id.
     """
     marked = docs.select("doc_id", fingerprint_of(F.col("text"), shingle).alias("fingerprint")).checkpoint()
-    marks = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    linked = connected_components(near_links(marks, max_bits)).withColumnRenamed("node", "fingerprint")
-    groups = (marks.join(linked, "fingerprint", "left")
-              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group")))
-    least = groups.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    groups = _groups(marked, max_bits)
+    least = (marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).join(groups, "fingerprint")
+             .groupBy("group").agg(F.min("least_id").alias("component_id")))
     named = groups.join(least, "group").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """`docs` with only the smallest doc_id of every group of near duplicates; all columns are kept.
+    """`docs` with one row of every group of near duplicates: that with the smallest doc_id; all columns are kept.
 
-    Rows repeated under one doc_id stay or go together, and rows without a doc_id stay.
+    Of rows with the same doc_id, one stays. A row without a doc_id stays only if
+    its group has none with one.
     """
-    dropped = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    path = f"{new_work_dir(docs.sparkSession, 'simhash')}/rows"
+    docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                fingerprint_of(F.col("text"), shingle).alias("fingerprint")).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    # First the best row of each fingerprint, then that of each group, so that a large group is small when it meets.
+    best = stored.groupBy("fingerprint").agg(F.min(rank).alias("best")).join(_groups(stored, max_bits), "fingerprint")
+    kept = best.groupBy("group").agg(F.min("best")["row"].alias("row")).select("row")
+    return stored.join(kept, "row", "left_semi").select("doc.*")

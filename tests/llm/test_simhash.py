@@ -37,11 +37,11 @@ def test_links_connect_like_all_pairs(spark, monkeypatch, max_bits, block):
     marks = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
     got = {r.node: r.component for r in simhash.connected_components(simhash.near_links(marks, max_bits)).collect()}
     group = {int(v): int(v) for v in values}
-    for a, b in simhash.tree_links(values, max_bits):
-        old, new = group[b], group[a]
-        group = {k: new if g == old else g for k, g in group.items()}
-    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= max_bits
-    assert all(group[int(values[i])] == group[int(values[j])] for i, j in zip(*np.nonzero(near)))
+    for a in group:
+        for b in list(group):
+            if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits and group[a] != group[b]:
+                old, new = group[b], group[a]
+                group = {k: new if g == old else g for k, g in group.items()}
     sides = {}
     for v, g in group.items():
         sides.setdefault(g, set()).add(v)
@@ -56,10 +56,23 @@ def test_groups_and_survivors_of_odd_rows(odd_docs, no_docs):
     kept = simhash.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     # Document 7 repeats the prose of document 1 over and over, which gives nearly the same shingles.
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 3, 6, 8, 9]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 6, 8, 9]
     assert simhash.near_duplicates(no_docs).collect() == simhash.without_near_duplicates(no_docs).collect() == []
 
 
+def test_fingerprints_that_differ_in_the_top_bit_are_linked():
+    values = np.array([0x799105063924CC8B, 0xF99105263924CC8B, 1], np.uint64).view(np.int64)
+    assert simhash.tree_links(values, 4) == [(int(values[0]), int(values[1]))]
+
+
+def test_one_doc_id_for_two_texts_loses_no_group(spark):
+    other = " ".join(f"word{i}" for i in range(40))
+    text = " ".join(f"text{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text), (2, other), (3, other), (None, other), (None, "x y")], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "x y"), (1, text), (2, other)]
+
+
 def test_distance_beyond_the_index_is_refused(odd_docs):
     with pytest.raises(ValueError):
         simhash.near_duplicates(odd_docs, max_bits=5)
