@@ -41,6 +41,8 @@ ABUSE_REPORTS = _struct(("report_id", L), ("public_ip", S), ("port", I), ("from_
 
 SESSION_FEED = _struct(("seq", L), ("routing_key", S), ("received_at", TS), ("body", S))
 
+FEED_REPAIRS = _struct(("repair_id", L), ("seq", L), ("repaired_at", TS), ("body", S))
+
 ROW_IMAGE = _struct(("private_ip", BIN), ("public_ip", BIN), ("start_port", I), ("end_port", I), ("msisdn", S))
 
 ROW_CHANGES = _struct(
@@ -60,6 +62,7 @@ TABLES = {
     "abuse_reports": ABUSE_REPORTS,
     "alarm_status_log": ALARM_STATUS_LOG,
     "session_feed": SESSION_FEED,
+    "feed_repairs": FEED_REPAIRS,
     "row_changes": ROW_CHANGES,
     "session_partitions": SESSION_PARTITIONS,
 }
