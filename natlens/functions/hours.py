@@ -51,21 +51,10 @@ def floor_hour(ts: datetime) -> datetime:
     return ts.replace(minute=0, second=0, microsecond=0)
 
 
-def ceil_hour(ts: datetime) -> datetime:
-    """Round up to the next whole hour; an exact hour stays."""
-    down = floor_hour(ts)
-    return down if down == ts else down + timedelta(hours=1)
-
-
 def wanted_hours(now: datetime, days: int) -> list[datetime]:
-    """Hours from `now` truncated up to (not including) ceil(now + days * 24h); days <= 0 counts as 1."""
-    days = days if days > 0 else 1
-    start, horizon = floor_hour(now), ceil_hour(now + timedelta(hours=24 * days))
-    hours, h = [], start
-    while h < horizon:
-        hours.append(h)
-        h += timedelta(hours=1)
-    return hours
+    """Starts of the hours that `days` days from `now` touch, at least one day's: one more if `now` is inside an hour."""
+    first = floor_hour(now)
+    return [first + timedelta(hours=i) for i in range(24 * max(1, days) + (now > first))]
 
 
 def retention_cutoff(now: datetime, retention_days: int) -> datetime:

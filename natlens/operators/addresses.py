@@ -7,7 +7,7 @@ sharing of public addresses, overlapping port blocks and port-pool coverage.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natlens.functions.ipaddr import ip_ambiguous, ip_decode, ip_form, ip_to_int
+from natlens.functions.ipaddr import ip_ambiguous, ip_decode, ip_form, ip_from_int, ip_to_int
 from natlens.operators.joins import bucket_of, explode_buckets
 from natlens.operators.prefix import chunked_prefix
 
@@ -65,6 +65,26 @@ def cgnat_sharing(mappings: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(~inverted, block_ports)), F.lit(0)).cast("bigint").alias("ports")))
 
 
+def public_pool_blocks(mappings: DataFrame) -> DataFrame:
+    """The fewest address blocks that hold exactly the public addresses in use: block, addresses, mappings.
+
+    Every address is counted in the aligned block of each size that holds it. The
+    blocks whose count is their size are full, and those that lie in no larger
+    full block are the answer. Mappings are counted per address first, so a much
+    shared address is one row.
+    """
+    used = (mappings.select(ip_to_int(ip_decode("public_ip")).alias("address")).where("address is not null")
+            .groupBy("address").agg(F.count(F.lit(1)).alias("mappings")))
+    sizes = used.select("address", "mappings", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("bits"))
+    full = (sizes.groupBy("bits", F.expr("shiftright(address, bits)").alias("place"))
+            .agg(F.count(F.lit(1)).alias("addresses"), F.sum("mappings").alias("mappings"))
+            .where("addresses = shiftleft(1L, bits)"))
+    larger = full.select((F.col("bits") - 1).alias("bits"), F.explode(F.expr("array(2 * place, 2 * place + 1)")).alias("place"))
+    first = ip_from_int(F.expr("shiftleft(place, bits)"))
+    return (full.join(larger, ["bits", "place"], "left_anti")
+            .select(F.concat(first, F.lit("/"), 32 - F.col("bits")).alias("block"), "addresses", "mappings"))
+
+
 def duplicate_addresses(mappings: DataFrame) -> DataFrame:
     """Decoded private addresses held by two or more mappings (different byte forms included)."""
     return (mappings.select(ip_decode("private_ip").alias("address"), "private_ip", "id")

@@ -168,7 +168,7 @@ def alarm_repair_time(alarms: DataFrame, status_log: DataFrame) -> DataFrame:
     repaired = alarms.where("time_raised is not null").join(last, "id").where(F.col("resolved_at") >= F.col("time_raised"))
     return (repaired.groupBy("site", "severity")
             .agg(F.count(F.lit(1)).alias("resolved_alarms"), F.avg(seconds).alias("mean_repair_s"),
-                 F.max(seconds).alias("max_repair_s")))
+                 F.max(seconds).cast("double").alias("max_repair_s")))
 
 
 def alarm_session_impact(alarms: DataFrame, sessions: DataFrame) -> DataFrame:

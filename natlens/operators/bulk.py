@@ -45,6 +45,33 @@ def whitelist_check_bulk(sessions: DataFrame, whitelist: DataFrame) -> DataFrame
             .select("msisdn", F.coalesce("_listed", F.lit(False)).alias("is_whitelisted")))
 
 
+def whitelist_near_misses(whitelist: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Whitelist entries without a subscriber that are one character away from subscribers who are not listed.
+
+    id, msisdn, candidates (their number) and subscriber (the candidate, if there
+    is one only). Two numbers are one character apart if they are equal with the
+    same place blotted out, or if one is the other without a character. Each
+    number is filed under all of these forms, and only numbers filed together are
+    compared.
+    """
+    subscribers = sessions.where("msisdn is not null").select("msisdn").distinct()
+    unused = whitelist.where("msisdn is not null").join(subscribers, "msisdn", "left_anti").select("id", "msisdn")
+    unlisted = subscribers.join(whitelist, "msisdn", "left_anti")
+
+    def forms(whole: str, shorter: str) -> Column:
+        cuts = "transform(filter(sequence(0, length(msisdn)), i -> i < length(msisdn)), " \
+               "i -> struct(i, concat(substring(msisdn, 1, i), substring(msisdn, i + 2)) AS rest))"
+        return F.expr(f"""array_distinct(concat(array('{whole}' || msisdn), transform({cuts}, c -> '{shorter}' || c.rest),
+                                               transform({cuts}, c -> c.i || ':' || c.rest)))""")
+
+    entries = unused.select("msisdn").distinct().select("msisdn", F.explode(forms("a", "b")).alias("form"))
+    others = unlisted.select(F.col("msisdn").alias("subscriber"), F.explode(forms("b", "a")).alias("form"))
+    near = (entries.join(others, "form").select("msisdn", "subscriber").distinct().groupBy("msisdn")
+            .agg(F.count(F.lit(1)).alias("candidates"), F.min("subscriber").alias("subscriber")))
+    return unused.join(near, "msisdn").select("id", "msisdn", "candidates",
+                                              F.when(F.col("candidates") == 1, F.col("subscriber")).alias("subscriber"))
+
+
 def cgnat_lookup_bulk(sessions: DataFrame, mappings: DataFrame) -> DataFrame:
     """Pairs of session and mapping rows whose decoded private addresses are equal and non-empty."""
     s = (sessions.select("id", "session_id", ip_decode("private_ip").alias("private_ip"))

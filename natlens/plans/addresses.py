@@ -38,6 +38,11 @@ def nat_pool_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.nat_pool_utilisation(read_table(spark, tables_dir, "nat_mappings"))
 
 
+def public_pool_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address blocks of the public pool, for firewall rules and for telling other networks."""
+    return ops.public_pool_blocks(read_table(spark, tables_dir, "nat_mappings"))
+
+
 # ------------------------------------------------------ equivalent SQL
 
 _RAW_ADDRESSES_SQL = """
@@ -109,3 +114,13 @@ NAT_POOL_UTILISATION_SQL = (
     "coalesce(u.assigned - u.ports_covered, 0) AS overlap_ports, coalesce(u.ports_covered, 0) / 64512.0 AS utilisation "
     "FROM c LEFT JOIN u ON c.public_ip = u.public_ip"
 )
+
+PUBLIC_POOL_BLOCKS_SQL = f"""
+WITH used AS (SELECT {ip_to_int_sql(ip_decode_sql('public_ip'))} AS address, count(*) AS mappings FROM nat_mappings
+              GROUP BY 1 HAVING address IS NOT NULL),
+full_blocks AS (SELECT bits, address // (1::BIGINT << bits) AS place, count(*) AS addresses, sum(mappings) AS mappings
+                FROM used, range(33) s(bits) GROUP BY 1, 2 HAVING count(*) = 1::BIGINT << bits)
+SELECT concat_ws('.', first // 16777216, first // 65536 % 256, first // 256 % 256, first % 256) || '/' || (32 - bits) AS block,
+  addresses, mappings
+FROM (SELECT *, place * (1::BIGINT << bits) AS first FROM full_blocks) f
+WHERE NOT EXISTS (SELECT 1 FROM full_blocks g WHERE g.bits = f.bits + 1 AND g.place = f.place // 2)"""

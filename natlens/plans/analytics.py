@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from natlens.operators import activity
 from natlens.operators import analytics as ops
 from natlens.operators.graph import subscriber_ip_components as _components
 from natlens.plans.sqltext import ip_decode_sql
+from natlens.session import new_work_dir
 from natlens.sources import read_table
 
 
@@ -45,6 +47,13 @@ def subscriber_ip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _components(_sessions(spark, tables_dir))
 
 
+def active_subscribers_rolling(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly active subscribers of every day, from hourly summaries that are stored first."""
+    path = f"{work_dir or new_work_dir(spark, 'activity')}/summaries"
+    activity.write_summaries(_sessions(spark, tables_dir), path)
+    return activity.active_subscribers(activity.read_summaries(spark, path))
+
+
 def alarm_repair_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from raise to final resolution of alarms, per site and severity."""
     return ops.alarm_repair_time(read_table(spark, tables_dir, "alarms"), read_table(spark, tables_dir, "alarm_status_log"))

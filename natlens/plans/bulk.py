@@ -40,6 +40,12 @@ def session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.session_attribution(read_table(spark, tables_dir, "subscriber_sessions"))
 
 
+def whitelist_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitelist entries that are probably mistyped, with the subscriber they were meant for."""
+    return ops.whitelist_near_misses(read_table(spark, tables_dir, "msisdn_whitelist"),
+                                     read_table(spark, tables_dir, "subscriber_sessions"))
+
+
 # ------------------------------------------------------ equivalent SQL
 
 WHITELIST_CHECK_BULK_SQL = (
@@ -105,3 +111,11 @@ SESSION_ATTRIBUTION_WINDOW_SQL = (
     "least(end_time, to_time) AS overlap_end FROM r JOIN s ON r.public_ip = s.ip AND port BETWEEN start_port AND end_port "
     "AND start_time <= to_time AND from_time <= end_time AND start_time <= end_time AND from_time <= to_time"
 )
+
+WHITELIST_NEAR_MISSES_SQL = """
+WITH subscribers AS (SELECT DISTINCT msisdn FROM subscriber_sessions WHERE msisdn IS NOT NULL),
+unused AS (SELECT id, msisdn FROM msisdn_whitelist WHERE msisdn NOT IN (SELECT msisdn FROM subscribers)),
+unlisted AS (SELECT msisdn FROM subscribers
+             WHERE msisdn NOT IN (SELECT msisdn FROM msisdn_whitelist WHERE msisdn IS NOT NULL))
+SELECT u.id, u.msisdn, count(*) AS candidates, CASE WHEN count(*) = 1 THEN min(s.msisdn) END AS subscriber
+FROM unused u JOIN unlisted s ON levenshtein(u.msisdn, s.msisdn) = 1 GROUP BY u.id, u.msisdn"""

@@ -50,7 +50,8 @@ def mapping_change_stream(spark: SparkSession, tables_dir: str, start_after: int
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(f"{work}/messages").select("change_id", "topic", "action", "value")
+    published = spark.read.schema("change_id bigint, topic string, action string, value string").parquet(f"{work}/messages")
+    return published.select("change_id", "topic", "action", "value")
 
 
 def pub_cgnat(spark: SparkSession, tables_dir: str) -> DataFrame:

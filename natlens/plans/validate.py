@@ -40,8 +40,8 @@ def table_load_validate(spark: SparkSession, tables_dir: str, out_dir: str | Non
         checked.write.partitionBy("quarantined").parquet(f"{out}/{table_name}")
     reports = []
     for table_name in schemas.STORED_NAME:
-        written = spark.read.parquet(f"{out}/{table_name}")
-        flagged = F.col("quarantined").cast("string") == "true"
+        written = spark.read.schema("broken_rules array<string>, quarantined boolean").parquet(f"{out}/{table_name}")
+        flagged = F.col("quarantined")
         reports.append(written.agg(
             F.lit(table_name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(~flagged, 1)).alias("rows_clean"),
