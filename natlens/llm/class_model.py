@@ -2,16 +2,20 @@
 
 The most frequent words are clustered first: each in turn moves to the class that
 raises the likelihood of the class bigrams most, until the moves stop or a
-number of sweeps is done. Then all other words of the training texts are moved in
+number of sweeps is done. Then all words of the training texts are moved in
 sweeps of their own: each goes to the class under which its neighbours on both
 sides are most likely, given the class bigrams of the sweep before. Only words
 that training never saw are classed by their ending, as most words with it are. A
 text's probability is the product of its class transitions and of each word's
 probability within its class, both smoothed.
 
-Counts cover all training texts. The table of frequent words that every task holds
-has a fixed size. The counts and classes of the other words are never collected:
-their occurrences meet them in a join.
+Counts cover all training texts. Every task holds the classes of the 100,000 most
+frequent words. While words move, a rarer word counts by its ending where it is
+somebody's neighbour; its own class comes from all its neighbours like any other's,
+and the final transitions count every word in its own class. So a sweep shuffles two bytes for each occurrence of a
+rare word and one row of sums for each frequent word and task, and no pairs of
+words. The counts and classes of rare words are never collected: in scoring, their
+occurrences meet them in a join.
 """
 
 from collections import Counter
@@ -34,8 +38,10 @@ FREQUENT, CLUSTERED, CLASSES, ENDINGS = 100_000, 500, 40, 32
 #: Distinct words that a task counts before it passes its counts on.
 HELD = 500_000
 ADDED = 0.5
-#: Sweeps over the words that are not clustered first.
+#: Sweeps over all words.
 SWEEPS = 2
+#: Occurrences in one array step from which a word's neighbours are summed up in the task.
+SUMMED = 64
 
 
 class Model(NamedTuple):
@@ -82,9 +88,9 @@ def _counted(held: Counter) -> pa.RecordBatch:
                                       ["word", "count"])
 
 
-def unit_bigrams(texts: DataFrame, clustered: dict[bytes, int]) -> np.ndarray:
-    """Counts of neighbouring units: clustered words, ending classes, and the end that surrounds each text."""
-    width = CLUSTERED + ENDINGS + 1
+def unit_bigrams(texts: DataFrame, units_of: dict[bytes, int], known: int) -> np.ndarray:
+    """Counts of neighbouring units: `known` ones that words have, the endings of other words, and the end around each text."""
+    width = known + ENDINGS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width * width, np.int64)
@@ -92,7 +98,7 @@ def unit_bigrams(texts: DataFrame, clustered: dict[bytes, int]) -> np.ndarray:
             for part in steps(batch.column(0)):
                 units = [width - 1]
                 for words in _tokens(part):
-                    units += [clustered[w] if w in clustered else CLUSTERED + ending(w) for w in words]
+                    units += [units_of[w] if w in units_of else known + ending(w) for w in words]
                     units.append(width - 1)
                 units = np.array(units)
                 total += np.bincount(units[:-1] * width + units[1:], minlength=width * width)
@@ -165,44 +171,101 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def neighbours(texts: DataFrame) -> DataFrame:
-    """(before, after, count) of neighbouring words; the empty word stands for the end that surrounds each text.
+def neighbour_states(texts: DataFrame, classes: dict[bytes, int]) -> DataFrame:
+    """How often each word has a neighbour of each state, and how often states follow one another.
 
-    Counted in the tasks only, so a pair can have several rows.
+    A neighbour's state is its class, or its ending if it is not in `classes`, or
+    the end that surrounds each text.
+    Rows with a word hold either `states`, a byte for each neighbour, or `sums`, a
+    64-bit count for each state; states of words after it are higher by their number. A word
+    has several rows. Rows without a word hold `pair`, the number of a pair of
+    states, and `count`.
     """
+    n_states = CLASSES + ENDINGS + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[bytes, bytes]] = Counter()
+        pairs, held = np.zeros(n_states * n_states, np.int64), {}
         for batch in batches:
             for part in steps(batch.column(0)):
-                for words in _tokens(part):
-                    held.update(zip([b"", *words], [*words, b""]))
-                if len(held) > HELD:
-                    yield listed(held)
+                lists = _tokens(part)
+                words = list(chain.from_iterable(lists))
+                own = np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words))
+                rare = np.flatnonzero(own < 0)
+                own[rare] = np.fromiter((CLASSES + ending(words[i]) for i in rare.tolist()), np.int64, len(rare))
+                at = np.arange(len(words)) + np.repeat(np.arange(len(lists)), list(map(len, lists))) + 1
+                row = np.full(len(words) + len(lists) + 1, n_states - 1)
+                row[at] = own
+                pairs += np.bincount(row[:-1] * n_states + row[1:], minlength=len(pairs))
+                coded = pa.array(words, pa.binary()).dictionary_encode()
+                codes = coded.indices.to_numpy(zero_copy_only=False)
+                order = np.argsort(codes, kind="stable")
+                beside = np.column_stack([row[at - 1], row[at + 1] + n_states]).astype(np.uint8)[order]
+                uses = np.bincount(codes, minlength=len(coded.dictionary))
+                ends = np.cumsum(uses)
+                names, states = coded.dictionary.to_pylist(), []
+                for word in np.flatnonzero(uses >= SUMMED).tolist():
+                    found = np.bincount(beside[ends[word] - uses[word]:ends[word]].ravel(), minlength=2 * n_states)
+                    held[names[word]] = held.get(names[word], 0) + found
+                few = np.flatnonzero(uses < SUMMED)
+                states = [beside[a:b].tobytes() for a, b in zip((ends - uses)[few].tolist(), ends[few].tolist())]
+                yield rows(coded.dictionary.take(pa.array(few)), states=pa.array(states, pa.binary()))
+                if len(held) > HELD // n_states:
+                    yield summed(held)
                     held.clear()
-        yield listed(held)
-
-    def listed(held: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([a for a, _ in held], pa.binary()), pa.array([b for _, b in held], pa.binary()),
-             pa.array(list(held.values()), pa.int64())], ["before", "after", "count"])
-
-    return texts.select("text").mapInArrow(count, "before binary, after binary, count bigint")
-
+        yield summed(held)
+        seen = np.flatnonzero(pairs)
+        yield rows(pa.nulls(len(seen), pa.binary()), pair=pa.array(seen, pa.int64()), count=pa.array(pairs[seen]))
 
-def _beside(pairs: DataFrame, lexicon: DataFrame, side: str, end: int) -> DataFrame:
-    """(word, state, count): how often each word has a neighbour of class `state` on the side `before` or `after`."""
-    word = "after" if side == "before" else "before"
-    classes = lexicon.select(F.col("word").alias(side), F.col("class").alias("state"))
-    return (pairs.join(classes, side, "left").groupBy(F.col(word).alias("word"), F.coalesce("state", F.lit(end)).alias("state"))
-            .agg(F.sum("count").alias("count")))
+    def summed(held: dict) -> pa.RecordBatch:
+        return rows(pa.array(list(held), pa.binary()), sums=pa.array([v.astype(np.int64).tobytes() for v in held.values()], pa.binary()))
 
-
-def _class_bigrams(before: DataFrame, lexicon: DataFrame, size: int) -> np.ndarray:
-    own = F.coalesce("class", F.lit(size - 1))
-    counts = before.join(lexicon.select("word", "class"), "word", "left").groupBy("state", own).agg(F.sum("count")).toArrow()
-    total = np.zeros((size, size))
-    total[counts[0].to_numpy(), counts[1].to_numpy()] = counts[2].to_numpy()
-    return total
+    def rows(words: pa.Array, **given: pa.Array) -> pa.RecordBatch:
+        kinds = {"states": pa.binary(), "sums": pa.binary(), "pair": pa.int64(), "count": pa.int64()}
+        return pa.RecordBatch.from_arrays(
+            [words, *(given.get(name, pa.nulls(len(words), kind)) for name, kind in kinds.items())], ["word", *kinds])
+
+    return texts.select("text").mapInArrow(count, "word binary, states binary, sums binary, pair bigint, count bigint")
+
+
+def _state_pairs(found: DataFrame) -> np.ndarray:
+    """Counts of (state, next state) from the rows of :func:`neighbour_states`."""
+    counts = found.where("pair is not null").groupBy("pair").agg(F.sum("count")).toArrow()
+    n_states = CLASSES + ENDINGS + 1
+    total = np.zeros(n_states * n_states)
+    total[counts[0].to_numpy()] = counts[1].to_numpy()
+    return total.reshape(n_states, n_states)
+
+
+def best_classes(found: DataFrame, gain: np.ndarray) -> DataFrame:
+    """(word, best): the class with the largest sum of `gain` (neighbour's state, class) over the word's neighbours."""
+    rows = found.where("word is not null").select("word", "states", "sums").repartition("word").sortWithinPartitions("word")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_word, open_total = None, np.zeros(gain.shape[1])
+        for batch in chain(batches, [None]):
+            words, totals = [], np.zeros((0, gain.shape[1]))
+            if batch:
+                counts = np.zeros((len(batch), len(gain)))
+                states = batch.column(1).fill_null(b"")
+                at = np.repeat(np.arange(len(batch)), pc.binary_length(states).to_numpy(zero_copy_only=False))
+                seen = np.frombuffer(b"".join(states.to_pylist()), np.uint8)
+                counts += np.bincount(at * len(gain) + seen, minlength=counts.size).reshape(counts.shape)
+                for row in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)).tolist():
+                    counts[row] += np.frombuffer(batch.column(2)[row].as_py(), np.int64)
+                words, totals = batch.column(0).to_pylist(), counts @ gain
+            # Rows of one word follow one another, over the borders of batches too.
+            words, totals = [open_word, *words], np.vstack([open_total, totals])
+            firsts = [i for i, word in enumerate(words) if i == 0 or word != words[i - 1]]
+            totals = np.add.reduceat(totals, firsts, axis=0)
+            words = [words[i] for i in firsts]
+            if batch:
+                open_word, open_total = words.pop(), totals[-1]
+                totals = totals[:-1]
+            kept = [i for i, word in enumerate(words) if word is not None]
+            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in kept], pa.binary()),
+                                              pa.array(totals.argmax(1)[kept] if kept else [], pa.int32())], ["word", "best"])
+
+    return rows.mapInArrow(choose, "word binary, best int")
 
 
 def _transitions(by_class: np.ndarray) -> np.ndarray:
@@ -210,46 +273,31 @@ def _transitions(by_class: np.ndarray) -> np.ndarray:
     return np.log10((by_class + 10 * share) / (by_class.sum(1, keepdims=True) + 10))
 
 
-def sweep(pairs: DataFrame, lexicon: DataFrame, size: int) -> DataFrame:
-    """`lexicon` (word, count, class, fixed) with every word that is not fixed in the class that suits its neighbours best."""
-    before = _stored(_beside(pairs, lexicon, "before", size - 1))
-    by_class = _class_bigrams(before, lexicon, size)
-    step = _transitions(by_class)
+def sweep(texts: DataFrame, lexicon: DataFrame, classes: dict[bytes, int]) -> DataFrame:
+    """`lexicon` (word, count) with every word in the class that suits its neighbours best. `classes` are those so far."""
+    found = _stored(neighbour_states(texts, classes))
+    by_state = _state_pairs(found)
+    step = _transitions(by_state)
     # Log-likelihood of one neighbour in each state, before and then after a word, for each class of the word.
-    gain = np.concatenate([step[:, :CLASSES] - np.log10(by_class.sum(0)[:CLASSES] + ADDED), step[:CLASSES].T])
-
-    @F.arrow_udf("int")
-    def best(found: pa.Array) -> pa.Array:
-        counts = found.flatten()
-        lengths = pc.list_value_length(found).to_numpy(zero_copy_only=False)
-        states, uses = (counts.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        return pa.array(sums(gain[states] * uses[:, None], starts).argmax(1), pa.int32())
+    gain = np.concatenate([step[:, :CLASSES] - np.log10(by_state.sum(0)[:CLASSES] + ADDED), step[:CLASSES].T])
+    return _stored(lexicon.select("word", "count").join(best_classes(found, gain), "word")
+                   .select("word", "count", F.col("best").alias("class")))
 
-    after = _beside(pairs, lexicon, "after", size - 1).withColumn("state", F.col("state") + size)
-    moved = (before.unionAll(after).groupBy("word").agg(F.collect_list(F.struct("state", "count")).alias("found"))
-             .select("word", best("found").alias("best")))
-    own = F.when(F.col("fixed"), F.col("class")).otherwise(F.col("best"))
-    return _stored(lexicon.join(moved, "word").select("word", "count", own.alias("class"), "fixed"))
 
-
-def learn_model(texts: DataFrame) -> Model:
-    """Fit on the column text of all rows; null texts count as empty."""
+def learn_classes(texts: DataFrame) -> Model:
+    """Words, their counts and classes from the column text of all rows, without transitions; null texts count as empty."""
     counted = word_counts(texts).checkpoint()
     kind = F.pmod(F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")), F.lit(ENDINGS)).cast("int")
     first = counted.orderBy(F.desc("count"), "word").limit(CLUSTERED).toArrow()["word"].to_pylist()
-    label = exchange(unit_bigrams(texts, {word: i for i, word in enumerate(first)}), CLUSTERED, CLASSES)
-    clustered = texts.sparkSession.createDataFrame(
-        [(bytearray(word), int(own)) for word, own in zip(first, label)], "word binary, label int")
-    # Until their first move, the other words are grouped by their ending.
-    lexicon = _stored(counted.join(F.broadcast(clustered), "word", "left").select(
-        "word", "count", F.coalesce("label", kind + CLASSES).alias("class"), F.col("label").isNotNull().alias("fixed")))
-    pairs = _stored(neighbours(texts))
-    for turn in range(SWEEPS):
-        lexicon = sweep(pairs, lexicon, CLASSES + 1 + (0 if turn else ENDINGS))
+    label = exchange(unit_bigrams(texts, {word: i for i, word in enumerate(first)}, CLUSTERED), CLUSTERED, CLASSES)
+    classes, lexicon = {word: int(own) for word, own in zip(first, label)}, counted
+    for _ in range(SWEEPS):
+        lexicon = sweep(texts, lexicon, classes)
+        top = lexicon.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
+        classes = dict(zip(top["word"].to_pylist(), top["class"].to_pylist()))
     size = CLASSES + 1
-    step = _transitions(_class_bigrams(_beside(pairs, lexicon, "before", CLASSES), lexicon, size))
-    tokens, distinct, endings = np.zeros(size), np.zeros(size), np.zeros((ENDINGS, CLASSES))
+    tokens, distinct = np.zeros(size), np.zeros(size)
+    endings = np.zeros((ENDINGS, CLASSES))
     for row in lexicon.groupBy("class", kind.alias("kind")).agg(F.sum("count").alias("tokens"),
                                                                 F.count(F.lit(1)).alias("distinct")).collect():
         tokens[row["class"]] += row.tokens
@@ -257,10 +305,9 @@ def learn_model(texts: DataFrame) -> Model:
         endings[row.kind, row["class"]] = row.distinct
     # One more word per class stands for those never seen.
     within = np.log10(tokens + ADDED * (distinct + 1))
-    top = lexicon.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
     texts_seen = texts.count()
     return Model({bytes(word): i for i, word in enumerate(top["word"].to_pylist())}, top["count"].to_numpy().astype(np.int64),
-                 top["class"].to_numpy().astype(np.int64), step, within, endings.argmax(1), lexicon, texts_seen,
+                 top["class"].to_numpy().astype(np.int64), np.zeros((size, size)), within, endings.argmax(1), lexicon, texts_seen,
                  int(tokens.sum()) + texts_seen, int(distinct.sum()) + bool(texts_seen))
 
 
@@ -304,57 +351,106 @@ def _marked(model: Model, rows: np.ndarray, doc_ids: pa.Array, texts: pa.Array)
                                                  "classes"])
 
 
-def text_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """One row per document: doc_id, trained, n_tokens, n_known, train_tokens, base_score, score.
+def class_sequences(docs: DataFrame, model: Model) -> DataFrame:
+    """One stored row per row of `docs` (doc_id, text, trained) with the class of every word, a byte each.
 
-    Learns from the rows where `training` holds and scores all whole texts.
-    Every text ends with one end token. n_known counts the tokens seen in
-    training. base_score is the text's log10 probability by word frequency
-    alone, score the class model's. Null texts count as empty, and rows repeated
-    under one doc_id all appear.
+    doc_id, trained, n_tokens, n_known and base_score are as in
+    :func:`text_scores`; `counts` is the log10 of the words' own smoothed counts.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("trained"))
-    learned = learn_model(rows.where("trained"))
-    model, step, within = learned._replace(lexicon=None), learned.step, learned.within
+    held = model._replace(lexicon=None)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in steps(batch.column(2)):
                 own = batch.slice(done, len(part))
-                yield _marked(model, own.column(0).to_numpy(), own.column(1), part)
+                yield _marked(held, own.column(0).to_numpy(), own.column(1), part)
                 done += len(part)
 
     # A row's number is odd if the model learned from it.
     number = F.monotonically_increasing_id() * 2 + F.col("trained").cast("int")
-    marked = rows.select(number.alias("row"), "doc_id", "text").mapInArrow(
+    marked = docs.select(number.alias("row"), "doc_id", "text").mapInArrow(
         mark, "row bigint, word binary, places array<int>, doc_id bigint, n_tokens bigint, n_known bigint, base double, "
               "score double, classes binary")
 
-    @F.arrow_udf("double")
-    def in_order(classes: pa.Array, found: pa.Array) -> pa.Array:
-        """Log10 probability of each text's classes, with those of its rare words put in, without the words' own counts."""
-        scores = []
+    @F.arrow_udf("binary")
+    def completed(classes: pa.Array, found: pa.Array) -> pa.Array:
+        """The classes of each text with those of its rare words put in."""
+        texts = []
         for text, words in zip(classes, found):
-            own = np.array(bytearray(text.as_py()), np.int64)
+            own = np.frombuffer(text.as_py(), np.uint8).copy()
             for word in words.as_py():
                 own[word["places"]] = word["class"]
-            around = np.concatenate([[len(step) - 1], own, [len(step) - 1]])
-            scores.append(step[around[:-1], around[1:]].sum() - within[own].sum())
-        return pa.array(scores, pa.float64())
+            texts.append(own.tobytes())
+        return pa.array(texts, pa.binary())
 
-    marked = marked.join(learned.lexicon.select("word", F.col("count").alias("seen"), "class"), "word", "left")
+    marked = marked.join(model.lexicon.select("word", F.col("count").alias("seen"), "class"), "word", "left")
     uses = F.when(F.col("places").isNull(), 0).otherwise(F.size("places"))
     rare = uses * F.log10(F.coalesce("seen", F.lit(0)) + ADDED)
     known = F.when(F.col("seen") > 0, uses).otherwise(0)
     word = F.when(F.col("places").isNotNull() & F.col("class").isNotNull(), F.struct("places", "class"))
-    return (marked.select("row", "doc_id", "n_tokens", "base", "score", "classes", rare.alias("rare"), word.alias("found"),
+    rows = (marked.select("row", "doc_id", "n_tokens", "base", "score", "classes", rare.alias("rare"), word.alias("found"),
                           F.coalesce(F.col("n_known"), known).alias("known"))
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
                                 F.sum("known").alias("n_known"), F.sum("rare").alias("rare"),
                                 F.sum("base").alias("base"), F.sum("score").alias("score"),
-                                F.max("classes").alias("classes"), F.collect_list("found").alias("found"))
-            .select("doc_id", (F.col("row") % 2 == 1).alias("trained"), "n_tokens", "n_known",
-                    F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-                    (F.col("base") + F.col("rare")).alias("base_score"),
-                    (F.col("score") + F.col("rare") + in_order("classes", "found")).alias("score")))
+                                F.max("classes").alias("classes"), F.collect_list("found").alias("found")))
+    return _stored(rows.select("doc_id", (F.col("row") % 2 == 1).alias("trained"), "n_tokens", "n_known",
+                               (F.col("base") + F.col("rare")).alias("base_score"), (F.col("score") + F.col("rare")).alias("counts"),
+                               completed("classes", "found").alias("classes")))
+
+
+def _in_a_row(classes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' classes, each text followed by the end, and where each text starts; the first place is an end too."""
+    end = bytes([CLASSES])
+    row = np.frombuffer(end + b"".join(text + end for text in classes.to_pylist()), np.uint8).astype(np.int64)
+    return row, np.append(0, np.cumsum(pc.binary_length(classes).to_numpy(zero_copy_only=False) + 1))
+
+
+def with_transitions(model: Model, sequences: DataFrame) -> Model:
+    """`model` with the transitions between the classes in all rows of `sequences`."""
+    size = CLASSES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            row, _ = _in_a_row(batch.column(0))
+            total += np.bincount(row[:-1] * size + row[1:], minlength=size * size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total)], ["pair", "count"])
+
+    counts = sequences.select("classes").mapInArrow(count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count")).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[counts[0].to_numpy()] = counts[1].to_numpy()
+    return model._replace(step=_transitions(pairs.reshape(size, size)))
+
+
+def learn_model(texts: DataFrame) -> Model:
+    """Fit on the column text of all rows; null texts count as empty."""
+    rows = texts.select(F.lit(None).cast("bigint").alias("doc_id"), "text", F.lit(True).alias("trained"))
+    model = learn_classes(rows)
+    return with_transitions(model, class_sequences(rows, model))
+
+
+def text_scores(docs: DataFrame, training: Column) -> DataFrame:
+    """One row per document: doc_id, trained, n_tokens, n_known, train_tokens, base_score, score.
+
+    Learns from the rows where `training` holds and scores all whole texts.
+    Every text ends with one end token. n_known counts the tokens seen in
+    training. base_score is the text's log10 probability by word frequency
+    alone, score the class model's. Null texts count as empty, and rows repeated
+    under one doc_id all appear.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("trained"))
+    model = learn_classes(rows.where("trained"))
+    sequences = class_sequences(rows, model)
+    model = with_transitions(model, sequences.where("trained"))
+    step, within = model.step, np.append(model.within[:CLASSES], 0.0)
+
+    @F.arrow_udf("double")
+    def in_order(classes: pa.Array) -> pa.Array:
+        """Log10 probability of each text's classes, less what each word's class takes."""
+        row, starts = _in_a_row(classes)
+        return pa.array(sums(step[row[:-1], row[1:]] - within[row[1:]], starts))
+
+    return sequences.select("doc_id", "trained", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+                            "base_score", (F.col("counts") + in_order("classes")).alias("score"))

@@ -81,6 +81,44 @@ def test_words_beyond_those_clustered_first_get_classes_by_their_neighbours(spar
     assert all(r.score > r.base_score + 8 for r in rows)
 
 
+def test_likelihood_rises_from_sweep_to_sweep(spark, monkeypatch):
+    """Four groups of words follow one another in a circle; the sweeps start from 12 clustered words."""
+    monkeypatch.setattr(class_model, "CLASSES", 4)
+    monkeypatch.setattr(class_model, "CLUSTERED", 12)
+    draw = np.random.default_rng(8)
+    texts = [" ".join(f"{'abcd'[i % 4]}{int(draw.exponential(12))}x" for i in range(draw.integers(30, 60))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def likelihood(sweeps):
+        monkeypatch.setattr(class_model, "SWEEPS", sweeps)
+        model = class_model.learn_model(docs)
+        classes = {word: int(own) for word, own in zip(model.frequent, model.classes)}
+        pairs = class_model.unit_bigrams(docs, classes, 4)
+        return (pairs * np.log(np.maximum(pairs, 1) / np.maximum(np.outer(pairs.sum(1), pairs.sum(0)), 1))).sum()
+
+    found = [likelihood(sweeps) for sweeps in (1, 2, 3)]
+    assert found[0] < found[1] <= found[2] + 1e-6
+
+
+def test_sums_and_single_neighbours_count_alike(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"w{int(draw.exponential(5))}" for _ in range(300)) for _ in range(30)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    gain = draw.random((2 * (class_model.CLASSES + class_model.ENDINGS + 1), 7))
+    found = []
+    for summed in (1, 8, 10**6):
+        monkeypatch.setattr(class_model, "SUMMED", summed)
+        rows = class_model.neighbour_states(docs, {b"w0": 3, b"w1": 5})
+        found.append({bytes(r.word): r.best for r in class_model.best_classes(rows, gain).collect()})
+    expected, n_states = {}, len(gain) // 2
+    for text in texts:
+        words = text.encode().split()
+        state = [n_states - 1, *({b"w0": 3, b"w1": 5}.get(w, class_model.CLASSES + class_model.ending(w)) for w in words), n_states - 1]
+        for i, word in enumerate(words):
+            expected[word] = expected.get(word, 0) + gain[state[i]] + gain[n_states + state[i + 2]]
+    assert found[0] == found[1] == found[2] == {word: int(total.argmax()) for word, total in expected.items()}
+
+
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert class_model.text_scores(no_docs, F.lit(True)).collect() == []
     rows = class_model.text_scores(odd_docs, F.lit(None).cast("boolean")).collect()
