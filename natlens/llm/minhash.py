@@ -9,7 +9,10 @@ candidates.
 A candidate pair's signatures are compared batch by batch. After each batch the
 posterior distribution of the similarity, from a uniform prior, gives the chance
 that the pair still reaches the threshold; below ``MISS`` the pair is dropped.
-Pairs that survive are compared on their full shingle sets.
+Pairs that survive are compared exactly. Each set also has a map of 2,048 bits, each
+of which tells whether an odd number of shingles falls on it. Two maps differ in no
+more bits than the sets differ in shingles, so pairs whose maps differ in too many
+are no links. All others are compared on their full shingle sets.
 
 Candidates come in two turns, so that a bucket with thousands of near copies does
 not cost all its pairs. First each bucket's members are compared with one of them,
@@ -20,6 +23,7 @@ of bounded size, leaving out pairs that are linked already.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -38,6 +42,9 @@ ROWS, BANDS = 6, 21
 PLACES = ROWS * BANDS
 #: Places compared before the posterior is looked at again, and the chance at which a pair is given up.
 BATCH, MISS = 21, 1e-5
+#: Bits that tell whether the shingles that fall on them are odd in number.
+PARITY_BITS = 2048
+WIDTH = PLACES + PARITY_BITS // 8
 #: Members of a bucket that are compared with one another at once, and partners that one text is sent out to together.
 BLOCK = 256
 #: Shingles whose hash functions are worked out at once.
@@ -99,6 +106,18 @@ def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
+def parities(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """PARITY_BITS bits for each set, packed into bytes."""
+    found = np.zeros((len(starts) - 1, PARITY_BITS // 8), np.uint8)
+    for low in range(0, len(found), 1024):
+        own = starts[low:low + 1025]
+        place = np.repeat(np.arange(len(own) - 1) * PARITY_BITS, np.diff(own)) + (values[own[0]:own[-1]] % PARITY_BITS).astype(int)
+        odd = np.bincount(place, minlength=(len(own) - 1) * PARITY_BITS).astype(np.uint8) & 1
+        found[low:low + 1024] = np.packbits(odd).reshape(-1, PARITY_BITS // 8)
+    return found
+
+
+@cache
 def least_matches(min_similarity: float, miss: float = MISS) -> list[tuple[int, int]]:
     """(places compared, fewest matches) after each batch: with fewer, the posterior chance of the similarity is below `miss`.
 
@@ -128,16 +147,27 @@ def surviving(a: np.ndarray, b: np.ndarray, needed: list[tuple[int, int]]) -> np
     return alive
 
 
+def possible_links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Numbers of the pairs of sketches that sizes, signatures and parities leave open."""
+    fit = np.flatnonzero(np.minimum(size_a, size_b) * 100 >= np.maximum(size_a, size_b) * min_percent)
+    fit = fit[surviving(a[fit], b[fit], least_matches(min_percent / 100))]
+    differ = np.bitwise_count(a[fit, PLACES:] ^ b[fit, PLACES:]).sum(1, dtype=np.int64)
+    return fit[differ * (100 + min_percent) <= (size_a + size_b)[fit] * (100 - min_percent)]
+
+
 def _bytes(column: pa.Array) -> np.ndarray:
-    """Signatures of one byte a place as the rows of an array."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PLACES)
+    """Sketches as the rows of an array."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, WIDTH)
 
 
 def shingled(text: Column, shingle: int) -> Column:
-    """Struct n_shingles, content (16 bytes that only equal sets share) and signature (the lowest byte of every place)."""
-    kind = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("signature", pa.binary())])
+    """Struct n_shingles, content (16 bytes that only equal sets share) and sketch.
+
+    The sketch is the lowest byte of every place of the signature, then the parities.
+    """
+    kind = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("sketch", pa.binary())])
 
-    @F.arrow_udf("n_shingles bigint, content binary, signature binary")
+    @F.arrow_udf("n_shingles bigint, content binary, sketch binary")
     def mark(texts: pa.Array) -> pa.Array:
         parts = []
         for part in steps(texts):
@@ -146,10 +176,10 @@ def shingled(text: Column, shingle: int) -> Column:
             for column, numbers in enumerate((values, mixed(values))):
                 total = np.append(np.uint64(0), np.cumsum(numbers, dtype=np.uint64))
                 content[:, column] = total[starts[1:]] - total[starts[:-1]]
-            places = signatures(values, starts).astype(np.uint8)
+            sketches = np.concatenate([signatures(values, starts).astype(np.uint8), parities(values, starts)], axis=1)
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(np.diff(starts), pa.int64()), pa.array([row.tobytes() for row in content], pa.binary()),
-                 pa.array([row.tobytes() for row in places], pa.binary())], fields=list(kind)))
+                 pa.array([row.tobytes() for row in sketches], pa.binary())], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return mark(text)
@@ -157,7 +187,7 @@ def shingled(text: Column, shingle: int) -> Column:
 
 def buckets(sets: DataFrame) -> DataFrame:
     """(bucket, content) for every bucket that holds two sets or more."""
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * ROWS + 1, ROWS)) for band in range(BANDS)]
+    keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * ROWS + 1, ROWS)) for band in range(BANDS)]
     filed = sets.select("content", F.explode(F.array(*keys)).alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return filed.join(shared, "bucket")
@@ -172,38 +202,34 @@ def centre_pairs(filed: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose set sizes allow the similarity and whose signatures do not rule it out."""
-    needed = least_matches(min_percent / 100)
-
+    """The pairs that their sketches leave open."""
     @F.arrow_udf("boolean")
-    def likely(a: pa.Array, b: pa.Array) -> pa.Array:
+    def likely(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
         found = np.zeros(len(a), bool)
-        found[surviving(_bytes(a), _bytes(b), needed)] = True
+        found[possible_links(_bytes(a), _bytes(b), size_a.to_numpy(), size_b.to_numpy(), min_percent)] = True
         return pa.array(found)
 
     for side in ("a", "b"):
         own = sets.select(F.col("content").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                          F.col("signature").alias(f"signature_{side}"))
+                          F.col("sketch").alias(f"sketch_{side}"))
         pairs = pairs.join(own, side)
-    return (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * min_percent)
-            .where(likely("signature_a", "signature_b")).select("a", "b"))
+    return pairs.where(likely("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b")
 
 
 def _open_pairs(filed: DataFrame, sets: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """(a, b) of one bucket but different groups that signatures do not rule out.
+    """(a, b) of one bucket but different groups that their sketches leave open.
 
     Only members outside the group of the bucket's largest set number are sent to
     all others, so a large group with a few strangers costs little more than its size.
     """
-    needed = least_matches(min_percent / 100)
     members = filed.select("bucket", "content").join(groups, "content")
     spread = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"))
     opened = spread.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("size"),
                                           F.count(F.lit(1)).alias("groups")).where("groups > 1")
     opened = opened.select("bucket", F.col("main.group").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"),
                            F.ceil((F.col("size") - F.col("main.size")) / BLOCK).cast("int").alias("strange_parts"))
-    rows = members.join(opened, "bucket").join(sets.select("content", "n_shingles", "signature"), "content")
-    own = F.struct("content", "group", "n_shingles", "signature")
+    rows = members.join(opened, "bucket").join(sets.select("content", "n_shingles", "sketch"), "content")
+    own = F.struct("content", "group", "n_shingles", "sketch")
     part, strange_part = (F.pmod(F.xxhash64("content"), F.col(name)).cast("int") for name in ("parts", "strange_parts"))
     every, every_strange = (F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("parts", "strange_parts"))
     strangers = rows.where("group <> main").select("bucket", every.alias("part"), strange_part.alias("strange_part"),
@@ -221,13 +247,12 @@ def _open_pairs(filed: DataFrame, sets: DataFrame, groups: DataFrame, min_percen
             names = [side.field("content").to_pylist() for side in (left, right)]
             labels = pa.concat_arrays([left.field("group"), right.field("group")]).dictionary_encode().indices.to_numpy()
             sizes = [side.field("n_shingles").to_numpy() for side in (left, right)]
-            places = [_bytes(side.field("signature")) for side in (left, right)]
+            sketches = [_bytes(side.field("sketch")) for side in (left, right)]
             links = []
             for row, name in enumerate(names[0]):
-                size = sizes[0][row]
-                fit = np.flatnonzero((labels[len(left):] != labels[row])
-                                     & (np.minimum(sizes[1], size) * 100 >= np.maximum(sizes[1], size) * min_percent))
-                near = fit[surviving(np.broadcast_to(places[0][row], (len(fit), PLACES)), places[1][fit], needed)]
+                other = np.flatnonzero(labels[len(left):] != labels[row])
+                own = np.broadcast_to(sketches[0][row], (len(other), WIDTH)), np.broadcast_to(sizes[0][row], len(other))
+                near = other[possible_links(own[0], sketches[1][other], own[1], sizes[1][other], min_percent)]
                 links += [{"a": min(name, names[1][j]), "b": max(name, names[1][j])} for j in near.tolist()]
             found.append(links)
         return pa.array(found, pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())])))
@@ -292,7 +317,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, min_percent: int = 80) ->
 
     marked = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
                                 shingled(F.col("text"), shingle).alias("s")).select("row", "doc_id", "text", "s.*"), "marked")
-    sets = stored(marked.where("n_shingles > 0").groupBy("content", "signature", "n_shingles")
+    sets = stored(marked.where("n_shingles > 0").groupBy("content", "sketch", "n_shingles")
                   .agg(F.min("doc_id").alias("least_id"), F.min("row").alias("row")), "sets")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:

@@ -75,6 +75,10 @@ def test_shingle_sets_and_signatures_follow_the_similarity():
     assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) == true
     found = minhash.signatures(values, starts)
     assert abs((found[0] == found[1]).mean() - true) < 0.15
+    odd = minhash.parities(values, starts)
+    differ = np.bitwise_count(odd[:, None] ^ odd[None, :]).sum(2, dtype=int)
+    apart = np.array([[len(a ^ b) for a in sets] for b in sets])
+    assert (differ <= apart).all() and differ[5, 6] == apart[5, 6] == 2 and differ[0, 1] > 0.5 * apart[0, 1]
     assert (found[2] == 0xFFFFFFFF).all() and (found[3] == found[4]).all()
 
 
