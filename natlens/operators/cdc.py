@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
 from natlens.schemas import ROUTE_BOOTSTRAP_CGNAT, ROUTE_BOOTSTRAP_WHITELIST
+from natlens.operators.joins import broadcast_if_small
 
 CDC_TABLES = ("cgnat_table", "whitelist_table")
 CDC_ACTIONS = ("insert", "update", "delete")
@@ -91,6 +92,39 @@ def cdc_snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select("id", action.alias("action"), *values).where(F.col("action").isNotNull())
 
 
+def range_digests(snapshot: DataFrame, ids_per_range: int) -> DataFrame:
+    """(id_range, rows, digest) of a mapping snapshot: equal for two snapshots if their rows of the range are."""
+    digest = F.sum(F.xxhash64("id", *MAPPING_VALUES).cast("decimal(38,0)"))
+    return (snapshot.groupBy(F.floor(F.col("id") / ids_per_range).alias("id_range"))
+            .agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")))
+
+
+def snapshot_diff_by_ranges(before: DataFrame, after: DataFrame, ids_per_range: int = 64, fan_out: int = 64) -> DataFrame:
+    """The events of :func:`cdc_snapshot_diff`, for snapshots that are mostly equal.
+
+    Ranges of ids are compared by digest, first `fan_out` ranges at a time and
+    then, where these differ, one by one. Only rows of ranges that differ are
+    joined. Every id must be set.
+    """
+    def parts(digests: DataFrame) -> DataFrame:
+        return (digests.groupBy(F.floor(F.col("id_range") / fan_out).alias("id_range"))
+                .agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest")))
+
+    def differing(left: DataFrame, right: DataFrame) -> DataFrame:
+        counted = left.select("*", F.lit(1).alias("side")).unionAll(right.select("*", F.lit(-1)))
+        return (counted.groupBy("id_range").agg(F.sum(F.col("rows") * F.col("side")).alias("rows"),
+                                                F.sum(F.col("digest") * F.col("side")).alias("digest"))
+                .where("rows <> 0 or digest <> 0").select("id_range"))
+
+    sides = [range_digests(snapshot, ids_per_range).checkpoint() for snapshot in (before, after)]
+    above = differing(*map(parts, sides)).withColumnRenamed("id_range", "part")
+    open_sides = [side.join(above, F.floor(side["id_range"] / fan_out) == above["part"], "left_semi") for side in sides]
+    ranges = broadcast_if_small(differing(*open_sides).checkpoint())
+    changed = [snapshot.join(ranges, F.floor(snapshot["id"] / ids_per_range) == ranges["id_range"], "left_semi")
+               for snapshot in (before, after)]
+    return cdc_snapshot_diff(*changed)
+
+
 def cdc_apply(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Fold the mapping change log onto `snapshot`: per id only the last change counts.
 

@@ -38,14 +38,22 @@ def with_end_hour(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn(HOUR_COLUMN, hour_key("end_time"))
 
 
-def write_hourly(sessions: DataFrame, path: str, mode: str = "errorifexists") -> HourlyStore:
-    """Write `sessions` partitioned by end hour; returns a handle to the new store."""
+def write_hourly(sessions: DataFrame, path: str, mode: str = "errorifexists", lookup: str | None = None) -> HourlyStore:
+    """Write `sessions` partitioned by end hour; returns a handle to the new store.
+
+    With a `lookup` column, each hour is sorted by it and its files carry Bloom
+    filters of it, so a filter on one of its values skips the row groups and pages
+    without it. Readers need no other code than the filter.
+    """
     spark = sessions.sparkSession
     # At least a few slices per core so file writes overlap; at scale the
     # shuffle partition count (sized to the data) dominates.
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    (with_end_hour(sessions).repartitionByRange(parts, "end_time").sortWithinPartitions(HOUR_COLUMN)
-     .write.mode(mode).partitionBy(HOUR_COLUMN).parquet(path))
+    order = [HOUR_COLUMN, lookup] if lookup else [HOUR_COLUMN]
+    writer = with_end_hour(sessions).repartitionByRange(parts, "end_time").sortWithinPartitions(*order).write.mode(mode)
+    if lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+    writer.partitionBy(HOUR_COLUMN).parquet(path)
     return HourlyStore(path, created_here=True)
 
 

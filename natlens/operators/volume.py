@@ -4,6 +4,8 @@ All steps after the first count work on one row per site and hour, so their size
 follows the time covered, not the number of sessions.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,40 @@ def volume_drops(sessions: DataFrame, days: int = 7, hours: int = 6, least_usual
                  F.sum("sessions").alias("sessions"), F.sum("usual").alias("expected")).drop("run"))
 
 
+def volume_forecast(sessions: DataFrame, now: datetime, days: int = 7, weeks: int = 4) -> DataFrame:
+    """Expected sessions per site and hour for the `days` days from `now` on: site, hour, forecast.
+
+    Half of it is the mean of the same hour of the week over the `weeks` weeks
+    before, half the mean of the same hour of every day in them, which is less
+    noisy. Weeks before the table begins are left out. Sites without a session in
+    the last week have no row.
+    """
+    moment = F.lit(now).cast("timestamp_ntz")
+    past = site_hours(sessions.where(F.col("end_time") < moment))
+    recent = past.where(F.col("hour") >= moment - F.make_dt_interval(days=F.lit(7 * weeks)))
+    day, clock = F.weekday("hour").alias("day"), F.hour("hour").alias("clock")
+    weekly = recent.groupBy("site", day, clock).agg(F.avg("sessions").alias("weekly"))
+    daily = recent.groupBy("site", clock).agg(F.avg("sessions").alias("daily"))
+    active = (recent.where(F.col("hour") >= moment - F.make_dt_interval(days=F.lit(7))).groupBy("site")
+              .agg(F.sum("sessions").alias("n")).where("n > 0"))
+    ahead = F.explode(F.sequence(moment, moment + F.make_dt_interval(days=F.lit(days), hours=F.lit(-1)), F.expr("INTERVAL 1 HOUR")))
+    hours = active.select("site", ahead.alias("hour")).select("site", "hour", day, clock)
+    return (hours.join(daily, ["site", "clock"], "left").join(weekly, ["site", "day", "clock"], "left")
+            .select("site", "hour", ((F.coalesce("weekly", "daily", F.lit(0.0)) + F.coalesce("daily", F.lit(0.0))) / 2).alias("forecast")))
+
+
+def forecast_errors(forecast: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The forecast with the true number of sessions, and one row with the total error beside that of repeating last week."""
+    true = (sessions.where("site is not null").distinct().groupBy("site", hour_start("end_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+    last_week = true.select("site", (F.col("hour") + F.make_dt_interval(days=F.lit(7))).alias("hour"), F.col("sessions").alias("plain"))
+    compared = forecast.join(true, ["site", "hour"], "left").join(last_week, ["site", "hour"], "left")
+    compared = compared.withColumn("sessions", F.coalesce("sessions", F.lit(0)).cast("bigint")).fillna(0, ["plain"])
+    errors = compared.agg(F.sum(F.abs(F.col("forecast") - F.col("sessions"))).alias("error"),
+                          F.sum(F.abs(F.col("plain") - F.col("sessions"))).alias("plain_error"))
+    return compared.select("site", "hour", "forecast", "sessions"), errors
+
+
 #: The same drops in plain SQL, with the default limits.
 VOLUME_DROPS_SQL = """
 WITH counted AS (SELECT site, date_trunc('hour', end_time) AS hour, count(*) AS n FROM (SELECT DISTINCT * FROM subscriber_sessions)

@@ -1,8 +1,10 @@
 """Usage and operations analytics jobs over sessions and alarms."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from natlens.operators import activity
+from natlens.operators import activity, sweep, volume
 from natlens.operators import analytics as ops
 from natlens.operators.graph import subscriber_ip_components as _components
 from natlens.plans.sqltext import ip_decode_sql
@@ -54,6 +56,25 @@ def active_subscribers_rolling(spark: SparkSession, tables_dir: str, work_dir: s
     return activity.active_subscribers(activity.read_summaries(spark, path))
 
 
+def subscriber_site_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers at two sites at once: a sign of a cloned SIM card or of mixed-up session logs."""
+    return sweep.subscriber_site_overlap(_sessions(spark, tables_dir))
+
+
+def block_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly service-level figure: how long each equipment block was impaired by critical alarms."""
+    return sweep.block_downtime(read_table(spark, tables_dir, "alarms"), read_table(spark, tables_dir, "alarm_status_log"))
+
+
+def session_volume_forecast(spark: SparkSession, tables_dir: str, now: datetime = datetime(2026, 4, 13),
+                            work_dir: str | None = None) -> DataFrame:
+    """Hourly sessions of each site for the coming week. The total error, where known, is written to ``errors/``."""
+    sessions = _sessions(spark, tables_dir)
+    forecast, errors = volume.forecast_errors(volume.volume_forecast(sessions, now), sessions)
+    errors.write.parquet(f"{work_dir or new_work_dir(spark, 'forecast')}/errors")
+    return forecast
+
+
 def alarm_repair_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from raise to final resolution of alarms, per site and severity."""
     return ops.alarm_repair_time(read_table(spark, tables_dir, "alarms"), read_table(spark, tables_dir, "alarm_status_log"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from natlens.operators import history as ops
+from natlens.plans.bulk import SESSION_ATTRIBUTION_WINDOW_SQL
 from natlens.plans.messaging import CDC_CGNAT_EVENT_SQL
 from natlens.plans.sqltext import ip_decode_sql
 from natlens.sources import read_table
@@ -19,6 +20,13 @@ def session_mapping_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      mapping_history(spark, tables_dir))
 
 
+def abuse_report_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close every abuse complaint: the one subscriber behind it, or why none can be named, and how sound the evidence is."""
+    return ops.abuse_report_answers(read_table(spark, tables_dir, "abuse_reports"),
+                                    read_table(spark, tables_dir, "subscriber_sessions"),
+                                    session_mapping_audit(spark, tables_dir), mapping_history(spark, tables_dir))
+
+
 # ------------------------------------------------------ equivalent SQL
 
 MAPPING_HISTORY_SQL = (
@@ -47,3 +55,13 @@ SESSION_MAPPING_AUDIT_SQL = (
     "SELECT id, session_id, msisdn, end_time, private_ip, public_ip, start_port, end_port, bool_or(in_force) AS mapped "
     "FROM j GROUP BY ALL HAVING NOT bool_or(agrees)"
 )
+
+ABUSE_REPORT_ANSWERS_SQL = f"""
+WITH h AS ({SESSION_ATTRIBUTION_WINDOW_SQL}), weak AS (SELECT id, end_time FROM ({SESSION_MAPPING_AUDIT_SQL})),
+c AS (SELECT public_ip, port, from_time, to_time, min(report_id) AS report_id, count(*) AS reports FROM abuse_reports GROUP BY ALL),
+f AS (SELECT report_id, count(*) AS sessions, count(weak.id) AS weak_sessions, count(DISTINCT msisdn) AS subscribers,
+        min(msisdn) AS msisdn FROM h LEFT JOIN weak ON weak.id = h.id AND weak.end_time = h.end_time GROUP BY report_id)
+SELECT report_id, reports, CASE WHEN subscribers = 1 THEN 'identified' WHEN subscribers > 1 THEN 'ambiguous'
+  WHEN from_time > to_time THEN 'invalid' WHEN public_ip NOT IN (SELECT public_ip FROM ({MAPPING_HISTORY_SQL})) THEN 'foreign'
+  ELSE 'no_session' END AS outcome, CASE WHEN subscribers = 1 THEN msisdn END AS msisdn, coalesce(subscribers, 0),
+  coalesce(sessions, 0), coalesce(weak_sessions, 0) FROM c LEFT JOIN f USING (report_id)"""

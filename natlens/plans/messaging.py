@@ -37,6 +37,12 @@ def cdc_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "nat_mappings_later"))
 
 
+def cdc_snapshot_diff_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same events for snapshots that are mostly equal: only ids in ranges whose digests differ are joined."""
+    return cdc.snapshot_diff_by_ranges(read_table(spark, tables_dir, "nat_mappings"),
+                                       read_table(spark, tables_dir, "nat_mappings_later"))
+
+
 def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.cdc_apply(read_table(spark, tables_dir, "nat_mappings"), _changes(spark, tables_dir))
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from natlens.functions.hours import PMAX, retention_cutoff, wanted_hours
 from natlens.operators import partitions as ops
 from natlens.operators import store
+from natlens.operators.lookups import session_find_msisdn
+from natlens.plans.lookups import DEFAULT_MSISDN
 from natlens.session import new_work_dir
 from natlens.sources import read_table
 
@@ -76,6 +78,13 @@ def session_hourly_store(spark: SparkSession, tables_dir: str, out_dir: str | No
     return store.read_hourly(spark, handle)
 
 
+def session_find_stored(spark: SparkSession, tables_dir: str, msisdn: str = DEFAULT_MSISDN, out_dir: str | None = None) -> DataFrame:
+    """All sessions of one subscriber, newest first, from an hourly store that is laid out for such lookups."""
+    path = out_dir or new_work_dir(spark, "sessions-by-subscriber")
+    handle = store.write_hourly(_sessions(spark, tables_dir), path, lookup="msisdn")
+    return session_find_msisdn(store.read_hourly(spark, handle), msisdn)
+
+
 def _validate_retention(retention_days: int) -> None:
     if retention_days < 0:
         raise ValueError("retention_days must be >= 0")

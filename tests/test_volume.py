@@ -43,3 +43,17 @@ def test_active_subscribers_are_close_to_exact_counts(spark, data_root, folder,
     for row in found:
         for estimate, true in zip((row.active_7d, row.active_30d), exact[row.end_date]):
             assert abs(estimate - true) <= max(2, 0.05 * true)
+
+
+def test_forecast_beats_repeating_last_week(spark, sf_mid, tmp_path):
+    rows = analytics.session_volume_forecast(spark, sf_mid, work_dir=str(tmp_path)).collect()
+    sites = {r.site for r in rows}
+    assert len(rows) == 168 * len(sites) == len({(r.site, r.hour) for r in rows}) and all(r.forecast >= 0 for r in rows)
+    true = dict(((site, hour), n) for site, hour, n in duckdb.sql(f"""
+        SELECT site, date_trunc('hour', end_time), count(*) FROM (SELECT DISTINCT * FROM '{sf_mid}/subscriber_sessions.parquet')
+        WHERE site IS NOT NULL GROUP BY ALL""").fetchall())
+    assert all(r.sessions == true.get((r.site, r.hour), 0) for r in rows)
+    plain = sum(abs(true.get((r.site, r.hour - dt.timedelta(days=7)), 0) - r.sessions) for r in rows)
+    report = spark.read.parquet(f"{tmp_path}/errors").first()
+    assert report.plain_error == plain and report.error == pytest.approx(sum(abs(r.forecast - r.sessions) for r in rows))
+    assert report.error <= 0.9 * plain
