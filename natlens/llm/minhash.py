@@ -35,6 +35,7 @@ from xxhash import xxh64_intdigest as digest
 
 from natlens.llm.words import split_words, steps
 from natlens.operators.components import connected_components
+from natlens.operators.joins import broadcast_if_small
 from natlens.session import new_work_dir
 
 #: Places of a signature, in bands of so many. Two sets of similarity 0.85 share no band with a chance of 0.00005.
@@ -324,7 +325,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, min_percent: int = 80) ->
         """The confirmed ones of `pairs`, which are stored first."""
         needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
         rows = stored(sets.select("content", "row").join(needed, "content"), f"{name}-rows")
-        texts = marked.select("row", "text").join(rows, "row").select("content", "text")
+        # The texts of these rows are few among all, and stay where they are unless the rows are too many to send out.
+        texts = marked.select("row", "text").join(broadcast_if_small(rows), "row").select("content", "text")
         return stored(confirmed(pairs, texts, shingle, min_percent), name)
 
     filed = stored(buckets(sets), "buckets")
