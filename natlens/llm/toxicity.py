@@ -95,10 +95,18 @@ def _learn_stems(folded: list[str], toxic: np.ndarray, explained: np.ndarray) ->
     than two stems explain so far; of equally good stems the longest is taken.
     A stem must be better than chance would make the best of all candidates.
     """
-    words = split_words(pa.array(folded, pa.string()))
-    plain = [re.sub(r"^\W+", "", word) for word in words.distinct.to_pylist()]
+    # Words are split and numbered in small steps, which keeps the Spark driver's memory low.
+    known: dict[str, int] = {}
+    words_of = []
+    for part in steps(pa.array(folded, pa.string()), 1 << 18):
+        words = split_words(part)
+        ids = np.fromiter((known.setdefault(word, len(known)) for word in words.distinct.to_pylist()), np.int32, len(words.distinct))
+        words_of += [np.unique(ids[words.ids[start:end]]) for start, end in zip(words.starts, words.starts[1:])]
+    plain = [re.sub(r"^\W+", "", word) for word in known]
+    del known
     in_toxic = np.zeros(len(plain), bool)
-    in_toxic[words.ids[np.repeat(toxic, np.diff(words.starts))]] = True
+    for text in np.flatnonzero(toxic).tolist():
+        in_toxic[words_of[text]] = True
     number: dict[str, int] = {}
     for place in np.flatnonzero(in_toxic).tolist():
         for size in STEMS:
@@ -106,8 +114,8 @@ def _learn_stems(folded: list[str], toxic: np.ndarray, explained: np.ndarray) ->
                 number.setdefault(plain[place][:size], len(number))
     names, width = list(number), max(1, len(number))
     clean, pairs = np.zeros(width, np.int64), []
-    for text, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
-        own = {number.get(plain[i][:size]) for i in np.unique(words.ids[start:end]).tolist() for size in STEMS
+    for text, own_words in enumerate(words_of):
+        own = {number.get(plain[i][:size]) for i in own_words.tolist() for size in STEMS
                if size <= len(plain[i])} - {None}
         own = np.fromiter(own, np.int32, len(own))
         if toxic[text]:
