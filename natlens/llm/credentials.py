@@ -9,6 +9,8 @@ would. A costly value is a real secret; a cheap one is a placeholder or prose.
 """
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -102,11 +104,15 @@ def secrets(text: str, min_cost: float) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(hint in low for hint in CONTEXT_HINTS):
+        # The spans so far by start, with the furthest end up to each.
+        starts = sorted(a for _, a, _ in found)
+        ends = list(accumulate((b for _, _, b in sorted(found, key=lambda span: span[1])), max))
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             if m.lastindex > 2:  # without quotes around it, a value may be followed by punctuation
                 end = start + len(text[start:end].rstrip(".)!?"))
-            known = any(a <= start and end <= b for _, a, b in found)
+            before = bisect_right(starts, start)
+            known = before > 0 and end <= ends[before - 1]
             if end - start >= 6 and not known and guess_cost(text[start:end]) >= min_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

@@ -14,6 +14,8 @@ weight is the log ratio of its rates in toxic and in clean words.
 
 import re
 import unicodedata
+from bisect import bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -78,7 +80,10 @@ def hits(folded: str, terms: ahocorasick.Automaton) -> list[int]:
                 spared.append((start, end))
             else:
                 found[start] = number
-    return [number for start, number in found.items() if not any(a <= start <= b for a, b in spared)]
+    # Phrases by start, with the furthest end up to each.
+    starts, ends = sorted(a for a, _ in spared), list(accumulate((b for _, b in sorted(spared)), max))
+    before = [bisect_right(starts, start) for start in found]
+    return [number for (start, number), i in zip(found.items(), before) if not i or ends[i - 1] < start]
 
 
 def density(texts: list[str], model: Model, terms: ahocorasick.Automaton) -> np.ndarray:

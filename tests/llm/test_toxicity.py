@@ -28,6 +28,12 @@ def made_up(draw, stem, toxic):
     return " ".join(words)
 
 
+def test_long_text_full_of_exception_phrases():
+    terms = toxicity.automaton(["trash", "scum"], ("trash can", "can trash can"))
+    assert toxicity.hits("a trash can, " * 200_000 + "trash", terms) == [0]
+    assert toxicity.hits("can trash can trash scum can trash", terms) == [0, 1, 0]
+
+
 def test_stems_of_another_language_are_learned():
     draw = random.Random(5)
     texts = [(made_up(draw, "brakz", toxic), toxic) for toxic in [1] * 60 + [0] * 200]
