@@ -60,6 +60,51 @@ def test_an_edited_passage_that_many_documents_share_is_found_in_all(spark):
     assert decontamination.without_contamination(table, bench).count() == 0
 
 
+def edit(draw, item, edits):
+    text = [[w] for w in item]
+    for _ in range(edits):
+        at, kind = draw.randrange(len(text)), draw.randrange(4)
+        text[at] = [words(draw, 1), [], text[at] + words(draw, 1), text[at] + words(draw, 2)][kind]
+    return [w for part in text for w in part]
+
+
+def test_all_copies_above_the_limit_are_found_as_by_aligning_everything(spark):
+    draw = random.Random(8)
+    phrase = words(draw, 4)  # many items share it
+    common = words(draw, 30)
+    items = [phrase + [draw.choice(common) if draw.random() < 0.3 else words(draw, 1)[0] for _ in range(draw.randrange(3, 40))]
+             for _ in range(60)]
+    docs = [words(draw, 25) + edit(draw, item, round(len(item) * share)) + phrase + words(draw, draw.randrange(30))
+            for item in items for share in (0.2, 0.3, 0.35, 0.4, 0.5)]
+    docs += [[w if i % 3 != 1 else "other" for i, w in enumerate(item)] for item in items]
+    docs += [[x for w in item for x in (w, "and")][:-1] for item in items]
+    number = {}
+    coded = [np.array([number.setdefault(w, len(number)) for w in doc]) for doc in docs]
+    wide = np.full((len(docs), max(map(len, docs))), -1)
+    for row, doc in zip(wide, coded):
+        row[:len(doc)] = doc
+    want = {}
+    for i, item in enumerate(items):
+        left = np.tile([number.setdefault(w, len(number)) for w in item], (len(docs), 1))
+        want |= {(doc, i): score for doc, score in enumerate((decontamination.align(left, wide) / len(item)).tolist())
+                 if score >= 0.5}
+    near = sum(score < 0.6 for score in want.values())
+    assert near > 100
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.contamination(table, bench).collect()}
+    assert found == want
+
+
+def test_a_phrase_of_many_items_proposes_none_of_them():
+    draw = random.Random(9)
+    phrase = ["which", "of", "the", "following"]
+    items = decontamination.index_items(list(range(500)), [" ".join(phrase + words(draw, 20)) for _ in range(500)])
+    number = {w: i for i, w in enumerate(items.vocabulary.to_pylist())}
+    text = np.array([number[w] for w in phrase] * 1000)
+    assert len(decontamination._places(items, text, np.array([0, len(text)]))[0]) == 0
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark):
     draw = random.Random(4)
     items = [" ".join(words(draw, 20)) for _ in range(12)]
