@@ -118,30 +118,35 @@ def _learn_stems(folded: list[str], toxic: np.ndarray, explained: np.ndarray) ->
             if size <= len(plain[place]):
                 number.setdefault(plain[place][:size], len(number))
     names, width = list(number), max(1, len(number))
-    clean, pairs = np.zeros(width, np.int64), []
+    explained, learned = np.where(explained, 2, 0), []
+    # Texts with each stem: clean ones, and toxic ones that are not explained yet.
+    clean, seen = np.zeros(width, np.int64), np.zeros(width, np.int64)
+    toxic_texts, stems = np.flatnonzero(toxic), []
     for text, own_words in enumerate(words_of):
         own = {number.get(plain[i][:size]) for i in own_words.tolist() for size in STEMS
                if size <= len(plain[i])} - {None}
         own = np.fromiter(own, np.int32, len(own))
         if toxic[text]:
-            pairs.append(np.stack([np.full(len(own), text, np.int32), own]))
+            stems.append(own)
+            seen[own] += explained[text] < 2
         else:
             clean[own] += 1
-    text_of, stems = np.concatenate(pairs, axis=1)
+    starts = np.cumsum([0, *map(len, stems)])
+    stems = np.concatenate(stems)
     length = np.array([len(name) for name in names] or [0])
-    explained, learned = np.where(explained, 2, 0), []
+    free = np.ones(width, bool)
     while len(names):
-        left = toxic & (explained < 2)
-        seen = np.bincount(stems[left[text_of]], minlength=width)
-        expected = clean * left.sum() / (~toxic).sum() + 0.5
-        gain = np.where(seen > expected, seen * np.log(np.maximum(seen, 1) / expected) - seen + expected, 0)
+        expected = clean * (toxic & (explained < 2)).sum() / (~toxic).sum() + 0.5
+        gain = np.where(free & (seen > expected), seen * np.log(np.maximum(seen, 1) / expected) - seen + expected, 0)
         best = int(np.lexsort((length, gain))[-1])
         if gain[best] < np.log(width / 0.05):
             break
         learned.append(names[best])
-        explained[text_of[stems == best]] += 1
-        related = np.array([name.startswith(names[best]) or names[best].startswith(name) for name in names])
-        stems, text_of = stems[~related[stems]], text_of[~related[stems]]
+        for row in (np.searchsorted(starts, np.flatnonzero(stems == best), side="right") - 1).tolist():
+            explained[toxic_texts[row]] += 1
+            if explained[toxic_texts[row]] == 2:
+                seen[stems[starts[row]:starts[row + 1]]] -= 1
+        free &= [not (name.startswith(names[best]) or names[best].startswith(name)) for name in names]
     return learned
 
 
