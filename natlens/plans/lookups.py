@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natlens.functions.ipaddr import check_ip_parameter
 from natlens.operators import lookups as ops
+from natlens.operators.mapping_store import find_by_address, write_by_address
 from natlens.plans.sqltext import ip_decode_sql
+from natlens.session import new_work_dir
 from natlens.sources import read_table
 
 DEFAULT_PRIVATE_IP = "10.255.255.1"
@@ -36,6 +38,24 @@ def cgnat_find_public(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_PU
     return ops.cgnat_find_public(read_table(spark, tables_dir, "nat_mappings"), ip)
 
 
+def cgnat_find_private_stored(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_PRIVATE_IP,
+                              out_dir: str | None = None) -> DataFrame:
+    """Mappings of one private address, from a store sorted by it; written first, for any number of lookups."""
+    check_ip_parameter(ip)
+    path = out_dir or new_work_dir(spark, "mappings-by-address")
+    write_by_address(read_table(spark, tables_dir, "nat_mappings"), path, ("private_ip",))
+    return find_by_address(spark, path, "private_ip", ip)
+
+
+def cgnat_find_public_stored(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_PUBLIC_IP,
+                             out_dir: str | None = None) -> DataFrame:
+    """Mappings that share one public address, in port order, from a store sorted by it."""
+    check_ip_parameter(ip)
+    path = out_dir or new_work_dir(spark, "mappings-by-address")
+    write_by_address(read_table(spark, tables_dir, "nat_mappings"), path, ("public_ip",))
+    return find_by_address(spark, path, "public_ip", ip).orderBy("start_port", "id")
+
+
 def whitelist_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.whitelist_list(read_table(spark, tables_dir, "msisdn_whitelist"))
 

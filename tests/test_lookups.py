@@ -9,6 +9,8 @@ CASES = [
     (L.cgnat_list, L.CGNAT_LIST_SQL, True),
     (L.cgnat_find_private, L.CGNAT_FIND_PRIVATE_SQL, False),
     (L.cgnat_find_public, L.CGNAT_FIND_PUBLIC_SQL, False),
+    (L.cgnat_find_private_stored, L.CGNAT_FIND_PRIVATE_SQL, False),
+    (L.cgnat_find_public_stored, L.CGNAT_FIND_PUBLIC_SQL, True),
     (L.whitelist_list, L.WHITELIST_LIST_SQL, True),
     (L.whitelist_check, L.WHITELIST_CHECK_SQL, True),
     (L.whitelist_count, L.WHITELIST_COUNT_SQL, True),

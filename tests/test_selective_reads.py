@@ -1,9 +1,11 @@
 """Jobs that read or shuffle only the part of a table that matters: subscriber lookups and snapshot comparison."""
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from natlens.operators import cdc, lookups, store
+from natlens.functions.ipaddr import ip_is_v4
+from natlens.operators import cdc, lookups, mapping_store, store
 from natlens.sources import read_table
 
 
@@ -44,6 +46,26 @@ def test_a_lookup_in_the_store_reads_few_rows_and_loses_none(spark, sf_mid, tmp_
         assert msisdn == counts[40][0] or scanned_rows(found) < 0.05 * total
 
 
+@pytest.mark.parametrize("side, search", [("private_ip", lookups.cgnat_find_private), ("public_ip", lookups.cgnat_find_public)])
+def test_an_address_lookup_in_the_store_reads_few_mappings_and_loses_none(spark, sf_mid, tmp_path, side, search):
+    # Half of the mappings get one common address, in two of its byte forms.
+    common = F.when(F.col("id") % 4 == 0, F.lit(b"10.9.9.99")).when(F.col("id") % 4 == 1, F.lit(bytes([10, 9, 9, 99])))
+    mappings = read_table(spark, sf_mid, "nat_mappings").withColumn(side, F.coalesce(common, side)).cache()
+    path = str(tmp_path / "store")
+    mapping_store.write_by_address(mappings, path)
+    total = mappings.count()
+    usual = [r[0] for r in lookups.cgnat_rows(mappings).where(ip_is_v4(side)).groupBy(side).count()
+             .orderBy("count", side).limit(3).collect()]
+    for ip in [*usual, "10.9.9.99", "203.0.113.77", "2001:db8::1"]:
+        found = mapping_store.find_by_address(spark, path, side, ip)
+        rows = found.collect()
+        assert sorted(rows) == sorted(search(mappings, ip).collect())
+        assert scanned_rows(found) < len(rows) + 0.1 * total
+    assert len(mapping_store.find_by_address(spark, path, side, "10.9.9.99").inputFiles()) > 8
+    with pytest.raises(ValueError):
+        mapping_store.find_by_address(spark, path, side, "10.9.9.099")
+
+
 def test_range_digests_find_every_change_and_skip_equal_ranges(spark, sf_mid):
     before = read_table(spark, sf_mid, "nat_mappings")
     some = F.col("id") % 701
