@@ -95,11 +95,13 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     within_one = F.array(*[F.lit(mask).cast("bigint") for mask in [0, *(1 << bit for bit in range(32))]])
     mark = F.col("fingerprint")
+    # Fingerprints are few bytes but become 66 rows each. So the join below is kept from broadcasting them, for which
+    # their size before filing would speak.
     filed = marks.select("fingerprint", F.posexplode(F.array(mark.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(mark, 32))))
     filed = filed.select("fingerprint", F.explode(F.transform(within_one, lambda m: F.col("col").bitwiseXOR(m) * 2
                                                               + F.col("pos"))).alias("file"))
     sizes = filed.groupBy("file").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = filed.join(sizes, "file")
+    shared = filed.hint("merge").join(sizes, "file")
     # A file of several blocks compares each block with itself and with every other one. Blocks are dealt out first,
     # so that neither their copies nor their comparisons stay with the task that counted the file.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")

@@ -76,3 +76,13 @@ def test_one_doc_id_for_two_texts_loses_no_group(spark):
 def test_distance_beyond_the_index_is_refused(odd_docs):
     with pytest.raises(ValueError):
         simhash.near_duplicates(odd_docs, max_bits=5)
+
+
+def test_filing_stays_out_of_broadcasts(spark, capsys):
+    # Few bytes before filing, 66 times as many rows after it: a size estimate made before would allow a broadcast.
+    marks = spark.range(2000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint").distinct()
+    links = simhash.near_links(marks)
+    assert len({frozenset(link) for link in links.collect()}) == 1000
+    links.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final and "Broadcast" not in final
