@@ -95,8 +95,9 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     within_one = F.array(*[F.lit(mask).cast("bigint") for mask in [0, *(1 << bit for bit in range(32))]])
     mark = F.col("fingerprint")
-    # Fingerprints are few bytes but become 66 rows each. So the join below is kept from broadcasting them, for which
-    # their size before filing would speak.
+    # Fingerprints are few bytes but become 66 rows each. So they are dealt out to all tasks first, and the join below
+    # is kept from broadcasting them, for which their size before filing would speak.
+    marks = marks.repartition(int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     filed = marks.select("fingerprint", F.posexplode(F.array(mark.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(mark, 32))))
     filed = filed.select("fingerprint", F.explode(F.transform(within_one, lambda m: F.col("col").bitwiseXOR(m) * 2
                                                               + F.col("pos"))).alias("file"))
