@@ -121,12 +121,11 @@ def session_wl_audit(sessions: DataFrame, whitelist: DataFrame) -> DataFrame:
     return drift.select("id", "session_id", "msisdn", "end_time", "wl_status", "whitelisted_now")
 
 
-def _addressed_sessions(sessions: DataFrame) -> DataFrame:
-    """Distinct sessions that have a public address and ports, with the address decoded."""
-    base = (sessions.where(F.col("public_ip").isNotNull() & F.col("start_port").isNotNull()
-                           & F.col("end_port").isNotNull())
-            .select("id", "end_time", "public_ip", "start_port", "end_port", "start_time", "msisdn", "session_id"))
-    return distinct_sessions(base).withColumn("public_ip", ip_decode("public_ip"))
+def _addressed(sessions: DataFrame) -> DataFrame:
+    """Sessions that have a public address and ports, copies included, with the address decoded."""
+    return (sessions.where("public_ip is not null and start_port is not null and end_port is not null")
+            .select("id", "end_time", ip_decode("public_ip").alias("public_ip"), "start_port", "end_port", "start_time",
+                    "msisdn", "session_id"))
 
 
 def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096,
@@ -157,7 +156,7 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
     def units(ts: str) -> Column:
         return F.floor(epoch_units(F.col(ts)) / F.lit(grain_seconds)).cast("bigint")
 
-    base = _addressed_sessions(sessions).checkpoint()
+    base = distinct_sessions(_addressed(sessions)).checkpoint()
     if probes is None:
         probes = base.select(F.col("id").alias("probe_id"), "public_ip", F.col("start_port").alias("port"),
                              F.col("end_time").alias("at"))
@@ -192,18 +191,21 @@ def session_attribution_window(sessions: DataFrame, reports: DataFrame) -> DataF
     intervals are closed, and one that ends before it starts matches nothing.
     Sessions and reports are filed under every hour they touch and meet by
     (address, hour). A pair counts in the first hour that both touch, so it is
-    found once, and even a busy address compares only what shares an hour.
+    found once, and even a busy address compares only what shares an hour. Copies
+    of a session are dropped from the few pairs found, not from all sessions.
     """
     def hours(start: str, end: str) -> Column:
         first, last = (F.date_trunc("hour", F.col(c)).cast("timestamp_ntz") for c in (start, end))
         return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour")
 
-    held = _addressed_sessions(sessions).where("start_time <= end_time")
+    held = _addressed(sessions).where("start_time <= end_time")
     asked = reports.select("report_id", "public_ip", "port", "from_time", "to_time").where("from_time <= to_time").distinct()
+    # A report of a week becomes 169 rows. The planner does not foresee that and would broadcast them all.
     pairs = held.select("*", hours("start_time", "end_time")).join(
-        asked.select("*", hours("from_time", "to_time")), ["public_ip", "hour"])
+        asked.select("*", hours("from_time", "to_time")).hint("merge"), ["public_ip", "hour"])
     overlap_start, overlap_end = F.greatest("start_time", "from_time"), F.least("end_time", "to_time")
     return (pairs.where(F.col("port").between(F.col("start_port"), F.col("end_port")) & (overlap_start <= overlap_end)
                         & (F.col("hour") == F.date_trunc("hour", overlap_start).cast("timestamp_ntz")))
+            .distinct()
             .select("report_id", "id", "session_id", "msisdn", "start_time", "end_time",
                     overlap_start.alias("overlap_start"), overlap_end.alias("overlap_end")))
