@@ -65,12 +65,15 @@ def session_mapping_audit(sessions: DataFrame, history: DataFrame) -> DataFrame:
 
     `history` is the result of :func:`mapping_history`. mapped tells whether any
     mapping of the session's private address was in force at that moment.
-    Sessions without a public address or ports are left out.
+    Sessions without a public address or ports are left out. All sessions move
+    once, to the mappings of their private address; only those that disagree are
+    made distinct, stored and looked at again.
     """
-    logged = (distinct_sessions(sessions.where("public_ip is not null and start_port is not null and end_port is not null")
-                                .select("id", "session_id", "msisdn", "end_time", "private_ip", "public_ip",
-                                        "start_port", "end_port"))
-              .withColumn("private_ip", ip_decode("private_ip")).withColumn("public_ip", ip_decode("public_ip")))
+    logged = (sessions.where("public_ip is not null and start_port is not null and end_port is not null")
+              .select("id", "session_id", "msisdn", "end_time", ip_decode("private_ip").alias("private_ip"),
+                      ip_decode("public_ip").alias("public_ip"), "start_port", "end_port"))
+    # Stored mappings are packed tightly; going by their size there, the planner would broadcast far too many.
+    history = history.hint("merge")
 
     def in_force(session: str, mapping: str) -> Column:
         at = F.col(f"{session}.end_time")
@@ -80,8 +83,8 @@ def session_mapping_audit(sessions: DataFrame, history: DataFrame) -> DataFrame:
 
     agrees = ((F.col("s.public_ip") == F.col("m.public_ip")) & (F.col("m.start_port") <= F.col("s.start_port"))
               & (F.col("s.end_port") <= F.col("m.end_port")))
-    odd = logged.alias("s").join(history.alias("m"), in_force("s", "m") & agrees, "left_anti")
-    # Few sessions are left here; periods of one address may overlap, so each session is kept once.
+    odd = distinct_sessions(logged.alias("s").join(history.alias("m"), in_force("s", "m") & agrees, "left_anti")).checkpoint()
+    # Periods of one address may overlap, so each session is kept once.
     found = odd.alias("o").join(history.alias("h"), in_force("o", "h"), "left_semi").select("id", "end_time").distinct()
     return (odd.join(found.withColumn("mapped", F.lit(True)), ["id", "end_time"], "left")
             .select("id", "session_id", "msisdn", "end_time", "private_ip", "public_ip", "start_port", "end_port",

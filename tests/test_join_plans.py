@@ -5,6 +5,7 @@ from datetime import datetime as time
 import pytest
 
 from natlens.operators.bulk import session_attribution_window
+from natlens.operators.history import session_mapping_audit
 
 HISTORY = ("id long, private_ip string, public_ip string, start_port int, end_port int, "
            "valid_from timestamp_ntz, valid_to timestamp_ntz")
@@ -40,3 +41,10 @@ def test_hours_of_reports_are_not_broadcast(sessions, reports, capsys):
     found = session_attribution_window(sessions, reports)
     assert [(r.report_id, r.id, r.overlap_start) for r in found.collect()] == [(1, 0, time(2026, 3, 2, 10, 30))]
     assert "Broadcast" not in plan_of(found, capsys)
+
+
+def test_audit_reads_all_sessions_once(sessions, history, capsys):
+    odd = session_mapping_audit(sessions, history)
+    assert [(r.id, r.start_port, r.mapped) for r in odd.collect()] == [(0, 100, True)]
+    # Only the stored sessions that disagree are looked at again.
+    assert "Range (" not in plan_of(odd, capsys)
