@@ -42,20 +42,21 @@ def abuse_report_answers(reports: DataFrame, sessions: DataFrame, weak: DataFram
     :func:`session_mapping_audit`, `history` that of :func:`mapping_history`.
     outcome is the first that applies: identified (one subscriber), ambiguous
     (several), invalid (the period ends before it starts), foreign (the address
-    was never in a mapping), no_session.
+    was never in a mapping), no_session. Every table here grows with the input,
+    so none is broadcast.
     """
     complaints = (reports.groupBy("public_ip", "port", "from_time", "to_time")
                   .agg(F.min("report_id").alias("report_id"), F.count(F.lit(1)).alias("reports"))).checkpoint()
     held = session_attribution_window(sessions, complaints.drop("reports")).select("report_id", "id", "end_time", "msisdn")
-    doubtful = weak.select("id", "end_time", F.lit(1).alias("weak"))
+    doubtful = weak.select("id", "end_time", F.lit(1).alias("weak")).hint("merge")
     found = held.join(doubtful, ["id", "end_time"], "left").groupBy("report_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.count("weak").alias("weak_sessions"),
         F.countDistinct("msisdn").alias("subscribers"), F.min("msisdn").alias("msisdn"))
-    own = history.select("public_ip", F.lit(True).alias("own")).distinct()
+    own = history.select("public_ip", F.lit(True).alias("own")).distinct().hint("merge")
     outcome = (F.when(F.col("subscribers") == 1, "identified").when(F.col("subscribers") > 1, "ambiguous")
                .when(F.col("from_time") > F.col("to_time"), "invalid").when(F.col("own").isNull(), "foreign").otherwise("no_session"))
     numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("subscribers", "sessions", "weak_sessions")]
-    return (complaints.join(found, "report_id", "left").join(own, "public_ip", "left")
+    return (complaints.join(found.hint("merge"), "report_id", "left").join(own, "public_ip", "left")
             .select("report_id", "reports", outcome.alias("outcome"),
                     F.when(F.col("subscribers") == 1, F.col("msisdn")).alias("msisdn"), *numbers))
 

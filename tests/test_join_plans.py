@@ -5,7 +5,7 @@ from datetime import datetime as time
 import pytest
 
 from natlens.operators.bulk import session_attribution_window
-from natlens.operators.history import session_mapping_audit
+from natlens.operators.history import abuse_report_answers, session_mapping_audit
 
 HISTORY = ("id long, private_ip string, public_ip string, start_port int, end_port int, "
            "valid_from timestamp_ntz, valid_to timestamp_ntz")
@@ -48,3 +48,10 @@ def test_audit_reads_all_sessions_once(sessions, history, capsys):
     assert [(r.id, r.start_port, r.mapped) for r in odd.collect()] == [(0, 100, True)]
     # Only the stored sessions that disagree are looked at again.
     assert "Range (" not in plan_of(odd, capsys)
+
+
+def test_answers_broadcast_no_table(sessions, reports, history, capsys):
+    answers = abuse_report_answers(reports, sessions, session_mapping_audit(sessions, history), history)
+    assert sorted((r.report_id, r.outcome, r.msisdn, r.weak_sessions) for r in answers.collect()) == [
+        (1, "identified", "m0", 1), (2, "no_session", None, 0)]
+    assert "Broadcast" not in plan_of(answers, capsys)
