@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natlens.functions.ipaddr import ip_decode
-from natlens.operators.joins import (broadcast_if_small, bucket_of, dyadic_cover, dyadic_depth, epoch_units,
-                                     explode_buckets)
+from natlens.operators.attribution import RESOLVED, resolve
+from natlens.operators.joins import broadcast_if_small, dyadic_cover, epoch_units
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
@@ -128,8 +128,7 @@ def _addressed(sessions: DataFrame) -> DataFrame:
                     "msisdn", "session_id"))
 
 
-def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, port_bucket: int = 4096,
-                        grain_seconds: int = 60) -> DataFrame:
+def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, grain_seconds: int = 21_600) -> DataFrame:
     """Resolve (public address, port, instant) probes to the sessions that held them.
 
     `probes` has columns probe_id, public_ip (decoded text), port, at; by
@@ -139,49 +138,47 @@ def session_attribution(sessions: DataFrame, probes: DataFrame | None = None, po
     distinct probe: matches, and msisdn and session_id of the match with the
     latest start_time (smallest id on ties).
 
-    The distinct sessions are stored once and then joined in two steps:
-
-    1. port: probes meet the distinct port blocks of their address through a
-       port-bucketed equi-join (blocks are few per address);
-    2. time, in units of `grain_seconds`: the units that lie wholly within a
-       session are covered by aligned power-of-two buckets
-       (:func:`dyadic_cover`), and each bucket of a port block is reduced to its
-       number of sessions and the latest one. So a probe meets one row per
-       level, however many sessions are open. Only sessions that start or end
-       in the probe's own unit are tested one by one.
+    Time is cut into parts of `grain_seconds`. Probes and sessions move once, to
+    the parts of their address in which they lie, start or end, and each part is
+    counted in one pass over time (:mod:`natlens.operators.attribution`). Parts
+    that lie wholly within a session are covered by aligned power-of-two buckets
+    (:func:`dyadic_cover`), reduced to one row per port block, so a session of
+    any length takes few rows.
     """
     if grain_seconds < 1:
         raise ValueError("grain_seconds must be >= 1")
 
-    def units(ts: str) -> Column:
+    def part(ts: str) -> Column:
         return F.floor(epoch_units(F.col(ts)) / F.lit(grain_seconds)).cast("bigint")
 
-    base = distinct_sessions(_addressed(sessions)).checkpoint()
+    base = _addressed(sessions)
     if probes is None:
         probes = base.select(F.col("id").alias("probe_id"), "public_ip", F.col("start_port").alias("port"),
                              F.col("end_time").alias("at"))
-    block, place = ["public_ip", "start_port", "end_port"], ["level", "bucket"]
-    held = (base.where("start_time <= end_time").withColumn("lo", units("start_time")).withColumn("hi", units("end_time"))
-            .withColumn("latest", F.struct("start_time", (-F.col("id")).alias("order"), "msisdn", "session_id")))
-    inner = (held.where("hi - lo > 1").select(*block, "latest", F.explode(dyadic_cover(F.col("lo") + 1, F.col("hi") - 1)).alias("d"))
-             .groupBy(*block, "d.level", "d.bucket").agg(F.count(F.lit(1)).alias("n"), F.max("latest").alias("latest")))
-    edges = held.select(*block, F.lit(-1).alias("level"), F.explode(F.array_distinct(F.array("lo", "hi"))).alias("bucket"),
-                        F.lit(1).cast("bigint").alias("n"), "latest", "start_time", "end_time")
-    blocks = (held.groupBy(*block).agg(F.max(dyadic_depth(F.col("lo"), F.col("hi"))).alias("depth"))
-              .withColumn("ports", F.explode(explode_buckets(F.col("start_port"), F.col("end_port"), port_bucket))))
-
-    asked = (probes.withColumn("ports", bucket_of(F.col("port"), port_bucket)).join(blocks, ["public_ip", "ports"])
-             .where(F.col("port").between(F.col("start_port"), F.col("end_port")))
-             .select("probe_id", "port", "at", *block, F.explode(F.sequence(F.lit(-1), F.col("depth"))).alias("level"))
-             .withColumn("bucket", F.call_function("shiftright", units("at"), F.greatest("level", F.lit(0)))))
-    open_then = F.col("start_time").isNull() | F.col("at").between(F.col("start_time"), F.col("end_time"))
-    found = asked.join(edges.unionByName(inner, allowMissingColumns=True), [*block, *place]).where(open_then)
-    probe = ["probe_id", "public_ip", "port", "at"]
-    # Each probe takes part without a match too, so that none is lost.
-    return (found.select(*probe, "n", "latest")
-            .unionByName(probes.select(*probe, F.lit(0).cast("bigint").alias("n")), allowMissingColumns=True)
-            .groupBy(*probe).agg(F.sum("n").alias("matches"), F.max("latest").alias("latest"))
-            .select(*probe, "matches", "latest.msisdn", "latest.session_id"))
+    asked = probes.select("public_ip", part("at").alias("part"), F.col("probe_id").cast("bigint"), F.col("port").cast("int"),
+                          F.col("at").cast("timestamp_ntz"))
+    block, latest = ["public_ip", "start_port", "end_port"], ["start_time", "order", "msisdn", "session_id", "end_time"]
+    held = (base.where("public_ip is not null and start_time <= end_time")
+            .select(*block, "start_time", (-F.col("id")).alias("order"), "msisdn", "session_id", "end_time",
+                    part("start_time").alias("lo"), part("end_time").alias("hi")))
+    edges = held.select(F.explode(F.array_distinct(F.array("lo", "hi"))).alias("part"), *block, *latest,
+                        F.lit(1).cast("bigint").alias("sessions"))
+
+    # Few sessions last so long that whole parts lie within them.
+    inner = (held.where("hi - lo > 1").distinct()
+             .select(*block, F.struct(*latest).alias("latest"), F.explode(dyadic_cover(F.col("lo") + 1, F.col("hi") - 1)).alias("d"))
+             .groupBy(*block, "d.level", "d.bucket").agg(F.count(F.lit(1)).alias("sessions"), F.max("latest").alias("latest"))
+             .checkpoint())
+    depth = inner.groupBy("public_ip").agg(F.max("level").alias("depth"))
+    spanned = (asked.select("public_ip", "part").distinct().join(depth, "public_ip")
+               .select("public_ip", "part", F.explode(F.sequence(F.lit(0), F.col("depth"))).alias("level"))
+               .withColumn("bucket", F.call_function("shiftright", "part", "level"))
+               .join(inner, ["public_ip", "level", "bucket"]).select("part", *block, "latest.*", "sessions"))
+
+    # Copies of a session or probe meet in one part, and are dropped there.
+    filed = edges.unionByName(spanned).unionByName(asked, allowMissingColumns=True).repartition("public_ip", "part").distinct()
+    return (filed.sortWithinPartitions("public_ip", "part", "start_time", "order", "msisdn", "session_id")
+            .mapInArrow(resolve, RESOLVED))
 
 
 def session_attribution_window(sessions: DataFrame, reports: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime as time
 
 import pytest
 
-from natlens.operators.bulk import session_attribution_window
+from natlens.operators.bulk import session_attribution, session_attribution_window
 from natlens.operators.history import abuse_report_answers, session_mapping_audit
 
 HISTORY = ("id long, private_ip string, public_ip string, start_port int, end_port int, "
@@ -43,6 +43,47 @@ def test_hours_of_reports_are_not_broadcast(sessions, reports, capsys):
     assert "Broadcast" not in plan_of(found, capsys)
 
 
+def rows_moved(df):
+    """Rows written to shuffles by running `df`."""
+    def below(node):
+        children = node.children()
+        written = node.metrics().get("shuffleRecordsWritten")
+        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_attribution_moves_each_session_and_probe_once(spark):
+    """200 made-up sessions of 100 minutes, one a minute on one address, all within six hours."""
+    start = "timestamp_ntz '2026-03-02 12:00:00' + make_interval(0, 0, 0, 0, 0, int(id))"
+    sessions = spark.range(200).selectExpr(
+        "id", "'s' || id AS session_id", "'m' || id AS msisdn", "binary('100.64.0.1') AS public_ip", "100 AS start_port",
+        "199 AS end_port", f"{start} AS start_time", f"{start} + INTERVAL 100 MINUTE AS end_time")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = session_attribution(sessions)
+        assert 400 <= rows_moved(found) < 500
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r.probe_id: r.matches for r in found.collect()} == {i: min(101, 200 - i) for i in range(200)}
+
+
+def test_attribution_spans_parts_and_counts_copies_once(spark):
+    """Made-up sessions of days around short ones, on overlapping port blocks, some stored or asked twice."""
+    rows = [(1, 100, 299, time(2026, 3, 1), time(2026, 3, 9)), (2, 100, 199, time(2026, 3, 2), time(2026, 3, 8)),
+            (3, 200, 299, time(2026, 3, 4, 11), time(2026, 3, 4, 13)), (3, 200, 299, time(2026, 3, 4, 11), time(2026, 3, 4, 13)),
+            (4, 299, 100, time(2026, 3, 1), time(2026, 3, 9))]
+    sessions = spark.createDataFrame(rows, "id long, start_port int, end_port int, start_time timestamp_ntz, end_time timestamp_ntz")
+    sessions = sessions.selectExpr("*", "'s' || id AS session_id", "'m' || id AS msisdn", "binary('100.64.0.1') AS public_ip")
+    asked = [(1, "100.64.0.1", 150, time(2026, 3, 4, 12)), (1, "100.64.0.1", 150, time(2026, 3, 4, 12)),
+             (2, "100.64.0.1", 250, time(2026, 3, 4, 12)), (3, "100.64.0.1", 250, time(2026, 3, 5)),
+             (4, "100.64.0.1", 300, time(2026, 3, 5)), (5, None, 150, time(2026, 3, 5)), (6, "100.64.0.1", None, time(2026, 3, 5))]
+    probes = spark.createDataFrame(asked, "probe_id long, public_ip string, port int, at timestamp_ntz")
+    found = sorted((r.probe_id, r.matches, r.session_id) for r in session_attribution(sessions, probes).collect())
+    assert found == [(1, 2, "s2"), (2, 2, "s3"), (3, 1, "s1"), (4, 0, None), (5, 0, None), (6, 0, None)]
+
+
 def test_audit_reads_all_sessions_once(sessions, history, capsys):
     odd = session_mapping_audit(sessions, history)
     assert [(r.id, r.start_port, r.mapped) for r in odd.collect()] == [(0, 100, True)]
