@@ -15,12 +15,11 @@ somebody's neighbour; its own class comes from all its neighbours like any other
 and the final transitions count every word in its own class. So a sweep shuffles two bytes for each occurrence of a
 rare word and one row of sums for each frequent word and task, and no pairs of
 words. The counts and classes of rare words are never collected: in scoring, their
-occurrences meet them in a join.
+occurrences meet them in a join. Texts are read in stretches of some megabytes, in
+which each distinct word is looked up once.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -30,12 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natlens.llm.words import steps, sums
+from natlens.llm.words import Words, split_words, steps, sums
 from natlens.session import new_work_dir
 
 #: Words that tasks hold with their counts; words that are clustered first; classes; kinds of word endings.
 FREQUENT, CLUSTERED, CLASSES, ENDINGS = 100_000, 500, 40, 32
-#: Distinct words that a task counts before it passes its counts on.
+#: Bytes of text in which each distinct word is looked up once; a longer single text makes a stretch of its own.
+STRETCH = 8 << 20
+#: Neighbour counts that a task sums up before it passes them on.
 HELD = 500_000
 ADDED = 0.5
 #: Sweeps over all words.
@@ -63,44 +64,48 @@ def ending(word: bytes) -> int:
     return crc32(word[-2:]) % ENDINGS
 
 
-def _tokens(texts: pa.Array) -> list[list[bytes]]:
-    return [text.encode().lower().split() for text in texts.to_pylist()]
+def _words(texts: pa.Array) -> Words:
+    """The words of each text with A to Z in lower case; distinct ones as bytes."""
+    words = split_words(pc.ascii_lower(texts))
+    return words._replace(distinct=words.distinct.cast(pa.binary()))
+
+
+def _in_a_row(values: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """One value per word of all texts, with `end` before, between and after the texts, and the place of each word."""
+    at = np.arange(len(values)) + np.repeat(np.arange(1, len(starts)), np.diff(starts))
+    row = np.full(len(values) + len(starts), end)
+    row[at] = values
+    return row, at
+
+
+def _joined(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The items of `values` as binary values; `sizes` are their numbers of items."""
+    offsets = np.append(0, np.cumsum(sizes * values.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, count) over the column text; words are bytes, lower-cased A to Z. Counted in the tasks before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
         for batch in batches:
-            for part in steps(batch.column(0)):
-                for words in _tokens(part):
-                    held.update(words)
-                if len(held) > HELD:
-                    yield _counted(held)
-                    held.clear()
-        yield _counted(held)
+            for part in steps(batch.column(0), STRETCH):
+                words = _words(part)
+                uses = np.bincount(words.ids, minlength=len(words.distinct))
+                yield pa.RecordBatch.from_arrays([words.distinct, pa.array(uses, pa.int64())], ["word", "count"])
 
     return texts.select("text").mapInArrow(count, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _counted(held: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())],
-                                      ["word", "count"])
-
-
 def unit_bigrams(texts: DataFrame, units_of: dict[bytes, int], known: int) -> np.ndarray:
     """Counts of neighbouring units: `known` ones that words have, the endings of other words, and the end around each text."""
-    width = known + ENDINGS + 1
+    width, units_in = known + ENDINGS + 1, _units(units_of, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width * width, np.int64)
         for batch in batches:
-            for part in steps(batch.column(0)):
-                units = [width - 1]
-                for words in _tokens(part):
-                    units += [units_of[w] if w in units_of else known + ending(w) for w in words]
-                    units.append(width - 1)
-                units = np.array(units)
+            for part in steps(batch.column(0), STRETCH):
+                words = _words(part)
+                units, _ = _in_a_row(units_in(words.distinct)[words.ids], words.starts, width - 1)
                 total += np.bincount(units[:-1] * width + units[1:], minlength=width * width)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "count"])
@@ -111,6 +116,34 @@ def unit_bigrams(texts: DataFrame, units_of: dict[bytes, int], known: int) -> np
     return total.reshape(width, width)
 
 
+def _bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of all binary values in a row; nulls have none."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values.fill_null(b"")), b"")
+    return np.frombuffer(whole[0].as_buffer(), np.uint8)
+
+
+def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each word stands in `known`, or -1."""
+    return pc.index_in(words, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False)
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    """:func:`ending` of each word."""
+    last = pc.binary_slice(words, -2).dictionary_encode()
+    return np.array([ending(end) for end in last.dictionary.to_pylist()], np.int64)[last.indices.to_numpy()]
+
+
+def _units(units_of: dict[bytes, int], known: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the unit of each word, or `known` and its ending's number."""
+    names, units = pa.array(list(units_of), pa.binary()), np.array([*units_of.values(), 0], np.int64)
+
+    def units_in(words: pa.Array) -> np.ndarray:
+        place = _places(words, names)
+        return np.where(place < 0, known + _endings(words), units[place])
+
+    return units_in
+
+
 def _entropy(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -181,34 +214,25 @@ def neighbour_states(texts: DataFrame, classes: dict[bytes, int]) -> DataFrame:
     has several rows. Rows without a word hold `pair`, the number of a pair of
     states, and `count`.
     """
-    n_states = CLASSES + ENDINGS + 1
+    n_states, states_in = CLASSES + ENDINGS + 1, _units(classes, CLASSES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, held = np.zeros(n_states * n_states, np.int64), {}
         for batch in batches:
-            for part in steps(batch.column(0)):
-                lists = _tokens(part)
-                words = list(chain.from_iterable(lists))
-                own = np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words))
-                rare = np.flatnonzero(own < 0)
-                own[rare] = np.fromiter((CLASSES + ending(words[i]) for i in rare.tolist()), np.int64, len(rare))
-                at = np.arange(len(words)) + np.repeat(np.arange(len(lists)), list(map(len, lists))) + 1
-                row = np.full(len(words) + len(lists) + 1, n_states - 1)
-                row[at] = own
+            for part in steps(batch.column(0), STRETCH):
+                words = _words(part)
+                row, at = _in_a_row(states_in(words.distinct)[words.ids], words.starts, n_states - 1)
                 pairs += np.bincount(row[:-1] * n_states + row[1:], minlength=len(pairs))
-                coded = pa.array(words, pa.binary()).dictionary_encode()
-                codes = coded.indices.to_numpy(zero_copy_only=False)
-                order = np.argsort(codes, kind="stable")
+                order = np.argsort(words.ids, kind="stable")
                 beside = np.column_stack([row[at - 1], row[at + 1] + n_states]).astype(np.uint8)[order]
-                uses = np.bincount(codes, minlength=len(coded.dictionary))
+                uses = np.bincount(words.ids, minlength=len(words.distinct))
                 ends = np.cumsum(uses)
-                names, states = coded.dictionary.to_pylist(), []
                 for word in np.flatnonzero(uses >= SUMMED).tolist():
                     found = np.bincount(beside[ends[word] - uses[word]:ends[word]].ravel(), minlength=2 * n_states)
-                    held[names[word]] = held.get(names[word], 0) + found
-                few = np.flatnonzero(uses < SUMMED)
-                states = [beside[a:b].tobytes() for a, b in zip((ends - uses)[few].tolist(), ends[few].tolist())]
-                yield rows(coded.dictionary.take(pa.array(few)), states=pa.array(states, pa.binary()))
+                    name = words.distinct[word].as_py()
+                    held[name] = held.get(name, 0) + found
+                few = uses < SUMMED
+                yield rows(words.distinct.filter(pa.array(few)), states=_joined(beside[np.repeat(few, uses)].ravel(), 2 * uses[few]))
                 if len(held) > HELD // n_states:
                     yield summed(held)
                     held.clear()
@@ -240,30 +264,30 @@ def best_classes(found: DataFrame, gain: np.ndarray) -> DataFrame:
     """(word, best): the class with the largest sum of `gain` (neighbour's state, class) over the word's neighbours."""
     rows = found.where("word is not null").select("word", "states", "sums").repartition("word").sortWithinPartitions("word")
 
+    def best(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([words, pa.array((counts @ gain).argmax(1), pa.int32())], ["word", "best"])
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_word, open_total = None, np.zeros(gain.shape[1])
-        for batch in chain(batches, [None]):
-            words, totals = [], np.zeros((0, gain.shape[1]))
-            if batch:
-                counts = np.zeros((len(batch), len(gain)))
-                states = batch.column(1).fill_null(b"")
-                at = np.repeat(np.arange(len(batch)), pc.binary_length(states).to_numpy(zero_copy_only=False))
-                seen = np.frombuffer(b"".join(states.to_pylist()), np.uint8)
-                counts += np.bincount(at * len(gain) + seen, minlength=counts.size).reshape(counts.shape)
-                for row in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)).tolist():
-                    counts[row] += np.frombuffer(batch.column(2)[row].as_py(), np.int64)
-                words, totals = batch.column(0).to_pylist(), counts @ gain
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            new = np.append(True, pc.not_equal(batch.column(0)[1:], batch.column(0)[:-1]).to_numpy(zero_copy_only=False))
+            words, word_of = batch.column(0).filter(pa.array(new)), np.cumsum(new) - 1
+            at = np.repeat(word_of, pc.binary_length(batch.column(1)).fill_null(0).to_numpy())
+            counts = np.bincount(at * len(gain) + _bytes(batch.column(1)), minlength=len(words) * len(gain))
+            counts = counts.reshape(-1, len(gain)).astype(float)
+            for row in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)).tolist():
+                counts[word_of[row]] += np.frombuffer(batch.column(2)[row].as_py(), np.int64)
             # Rows of one word follow one another, over the borders of batches too.
-            words, totals = [open_word, *words], np.vstack([open_total, totals])
-            firsts = [i for i, word in enumerate(words) if i == 0 or word != words[i - 1]]
-            totals = np.add.reduceat(totals, firsts, axis=0)
-            words = [words[i] for i in firsts]
-            if batch:
-                open_word, open_total = words.pop(), totals[-1]
-                totals = totals[:-1]
-            kept = [i for i, word in enumerate(words) if word is not None]
-            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in kept], pa.binary()),
-                                              pa.array(totals.argmax(1)[kept] if kept else [], pa.int32())], ["word", "best"])
+            if last and last[0][0].as_py() == words[0].as_py():
+                counts[0] += last[1][0]
+            elif last:
+                yield best(*last)
+            yield best(words[:-1], counts[:-1])
+            last = words[-1:], counts[-1:]
+        if last:
+            yield best(*last)
 
     return rows.mapInArrow(choose, "word binary, best int")
 
@@ -311,44 +335,59 @@ def learn_classes(texts: DataFrame) -> Model:
                  int(tokens.sum()) + texts_seen, int(distinct.sum()) + bool(texts_seen))
 
 
-def _marked(model: Model, rows: np.ndarray, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """One row per text with all that needs no rare word's count, and one per text and rare word with its places.
+#: Rows of :func:`_marked`: of texts, which have a `row`, and of rare words.
+MARKED = ("stretch bigint, row bigint, word binary, places binary, doc_id bigint, n_tokens bigint, n_known bigint, base double, "
+          "score double, classes binary")
+
+
+def _marked(model: Model, frequent: pa.Array, rows: pa.Array, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """One row per text with all that needs no rare word's count, and one per rare word with its places in all the texts.
 
     The text's own row goes under a word that begins with a space, as no real word does.
     """
-    lists = _tokens(texts)
-    size = np.array([len(words) for words in lists])
-    starts = np.concatenate([[0], np.cumsum(size)])
-    words = list(chain.from_iterable(lists))
-    place = np.fromiter(map(model.frequent.get, words, repeat(-1)), np.int64, len(words))
-    rare = np.flatnonzero(place < 0)
-    rare_words = [words[i] for i in rare.tolist()]
-    classes = np.append(model.classes, 0)[place]
-    classes[rare] = model.unseen[np.fromiter(map(ending, rare_words), np.int64, len(rare))]
-    classes = classes.astype(np.uint8).tobytes()
-    log_count = np.append(np.log10(model.counts + ADDED), 0.0)[place]
-    log_all = np.log10(model.tokens + ADDED * (model.distinct + 1))
-    counts = sums(log_count, starts)
-    base = counts + np.log10(model.texts + ADDED) - log_all * (size + 1)
-    known = sums((place >= 0).astype(float), starts).astype(np.int64) + (model.texts > 0)
-    uses: dict[tuple[int, bytes], list[int]] = {}
-    text_of = np.searchsorted(starts, rare, side="right") - 1
-    for text, word, at in zip(text_of.tolist(), rare_words, (rare - starts[text_of]).tolist()):
-        uses.setdefault((text, word), []).append(at)
-    texts_of = np.fromiter((text for text, _ in uses), np.int64, len(uses))
-    nothing = pa.nulls(len(uses), pa.int64())
-    columns = [
-        pa.array(np.concatenate([rows, rows[texts_of]])),
-        pa.array([*(b" %d" % row for row in rows.tolist()), *(word for _, word in uses)], pa.binary()),
-        pa.array([*[None] * len(rows), *uses.values()], pa.list_(pa.int32())),
-        pa.concat_arrays([doc_ids, nothing]),
-        pa.concat_arrays([pa.array(size + 1, pa.int64()), nothing]),
-        pa.concat_arrays([pa.array(known), nothing]),
-        pa.concat_arrays([pa.array(base), nothing.cast(pa.float64())]),
-        pa.concat_arrays([pa.array(counts), nothing.cast(pa.float64())]),
-        pa.array([*(classes[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())), *[None] * len(uses)], pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["row", "word", "places", "doc_id", "n_tokens", "n_known", "base", "score",
-                                                 "classes"])
+    words = _words(texts)
+    size = np.diff(words.starts)
+    rank = _places(words.distinct, frequent)
+    classes = np.append(model.classes, 0)[rank]
+    rare = np.flatnonzero(rank < 0)
+    rare_words = words.distinct.take(pa.array(rare))
+    classes[rare] = model.unseen[_endings(rare_words)]
+    text = np.repeat(np.arange(len(size)), size)
+    counts = np.bincount(text, np.append(np.log10(model.counts + ADDED), 0.0)[rank][words.ids], len(size))
+    base = counts + np.log10(model.texts + ADDED) - np.log10(model.tokens + ADDED * (model.distinct + 1)) * (size + 1)
+    known = np.bincount(text[rank[words.ids] >= 0], minlength=len(size)) + (model.texts > 0)
+    places = np.flatnonzero(rank[words.ids] < 0)
+    places = places[np.argsort(words.ids[places], kind="stable")].astype(np.int32)
+    uses = np.bincount(words.ids, minlength=len(rank))[rare]
+    of_texts = {"row": rows, "doc_id": doc_ids, "n_tokens": pa.array(size + 1, pa.int64()), "n_known": pa.array(known),
+                "base": pa.array(base), "score": pa.array(counts), "classes": _joined(classes.astype(np.uint8)[words.ids], size)}
+    columns = {name: pa.concat_arrays([values, pa.nulls(len(rare), values.type)]) for name, values in of_texts.items()}
+    columns["stretch"] = pa.repeat(rows[0], len(rows) + len(rare))
+    columns["word"] = pa.concat_arrays([pa.array([b" %d" % row for row in rows.to_pylist()], pa.binary()), rare_words])
+    columns["places"] = pa.concat_arrays([pa.nulls(len(rows), pa.binary()), _joined(places, uses)])
+    order = [column.split()[0] for column in MARKED.split(", ")]
+    return pa.RecordBatch.from_arrays([columns[name] for name in order], order)
+
+
+def _completed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The texts of one stretch with the counts and classes of their rare words put in."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    texts, words = (rows.filter(mask).combine_chunks() for mask in (rows["row"].is_valid(), rows["row"].is_null()))
+
+    size = texts["n_tokens"].to_numpy() - 1
+    classes, places = _bytes(texts["classes"].combine_chunks()).copy(), _bytes(words["places"].combine_chunks()).view(np.int32)
+    uses = pc.binary_length(words["places"]).to_numpy() // 4
+    text = np.repeat(np.arange(len(size)), size)[places]
+    seen = np.repeat(pc.fill_null(words["seen"], 0).to_numpy(), uses)
+    own = np.repeat(pc.fill_null(words["class"], -1).to_numpy(), uses)
+    classes[places[own >= 0]] = own[own >= 0]
+    rare = np.bincount(text, np.log10(seen + ADDED), len(size))
+    known = np.bincount(text[seen > 0], minlength=len(size))
+    return pa.RecordBatch.from_arrays(
+        [texts["doc_id"].combine_chunks(), pa.array(texts["row"].to_numpy() % 2 == 1), texts["n_tokens"].combine_chunks(),
+         pa.array(texts["n_known"].to_numpy() + known), pa.array(texts["base"].to_numpy() + rare),
+         pa.array(texts["score"].to_numpy() + rare), _joined(classes, size)],
+        ["doc_id", "trained", "n_tokens", "n_known", "base_score", "counts", "classes"])
 
 
 def class_sequences(docs: DataFrame, model: Model) -> DataFrame:
@@ -357,50 +396,38 @@ def class_sequences(docs: DataFrame, model: Model) -> DataFrame:
     doc_id, trained, n_tokens, n_known and base_score are as in
     :func:`text_scores`; `counts` is the log10 of the words' own smoothed counts.
     """
-    held = model._replace(lexicon=None)
+    held, frequent = model._replace(lexicon=None, frequent={}), pa.array(list(model.frequent), pa.binary())
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in steps(batch.column(2)):
+            for part in steps(batch.column(2), STRETCH):
                 own = batch.slice(done, len(part))
-                yield _marked(held, own.column(0).to_numpy(), own.column(1), part)
+                yield _marked(held, frequent, own.column(0), own.column(1), part)
                 done += len(part)
 
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch: list[pa.RecordBatch] = []
+        for batch in batches:
+            number = batch["stretch"].to_numpy()
+            for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(number)) + 1):
+                if len(part):
+                    if stretch and stretch[0]["stretch"][0].as_py() != number[part[0]]:
+                        yield _completed(stretch)
+                        stretch = []
+                    stretch.append(batch.slice(part[0], len(part)))
+        if stretch:
+            yield _completed(stretch)
+
     # A row's number is odd if the model learned from it.
     number = F.monotonically_increasing_id() * 2 + F.col("trained").cast("int")
-    marked = docs.select(number.alias("row"), "doc_id", "text").mapInArrow(
-        mark, "row bigint, word binary, places array<int>, doc_id bigint, n_tokens bigint, n_known bigint, base double, "
-              "score double, classes binary")
-
-    @F.arrow_udf("binary")
-    def completed(classes: pa.Array, found: pa.Array) -> pa.Array:
-        """The classes of each text with those of its rare words put in."""
-        texts = []
-        for text, words in zip(classes, found):
-            own = np.frombuffer(text.as_py(), np.uint8).copy()
-            for word in words.as_py():
-                own[word["places"]] = word["class"]
-            texts.append(own.tobytes())
-        return pa.array(texts, pa.binary())
-
-    marked = marked.join(model.lexicon.select("word", F.col("count").alias("seen"), "class"), "word", "left")
-    uses = F.when(F.col("places").isNull(), 0).otherwise(F.size("places"))
-    rare = uses * F.log10(F.coalesce("seen", F.lit(0)) + ADDED)
-    known = F.when(F.col("seen") > 0, uses).otherwise(0)
-    word = F.when(F.col("places").isNotNull() & F.col("class").isNotNull(), F.struct("places", "class"))
-    rows = (marked.select("row", "doc_id", "n_tokens", "base", "score", "classes", rare.alias("rare"), word.alias("found"),
-                          F.coalesce(F.col("n_known"), known).alias("known"))
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                                F.sum("known").alias("n_known"), F.sum("rare").alias("rare"),
-                                F.sum("base").alias("base"), F.sum("score").alias("score"),
-                                F.max("classes").alias("classes"), F.collect_list("found").alias("found")))
-    return _stored(rows.select("doc_id", (F.col("row") % 2 == 1).alias("trained"), "n_tokens", "n_known",
-                               (F.col("base") + F.col("rare")).alias("base_score"), (F.col("score") + F.col("rare")).alias("counts"),
-                               completed("classes", "found").alias("classes")))
-
-
-def _in_a_row(classes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    marked = docs.select(number.alias("row"), "doc_id", "text").mapInArrow(mark, MARKED)
+    found = marked.join(model.lexicon.select("word", F.col("count").alias("seen"), "class"), "word", "left").drop("word")
+    return _stored(found.repartition("stretch").sortWithinPartitions("stretch", "row").mapInArrow(
+        complete, "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, base_score double, counts double, classes binary"))
+
+
+def _class_row(classes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' classes, each text followed by the end, and where each text starts; the first place is an end too."""
     end = bytes([CLASSES])
     row = np.frombuffer(end + b"".join(text + end for text in classes.to_pylist()), np.uint8).astype(np.int64)
@@ -414,7 +441,7 @@ def with_transitions(model: Model, sequences: DataFrame) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            row, _ = _in_a_row(batch.column(0))
+            row, _ = _class_row(batch.column(0))
             total += np.bincount(row[:-1] * size + row[1:], minlength=size * size)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total)], ["pair", "count"])
 
@@ -449,7 +476,7 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     @F.arrow_udf("double")
     def in_order(classes: pa.Array) -> pa.Array:
         """Log10 probability of each text's classes, less what each word's class takes."""
-        row, starts = _in_a_row(classes)
+        row, starts = _class_row(classes)
         return pa.array(sums(step[row[:-1], row[1:]] - within[row[1:]], starts))
 
     return sequences.select("doc_id", "trained", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),

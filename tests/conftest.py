@@ -37,3 +37,25 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="natlens-ckpt-"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def rows_moved(spark):
+    """A function that runs a new DataFrame and gives the number of rows written to shuffles."""
+    def below(node):
+        children = node.children()
+        written = node.metrics().get("shuffleRecordsWritten")
+        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+
+    def run(df):
+        df.collect()
+        return below(df._jdf.queryExecution().executedPlan())
+
+    # Adaptive plans keep their counts elsewhere. Large tables are joined by shuffle.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield run
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -119,6 +119,20 @@ def test_sums_and_single_neighbours_count_alike(spark, monkeypatch):
     assert found[0] == found[1] == found[2] == {word: int(total.argmax()) for word, total in expected.items()}
 
 
+def test_a_rare_word_of_many_texts_is_looked_up_once(spark, monkeypatch, rows_moved):
+    monkeypatch.setattr(class_model, "CLUSTERED", 2)
+    monkeypatch.setattr(class_model, "FREQUENT", 2)
+    texts = [" ".join(f"w{(i + j) % 40}" for j in range(30)) for i in range(60)]
+    docs = spark.createDataFrame([(i, text, True) for i, text in enumerate(texts)], "doc_id long, text string, trained boolean").coalesce(1)
+    model = class_model.learn_classes(docs)
+    monkeypatch.setattr(class_model, "_stored", lambda rows: rows)
+    found = class_model.class_sequences(docs, model)
+    # 60 texts and 38 words, moved to the words' counts and back, and the counts themselves.
+    assert rows_moved(found) <= 2 * (60 + 38) + 40
+    classes = {bytes(r.word).decode(): r["class"] for r in model.lexicon.collect()}
+    assert {r.doc_id: list(r.classes) for r in found.collect()} == {i: [classes[w] for w in t.split()] for i, t in enumerate(texts)}
+
+
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert class_model.text_scores(no_docs, F.lit(True)).collect() == []
     rows = class_model.text_scores(odd_docs, F.lit(None).cast("boolean")).collect()

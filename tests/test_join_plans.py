@@ -43,29 +43,14 @@ def test_hours_of_reports_are_not_broadcast(sessions, reports, capsys):
     assert "Broadcast" not in plan_of(found, capsys)
 
 
-def rows_moved(df):
-    """Rows written to shuffles by running `df`."""
-    def below(node):
-        children = node.children()
-        written = node.metrics().get("shuffleRecordsWritten")
-        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
-
-    df.collect()
-    return below(df._jdf.queryExecution().executedPlan())
-
-
-def test_attribution_moves_each_session_and_probe_once(spark):
+def test_attribution_moves_each_session_and_probe_once(spark, rows_moved):
     """200 made-up sessions of 100 minutes, one a minute on one address, all within six hours."""
     start = "timestamp_ntz '2026-03-02 12:00:00' + make_interval(0, 0, 0, 0, 0, int(id))"
     sessions = spark.range(200).selectExpr(
         "id", "'s' || id AS session_id", "'m' || id AS msisdn", "binary('100.64.0.1') AS public_ip", "100 AS start_port",
         "199 AS end_port", f"{start} AS start_time", f"{start} + INTERVAL 100 MINUTE AS end_time")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        found = session_attribution(sessions)
-        assert 400 <= rows_moved(found) < 500
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    found = session_attribution(sessions)
+    assert 400 <= rows_moved(found) < 500
     assert {r.probe_id: r.matches for r in found.collect()} == {i: min(101, 200 - i) for i in range(200)}
 
 
