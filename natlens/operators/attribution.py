@@ -1,7 +1,6 @@
 """Who held an address and port at a moment: probes and sessions filed together, counted in one pass over time."""
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
